@@ -280,4 +280,16 @@ def gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "sensor_id", "ts_ms", "temperature")
 
 
-__all__ = ["ms_to_timestamp"]
+
+
+
+GATED_READINGS_SQL = """
+WITH sw AS (SELECT sensor_id, issued_ms, duration_ms FROM sensor_switches WHERE duration_ms > 0),
+ev AS (SELECT sensor_id, issued_ms AS t, 1 AS rk, true AS op, NULL::BIGINT AS seq, NULL::DOUBLE AS temp FROM sw
+       UNION ALL SELECT sensor_id, issued_ms + duration_ms, 0, false, NULL, NULL FROM sw
+       UNION ALL SELECT sensor_id, ts_ms, 2, NULL, seq, temperature FROM sensor_readings),
+s AS (SELECT *, last_value(op IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY t, rk
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st
+      FROM ev)
+SELECT seq, sensor_id, t AS ts_ms, temp AS temperature FROM s WHERE rk = 2 AND st
+"""
