@@ -193,3 +193,18 @@ def text_lines_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEXT_LINES_UNION_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS source, line_no, line FROM {t}" for t in LINE_TABLES)
+
+
+def enrich_with_side_file(spark: SparkSession, lines: DataFrame, side_file: str) -> DataFrame:
+    """Append the content of a small side file, its lines joined without
+    separator, to every ``line``; the side text is read once and broadcast to
+    every task.  Output: ``line_no, enriched``; no row is dropped."""
+    from tidemark.operators.joins import append_side_text, read_side_file
+
+    out = append_side_text(lines, "line", read_side_file(spark, side_file), "side_text", "enriched")
+    return out.select("line_no", "enriched")
+
+
+def side_file_enrichment(spark: SparkSession, data_dir: str, side_file: str) -> DataFrame:
+    """Every student line with the side file's text appended."""
+    return enrich_with_side_file(spark, read_table(spark, data_dir, "student_lines"), side_file)

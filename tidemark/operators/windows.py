@@ -105,3 +105,8 @@ def apply_window_function(df: DataFrame, keys: list[str], ts_ms: str, size_ms: i
         return fn(tuple(key[:-1]), start, start + size_ms, pdf.drop(columns=["_tm_ws"]))
 
     return win.groupBy(*keys, "_tm_ws").applyInPandas(run, schema)
+
+
+from tidemark._ship import by_value
+
+by_value(__name__)

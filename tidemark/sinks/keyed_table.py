@@ -14,12 +14,10 @@ number of events.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sinks import fs
+from tidemark.sinks.commits import CommitLog, unique_folder
 
 
 class KeyedTable:
@@ -35,17 +33,7 @@ class KeyedTable:
 
     # -- versions -------------------------------------------------------------
     def _commits(self) -> dict[int, str]:
-        out: dict[int, str] = {}
-        base = f"{self.path}/_commits"
-        for name in fs.list_names(self.spark, base):
-            if not fs.exists(self.spark, f"{base}/{name}/_SUCCESS"):
-                continue
-            version = int(name.split("-")[0])
-            if version in out:
-                continue
-            folder = self.spark.read.text(f"{base}/{name}").first()[0]
-            out[version] = folder
-        return out
+        return CommitLog(self.spark, f"{self.path}/_commits").committed()
 
     def versions(self) -> list[int]:
         return sorted(self._commits())
@@ -87,9 +75,7 @@ class KeyedTable:
             merged = base.select(*updates.columns).withColumn("_tm_src", F.lit(0)).unionByName(merged)
         rank = [*rank_cols, F.col("_tm_src")] if self.order else [F.col("_tm_src"), *rank_cols]
         snapshot = self._winner(merged, rank)
-        folder = f"snapshot-{version:020d}-{uuid.uuid4().hex[:8]}"
+        folder = unique_folder("snapshot", version)
         snapshot.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        marker = self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
-        marker.write.mode("errorifexists").text(
-            f"{self.path}/_commits/{version:020d}-{uuid.uuid4().hex[:8]}")
+        CommitLog(self.spark, f"{self.path}/_commits").commit(version, folder)
         return True
