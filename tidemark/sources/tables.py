@@ -50,10 +50,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """Read a table as a stream of the files that land in ``data_dir``.
 
     The file source needs a folder, so the table's files are selected with a
-    glob filter; new files matching it become new micro-batches.
+    glob filter (``<name>.parquet`` or ``<name>-<part>.parquet``); new files
+    matching it become new micro-batches.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
