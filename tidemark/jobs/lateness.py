@@ -111,6 +111,25 @@ WHERE wm >= ws + 10000 - 1 + 5000
 """
 
 
+def accepted_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main output beside the expired rows: per sensor and 10-second window,
+    the readings accepted on time or within 5 s of allowed lateness."""
+    classified = lateness_class(_readings(spark, data_dir), ARRIVAL, "ts_ms", 10_000, 0, 5_000,
+                                extra_ms=1)
+    return (classified.where(F.col("lateness") != EXPIRED)
+            .groupBy("sensor_id", ms_to_timestamp("window_start_ms").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("lateness") != "on_time", 1)).alias("late_accepted")))
+
+
+ACCEPTED_WINDOW_COUNTS_SQL = f"""
+WITH c AS (SELECT sensor_id, ts_ms - ts_ms % 10000 AS ws, {_MAX_BEFORE} - 1 AS wm FROM sensor_readings)
+SELECT sensor_id, epoch_ms(ws) AS window_start, count(*) AS readings,
+       count(*) FILTER (WHERE wm IS NOT NULL AND wm >= ws + 10000 - 1) AS late_accepted
+FROM c WHERE wm IS NULL OR wm < ws + 10000 - 1 + 5000 GROUP BY ALL
+"""
+
+
 def tumbling_sum_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor 10-second window sums under a 5-second out-of-orderness
     watermark; readings arriving after their window fired are discarded."""

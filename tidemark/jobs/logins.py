@@ -28,6 +28,14 @@ def login_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected(parsed_log(spark, data_dir))
 
 
+LOGIN_REJECTS_SQL = """
+WITH p AS (SELECT line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM login_log)
+SELECT line_no, line FROM p
+WHERE NOT (len(f) = 4 AND line <> ''
+           AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+"""
+
 _VALID_EVENTS = """
 WITH p AS (SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f, line FROM login_log),
 v AS (SELECT line_no, f[1] AS user_id, f[2] AS ip, f[3] AS type,

@@ -34,6 +34,11 @@ v AS (SELECT * FROM s WHERE total IS NOT NULL)
 """
 
 
+SHARE_REJECTS_SQL = _SHARES + """
+SELECT line_no, line FROM share_lines WHERE line_no NOT IN (SELECT line_no FROM v)
+"""
+
+
 def share_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of totals per share id after every valid line, in line order."""
     valid = accepted(shares(spark, data_dir), ["line_no", "id", "total"])
