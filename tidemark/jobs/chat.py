@@ -78,7 +78,7 @@ GROUP BY k.rule_id, k.keyword
 def term_marking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, prefixed ``!!!`` unless it contains a listed term."""
     out = mark_unlisted(messages(spark, data_dir), "body",
-                        read_table(spark, data_dir, "blocked_terms"), "term")
+                        read_table(spark, data_dir, "blocked_terms"), "term", ["msg_id"])
     return out.select("msg_id", "matched", "marked")
 
 

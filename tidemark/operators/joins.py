@@ -96,15 +96,16 @@ def _term_chunks(terms: DataFrame, term: str, max_terms: int) -> DataFrame:
             .agg(F.collect_list("_tm_term").alias("_tm_terms")))
 
 
-def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, name: str = "matched",
-                 max_terms: int = 20_000) -> DataFrame:
+def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: list[str],
+                 name: str = "matched", max_terms: int = 20_000) -> DataFrame:
     """Flag rows whose ``text`` contains at least one term as a case-sensitive
     substring (false for a null text).
 
     The distinct terms travel to every task as term arrays of at most
     ``max_terms`` each, joined by broadcast; each row tests its text against
     them with native string search.  A term list beyond one array is split
-    into several, and the flags are combined per row.
+    into several, and the flags are combined per row by ``key``, which must
+    identify a row uniquely.
     """
     chunks = _term_chunks(terms, term, max_terms)
     probe = F.coalesce(F.exists(F.col("_tm_terms"), lambda t: F.col(text).contains(t)),
@@ -115,22 +116,21 @@ def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, name: st
         flagged = (df.withColumn("_tm_k", F.lit(0)).join(one, on="_tm_k", how="left")
                    .withColumn(name, F.coalesce(probe, F.lit(False)) & F.col(text).isNotNull()))
         return flagged.drop("_tm_k", "_tm_terms")
-    rid = "_tm_row"
-    keyed = df.withColumn(rid, F.monotonically_increasing_id())
-    ids = keyed.select(rid, text).withColumn("_tm_k", F.lit(0))
+    ids = df.select(*key, text).withColumn("_tm_k", F.lit(0))
     per_chunk = (ids.join(F.broadcast(chunks.withColumn("_tm_k", F.lit(0))), on="_tm_k")
-                 .groupBy(rid).agg(F.max(probe).alias(name)))
-    return keyed.join(per_chunk, on=rid, how="left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(False)) & F.col(text).isNotNull()).drop(rid)
+                 .groupBy(*key).agg(F.max(probe).alias(name)))
+    return df.join(per_chunk, on=key, how="left").withColumn(
+        name, F.coalesce(F.col(name), F.lit(False)) & F.col(text).isNotNull())
 
 
-def mark_unlisted(df: DataFrame, text: str, terms: DataFrame, term: str,
-                  prefix: str = "!!!") -> DataFrame:
+def mark_unlisted(df: DataFrame, text: str, terms: DataFrame, term: str, key: list[str],
+                  prefix: str = "!!!", max_terms: int = 20_000) -> DataFrame:
     """Keep every row; a text that contains none of the terms gets ``prefix``.
 
-    Adds ``matched`` and ``marked`` (null for a null text).
+    Adds ``matched`` and ``marked`` (null for a null text).  ``key`` identifies
+    a row uniquely.
     """
-    flagged = contains_any(df, text, terms, term, "matched")
+    flagged = contains_any(df, text, terms, term, key, "matched", max_terms)
     return flagged.withColumn("marked", F.when(F.col("matched"), F.col(text))
                               .otherwise(F.concat(F.lit(prefix), F.col(text))))
 

@@ -6,7 +6,7 @@ a global order (a watermark over all sensors) puts the whole table in one task.
 Hot keys holding a large share of all rows then bound the job by one core.
 
 Here the ordered input is first cut into *order buckets*: contiguous ranges of
-the leading order column with about ``rows_per_bucket`` rows each, found with a
+the leading order column of about equal size, found with a
 distributed quantile sketch.  An associative aggregate (max, min, sum, count;
 arg-max and last-value reduce to max over a struct) is then computed
 
@@ -18,7 +18,7 @@ arg-max and last-value reduce to max over a struct) is then computed
 
 When the whole input fits in one bucket the carry is skipped and the plan is a
 single window.  No step holds more than one bucket of one key in a task, so
-any key, however hot, is spread over ``n / rows_per_bucket`` tasks.
+any key, however hot, is spread over as many tasks as there are buckets.
 
 Bounded look-back and look-ahead (the previous k rows of a key) use exact
 per-key row numbers: each row is copied to the k row numbers that need it and
@@ -34,8 +34,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_tm_bucket"
+# Bucket size: by default from Catalyst's size estimate of the input (no job is
+# run to size it); setting rows per bucket instead counts the input exactly.
 ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
+BYTES_PER_BUCKET_CONF = "tidemark.scan.bytesPerBucket"
+DEFAULT_BYTES_PER_BUCKET = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Most buckets per scan: bounds the quantile sketch (and so its memory); beyond
+# it buckets simply grow.
+MAX_BUCKETS = 100_000
 # Largest carry table that is broadcast for a global (unkeyed) scan; it has one
 # row per bucket, so this bounds the broadcast independently of the data.
 MAX_BROADCAST_BUCKETS = 200_000
@@ -58,9 +65,25 @@ class Agg:
     value: Column
 
 
-def rows_per_bucket(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
-    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
+def wanted_buckets(df: DataFrame, lead: Column, rows_per: int | None = None) -> int:
+    """How many order buckets ``df`` should be cut into.
+
+    When Catalyst's size estimate shows the input fits one bucket, no job is
+    run.  Otherwise the rows are counted, since estimates of derived inputs can
+    be far too high, and there are about ``rows_per`` rows per bucket.
+    """
+    conf = df.sparkSession.conf
+    rows_conf = int(conf.get(ROWS_PER_BUCKET_CONF, "0") or 0)
+    if not (rows_per or rows_conf):
+        per = int(conf.get(BYTES_PER_BUCKET_CONF, "0") or 0) or DEFAULT_BYTES_PER_BUCKET
+        try:
+            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        except Exception:
+            size = per + 1
+        if size <= per:
+            return 1
+    per_rows = rows_per or rows_conf or DEFAULT_ROWS_PER_BUCKET
+    return min(MAX_BUCKETS, max(1, math.ceil(df.select(lead).count() / per_rows)))
 
 
 def _numeric(col: Column, is_timestamp: bool) -> Column:
@@ -72,20 +95,18 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
     """Attach order buckets to ``df``.
 
     ``order`` lists columns that give the processing order; buckets are ranges
-    of the first one, so rows equal in it always share a bucket.  One count and,
-    for large inputs, one quantile pass read only that column.
+    of the first one, so rows equal in it always share a bucket.  Inputs that
+    need more than one bucket get one quantile pass that reads only that column.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     desc = [c.desc() for c in cols]
     asc = [c.asc() for c in cols]
-    per = rows_per or rows_per_bucket(df)
     key = _numeric(cols[0], lead_is_timestamp).cast("double")
-    n = df.select(cols[0]).count()
-    wanted = max(1, math.ceil(n / per))
+    wanted = wanted_buckets(df, cols[0], rows_per)
     if wanted <= 1:
         return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc)
     probs = [i / wanted for i in range(1, wanted)]
-    accuracy = max(10_000, 20 * wanted)
+    accuracy = max(10_000, 10 * wanted)
     quantiles = df.select(F.percentile_approx(key, probs, accuracy)).first()[0]
     splits = sorted({float(q) for q in quantiles if q is not None})
     if not splits:
