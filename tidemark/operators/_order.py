@@ -19,4 +19,4 @@ def ordered(df: DataFrame, order: list[str | Column]) -> OrderedInput:
 
 def reuse(df: DataFrame, like: OrderedInput) -> OrderedInput:
     """The same bucketing for a DataFrame derived row-for-row from ``like.df``."""
-    return OrderedInput(df, like.order, like.buckets, like.descending_order)
+    return OrderedInput(df, like.order, like.buckets, like.descending_order, like.lead)

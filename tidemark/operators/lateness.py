@@ -92,19 +92,25 @@ def window_firings(classified: DataFrame, keys: list[str], arrival: list[str],
     with the count including it; ``expired`` rows are ignored.  A window with no
     ``on_time`` rows fires first on its first ``update`` row.  Output: keys,
     ``window_start_ms``, ``firing`` (1, 2, ...), ``row_count``, ``is_update``.
+
+    One window pass per key and window (a bounded partition) numbers the rows;
+    the first on-time row carries the opening firing.
     """
     wkeys = [*keys, "window_start_ms"]
-    first = (classified.where(F.col(lateness) == ON_TIME).groupBy(*wkeys)
-             .agg(F.count(F.lit(1)).alias("_tm_n0")))
-    order = [F.col(c) for c in arrival]
-    updates = (classified.where(F.col(lateness) == UPDATE)
-               .select(*wkeys, F.row_number().over(Window.partitionBy(*wkeys).orderBy(*order))
-                       .alias("_tm_k")))
-    later = updates.join(first, on=wkeys, how="left").select(
+    part = Window.partitionBy(*wkeys)
+    run = part.orderBy(*[F.col(c) for c in arrival]).rowsBetween(Window.unboundedPreceding, 0)
+    on_time = F.col(lateness) == ON_TIME
+    update = F.col(lateness) == UPDATE
+    marked = classified.where(F.col(lateness) != EXPIRED).select(
+        *wkeys, lateness,
+        F.count(F.when(on_time, 1)).over(part).alias("_tm_n0"),
+        F.count(F.when(on_time, 1)).over(run).alias("_tm_seen"),
+        F.count(F.when(update, 1)).over(run).alias("_tm_k"))
+    opening = on_time & (F.col("_tm_seen") == 1)
+    has_open = (F.col("_tm_n0") > 0).cast("int")
+    fired = marked.where(opening | update).select(
         *wkeys,
-        (F.col("_tm_k") + F.when(F.col("_tm_n0").isNotNull(), 1).otherwise(0)).cast("int")
-        .alias("firing"),
-        (F.coalesce(F.col("_tm_n0"), F.lit(0)) + F.col("_tm_k")).cast("bigint").alias("row_count"))
-    opening = first.select(*wkeys, F.lit(1).alias("firing"),
-                           F.col("_tm_n0").cast("bigint").alias("row_count"))
-    return opening.unionByName(later).withColumn("is_update", F.col("firing") > 1)
+        F.when(opening, F.lit(1)).otherwise(F.col("_tm_k") + has_open).cast("int").alias("firing"),
+        F.when(opening, F.col("_tm_n0")).otherwise(F.col("_tm_n0") + F.col("_tm_k"))
+        .cast("bigint").alias("row_count"))
+    return fired.withColumn("is_update", F.col("firing") > 1)

@@ -55,6 +55,7 @@ class OrderedInput:
     order: list[Column]
     buckets: int
     descending_order: list[Column] = field(default_factory=list)
+    lead: Column | None = None
 
 
 @dataclass
@@ -104,13 +105,13 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
     key = _numeric(cols[0], lead_is_timestamp).cast("double")
     wanted = wanted_buckets(df, cols[0], rows_per)
     if wanted <= 1:
-        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc)
+        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
     probs = [i / wanted for i in range(1, wanted)]
     accuracy = max(10_000, 10 * wanted)
     quantiles = df.select(F.percentile_approx(key, probs, accuracy)).first()[0]
     splits = sorted({float(q) for q in quantiles if q is not None})
     if not splits:
-        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc)
+        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
     from pyspark.ml.feature import Bucketizer
 
     tmp = "_tm_bucket_key"
@@ -118,7 +119,7 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
                             outputCol=BUCKET, handleInvalid="keep")
     out = (bucketizer.transform(df.withColumn(tmp, F.coalesce(key, F.lit(-math.inf))))
            .withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp))
-    return OrderedInput(out, asc, len(splits) + 1, desc)
+    return OrderedInput(out, asc, len(splits) + 1, desc, cols[0])
 
 
 _LOCAL = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
@@ -151,7 +152,12 @@ def prefix_scan(inp: OrderedInput, keys: list[str], aggs: list[Agg], *,
     local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     if inp.buckets <= 1:
-        return df.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(a.name) for a in aggs])
+        out = df.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(a.name) for a in aggs])
+        if not keys and inp.lead is not None:
+            # a one-bucket global scan runs in a single partition, which would
+            # also hold every later operator; spread its output again
+            out = out.repartition(inp.lead)
+        return out
 
     local = df.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(f"_l_{a.name}")
                              for a in aggs])
