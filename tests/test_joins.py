@@ -53,3 +53,16 @@ def test_gate_opens_and_earlier_timers_close_it(spark, buckets):
     out = timed_gate(data, switches, "id", "ts", "issued", "dur")
     assert sorted(r.ts for r in out.collect()) == [100, 600, 1099]
     assert out.where(F.col("id") != "s").count() == 0
+
+
+def test_split_tags_is_a_sql_table_function(spark):
+    from tidemark.jobs.chat import register_split_tags
+
+    register_split_tags(spark)
+    spark.createDataFrame([(1, "a##b"), (2, "#"), (3, None), (4, "hello#world😀")],
+                          "msg_id long, tags string").createOrReplaceTempView("tagged")
+    rows = spark.sql("SELECT t.msg_id, s.pos, s.word, s.length FROM tagged t, LATERAL split_tags(t.tags) s").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 0, "a", 1), (1, 1, "", 0), (1, 2, "b", 1),
+                                              (4, 0, "hello", 5), (4, 1, "world😀", 7)]
+    left = spark.sql("SELECT t.msg_id, s.word FROM tagged t LEFT JOIN LATERAL split_tags(t.tags) s ON true")
+    assert sorted((r.msg_id, r.word) for r in left.collect() if r.msg_id in (2, 3)) == [(2, None), (3, None)]

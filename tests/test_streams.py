@@ -4,6 +4,7 @@ result as one uninterrupted run, without loss or duplicates."""
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.jobs import outputs
@@ -23,8 +24,8 @@ def _split(spark, data_root, name, order, parts=3):
     df = read_table(spark, f"{data_root}/sf0.001", name)
     n = df.count()
     edges = [n * i // parts for i in range(parts + 1)]
-    numbered = df.withColumn("_i", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)) - 1)
+    order = [order] if isinstance(order, str) else order
+    numbered = df.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
     return df, [numbered.where((F.col("_i") >= edges[i]) & (F.col("_i") < edges[i + 1])).drop("_i")
                 for i in range(parts)]
 
@@ -88,3 +89,67 @@ def test_running_word_count_resumes_in_order(spark, data_root, place):
     _land(parts[2], land, "chat_messages", 2)
     streamed = outputs.streaming_word_count(spark, land, out, ck)
     assert _same(streamed, word_occurrence_counts(whole))
+
+
+def test_rule_filter_stream_applies_new_rules_without_restart(spark, data_root, place):
+    import os
+
+    from tidemark.jobs.chat import keyword_filter
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.rules import start_keyword_filter
+
+    msgs = read_table(spark, f"{data_root}/sf0.001", "chat_messages")
+    rules = read_table(spark, f"{data_root}/sf0.001", "keyword_rules")
+    cut = msgs.approxQuantile("ts_ms", [0.5], 0.0)[0]
+    land, rules_dir = f"{place}/in", f"{place}/rules"
+    os.makedirs(land)
+    os.makedirs(rules_dir)
+    _land(msgs.where(F.col("ts_ms") < cut), land, "chat_messages", 0)
+    _land(rules.where(F.col("ts_ms") < cut), rules_dir, "keyword_rules", 0)
+
+    def load():
+        return spark.read.schema(SCHEMAS["keyword_rules"]).parquet(rules_dir)
+
+    stream = (spark.readStream.schema(SCHEMAS["chat_messages"])
+              .option("pathGlobFilter", "chat_messages-*.parquet").parquet(land))
+    q, out = start_keyword_filter(spark, stream, load, f"{place}/out", f"{place}/ck", available_now=True)
+    q.awaitTermination()
+    _land(rules.where(F.col("ts_ms") >= cut), rules_dir, "keyword_rules", 1)
+    _land(msgs.where(F.col("ts_ms") >= cut), land, "chat_messages", 1)
+    stream = (spark.readStream.schema(SCHEMAS["chat_messages"])
+              .option("pathGlobFilter", "chat_messages-*.parquet").parquet(land))
+    q, out = start_keyword_filter(spark, stream, load, f"{place}/out", f"{place}/ck", available_now=True)
+    q.awaitTermination()
+    assert _same(out.read(), keyword_filter(msgs, rules))
+
+
+def test_keyed_state_counter_matches_batch_counts(spark, data_root, place):
+    import os
+
+    from tidemark.operators.running import running_count
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.counter import running_counter_stream
+
+    whole, parts = _split(spark, data_root, "user_actions", ["ts_ms", "event_id"])
+    land = f"{place}/in"
+    os.makedirs(land)
+    for i, p in enumerate(parts):
+        _land(p, land, "user_actions", i)
+    stream = (spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", 1)
+              .parquet(land).where(F.col("user_id").isNotNull()))
+    counted = running_counter_stream(stream, "user_id", ["ts_ms", "event_id"], ["event_id", "user_id"])
+    q = (counted.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck")
+         .trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    got = spark.read.parquet(f"{place}/out")
+    want = running_count(whole.where(F.col("user_id").isNotNull()), ["user_id"], ["ts_ms", "event_id"])
+    assert _same(got.select("event_id", "user_id", "count"), want.select("event_id", "user_id", "count"))
+
+
+def test_cold_readings_main_and_alert_outputs(spark, data_root, place):
+    from tidemark.jobs.sensors import write_cold_reading_outputs
+
+    main, side = write_cold_reading_outputs(spark, f"{data_root}/sf0.001", f"{place}/main", f"{place}/alerts")
+    readings = read_table(spark, f"{data_root}/sf0.001", "sensor_readings")
+    assert spark.read.parquet(main).count() == readings.count()
+    assert spark.read.parquet(side).count() == readings.where(F.col("temperature") < 32).count()

@@ -95,7 +95,9 @@ def login_alert_latest(spark: SparkSession, data_dir: str, table_path: str | Non
     from tidemark.sinks.keyed_table import KeyedTable
 
     table = KeyedTable(spark, table_path or fresh_path(spark, "login_alert_latest"), ["user_id"])
-    table.upsert(latest_alert_per_user(failed_login_alerts(spark, data_dir)), version=0)
+    latest = table.latest_version()
+    table.upsert(latest_alert_per_user(failed_login_alerts(spark, data_dir)),
+                 version=0 if latest is None else latest + 1)
     return table.read().select("user_id", "alerts", "last_time", "last_ip")
 
 

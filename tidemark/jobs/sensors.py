@@ -83,6 +83,15 @@ SELECT seq, sensor_id, temperature, coalesce(temperature < 32, false) AS alert F
 """
 
 
+def write_cold_reading_outputs(spark: SparkSession, data_dir: str, main_output: str,
+                               alert_output: str) -> tuple[str, str]:
+    """Write every reading to the main output and the alerts to a side output,
+    both from one pass over the readings."""
+    from tidemark.sinks.files import write_routed
+
+    return write_routed(cold_reading_alerts(spark, data_dir), "alert", main_output, alert_output)
+
+
 def hottest_reading_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, the whole hottest reading of its sensor so far in
     arrival order; a later reading wins a tie."""
