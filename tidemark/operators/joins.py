@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import align_ms, floor_div
+from tidemark.plans.scan import Agg, order_input, prefix_scan
 
 # Largest reference table (rows) that is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
@@ -67,10 +68,14 @@ def rule_in_force(events: DataFrame, rules: DataFrame, event_ts: str, rule_ts: s
     if n == 0:
         return events.select("*", *[F.lit(None).alias(c) for c in rule_cols])
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n))
-    # validity of each rule: [its time, next rule's time); the rules table is a
-    # bounded reference table, ordered once in a single window
-    nxt = F.lead(F.col(rule_ts)).over(Window.orderBy(F.col(rule_ts), F.col(rule_order)))
-    valid = (rules.select(*rule_cols, F.col(rule_ts).alias("_tm_from"), nxt.alias("_tm_to"))
+    # validity of each rule: [its time, next rule's time); the next rule is the
+    # smallest later (time, order), a reverse scan that stays parallel
+    staged = rules.select(*rule_cols, F.col(rule_ts).alias("_tm_from"),
+                          F.col(rule_order).alias("_tm_ord"))
+    inp = order_input(staged, ["_tm_from", "_tm_ord"])
+    later = prefix_scan(inp, [], [Agg("_tm_next", "min", F.struct("_tm_from", "_tm_ord"))],
+                        inclusive=False, descending=True)
+    valid = (later.select(*rule_cols, "_tm_from", F.col("_tm_next._tm_from").alias("_tm_to"))
              .where(F.col("_tm_to").isNull() | (F.col("_tm_to") > F.col("_tm_from"))))
     last_b = floor_div(F.lit(stats["hi"]), width)
     first_b = floor_div(F.lit(stats["lo"]), width)

@@ -38,3 +38,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 def sequence(spark: SparkSession, first: int, last: int) -> DataFrame:
     """Integers from ``first`` to ``last``, both included, in column ``value``."""
     return spark.range(first, last + 1).select(F.col("id").alias("value"))
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """String records of a message-broker topic as a stream, from the latest
+    offset by default.  Needs the Spark Kafka connector on the classpath.
+
+    Output: ``key`` and ``value`` as strings, with ``topic``, ``partition``,
+    ``offset`` and ``timestamp``.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting).load())
+    return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                      "partition", "offset", "timestamp")
