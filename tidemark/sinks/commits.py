@@ -17,6 +17,9 @@ from tidemark.sinks import fs
 
 
 class CommitLog:
+    """Markers are empty files named ``<version>-<folder>``, created atomically,
+    so reading the log is a single directory listing."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -25,16 +28,14 @@ class CommitLog:
         """Committed versions and the folder each one names."""
         out: dict[int, str] = {}
         for name in fs.list_names(self.spark, self.path):
-            if not fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            head, _, folder = name.partition("-")
+            if not head.isdigit() or not folder:
                 continue
-            version = int(name.split("-")[0])
-            if version not in out:
-                out[version] = self.spark.read.text(f"{self.path}/{name}").first()[0]
+            out.setdefault(int(head), folder)
         return out
 
-    def commit(self, version: int, folder: str) -> None:
-        marker = self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.path}/{version:020d}-{uuid.uuid4().hex[:8]}")
+    def commit(self, version: int, folder: str) -> bool:
+        return fs.create_marker(self.spark, f"{self.path}/{version:020d}-{folder}")
 
 
 def unique_folder(prefix: str, version: int | None = None) -> str:

@@ -22,3 +22,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Atomically create an empty file; False if it already exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    return bool(fs.createNewFile(p))
