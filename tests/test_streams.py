@@ -153,3 +153,44 @@ def test_cold_readings_main_and_alert_outputs(spark, data_root, place):
     readings = read_table(spark, f"{data_root}/sf0.001", "sensor_readings")
     assert spark.read.parquet(main).count() == readings.count()
     assert spark.read.parquet(side).count() == readings.where(F.col("temperature") < 32).count()
+
+
+def test_gate_on_streams_matches_batch_gate(spark, data_root, place):
+    import os
+
+    from tidemark.operators.control import timed_gate
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.gate import gated_stream
+
+    readings = read_table(spark, f"{data_root}/sf0.01", "sensor_readings")
+    switches = read_table(spark, f"{data_root}/sf0.01", "sensor_switches")
+    cuts = readings.approxQuantile("ts_ms", [0.33, 0.66], 0.0)
+    bounds = [None, *cuts, None]
+    rd, sw = f"{place}/readings", f"{place}/switches"
+    os.makedirs(rd)
+    os.makedirs(sw)
+    for i in range(3):
+        lo, hi = bounds[i], bounds[i + 1]
+
+        def part(df, col):
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col(col) >= lo)
+            if hi is not None:
+                cond = cond & (F.col(col) < hi)
+            return df.where(cond)
+
+        _land(part(readings, "ts_ms"), rd, "sensor_readings", i)
+        _land(part(switches, "issued_ms"), sw, "sensor_switches", i)
+    r_stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(rd)
+    s_stream = spark.readStream.schema(SCHEMAS["sensor_switches"]).option("maxFilesPerTrigger", 1).parquet(sw)
+    out = gated_stream(r_stream, s_stream, "sensor_id", "ts_ms", "issued_ms", "duration_ms",
+                       ["seq", "sensor_id", "ts_ms", "temperature"], lateness_ms=10**12)
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck")
+         .trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    got = spark.read.parquet(f"{place}/out")
+    want = timed_gate(readings, switches, "sensor_id", "ts_ms", "issued_ms", "duration_ms")
+    assert got.count() > 0
+    assert _same(got.select("seq", "sensor_id", "ts_ms", "temperature"),
+                 want.select("seq", "sensor_id", "ts_ms", "temperature"))

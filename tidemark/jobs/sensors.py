@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms_text, micros_to_ms, ms_to_timestamp
+from tidemark.functions.time import epoch_ms_text, micros_to_ms
 from tidemark.operators.counts import count_window, sliding_count_window
 from tidemark.operators.running import running_extreme, running_max_by
 from tidemark.operators.windows import (session_aggregate, sliding_aggregate,

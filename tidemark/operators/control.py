@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators._order import ordered
-from tidemark.plans.scan import BUCKET, Agg, prefix_scan
+from tidemark.plans.scan import Agg, prefix_scan
 
 
 def timed_gate(data: DataFrame, switches: DataFrame, key: str, data_ts: str, issued: str,

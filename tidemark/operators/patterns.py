@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators._order import ordered
-from tidemark.plans.scan import BUCKET, Agg, neighbors, prefix_scan
+from tidemark.plans.scan import Agg, neighbors, prefix_scan
 
 
 def strict_sequence(df: DataFrame, keys: list[str], order: list[str], stages: list[Column],
@@ -116,5 +116,3 @@ def optional_previous(df: DataFrame, keys: list[str], order: list[str], stage: C
                                for f in fields],
                       *[F.col(f).alias(f"main_{f}") for f in fields])
 
-
-__all__ = ["strict_sequence", "first_following", "repeats", "optional_previous", "BUCKET"]
