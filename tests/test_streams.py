@@ -194,3 +194,38 @@ def test_gate_on_streams_matches_batch_gate(spark, data_root, place):
     assert got.count() > 0
     assert _same(got.select("seq", "sensor_id", "ts_ms", "temperature"),
                  want.select("seq", "sensor_id", "ts_ms", "temperature"))
+
+
+def test_failed_logins_on_a_stream_match_batch(spark, data_root, place):
+    import os
+
+    from tidemark.jobs.logins import EVENT_COLUMNS, detect_failed_logins, parsed_log
+    from tidemark.operators.parse import accepted
+    from tidemark.streaming.patterns import strict_sequence_stream
+
+    events = accepted(parsed_log(spark, f"{data_root}/sf0.01"), EVENT_COLUMNS).withColumn(
+        "t_ms", F.unix_millis("event_time"))
+    cuts = events.approxQuantile("t_ms", [0.33, 0.66], 0.0)
+    bounds = [None, *cuts, None]
+    land = f"{place}/in"
+    os.makedirs(land)
+    for i in range(3):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (F.col("t_ms") >= bounds[i])
+        if bounds[i + 1] is not None:
+            cond = cond & (F.col("t_ms") < bounds[i + 1])
+        _land(events.where(cond).drop("event_time"), land, "login_events", i)
+    schema = "line_no bigint, user_id string, ip string, type string, t_ms bigint"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+    fail = F.col("type") == "fail"
+    out = strict_sequence_stream(stream, "user_id", ["t_ms", "line_no"], [fail] * 3,
+                                 ["line_no", "t_ms", "ip"], within=("t_ms", 60_000))
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck")
+         .trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    got = spark.read.parquet(f"{place}/out").select("user_id", "s0_line_no", "s2_line_no", "s2_ip")
+    want = detect_failed_logins(parsed_log(spark, f"{data_root}/sf0.01")).select(
+        "user_id", "first_line_no", "third_line_no", "third_ip")
+    assert want.count() > 0
+    assert _same(got, want)
