@@ -229,3 +229,23 @@ def test_failed_logins_on_a_stream_match_batch(spark, data_root, place):
         "user_id", "first_line_no", "third_line_no", "third_ip")
     assert want.count() > 0
     assert _same(got, want)
+
+
+def test_sql_on_a_streaming_view_appends_rows(spark, data_root, place):
+    import os
+
+    from tidemark.jobs.records import share_select_where
+    from tidemark.operators.parse import accepted, parse_shares
+    from tidemark.sources.tables import SCHEMAS
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "share_lines")
+    land = f"{place}/in"
+    os.makedirs(land)
+    _land(lines, land, "share_lines", 0)
+    stream = spark.readStream.schema(SCHEMAS["share_lines"]).parquet(land)
+    accepted(parse_shares(stream), ["line_no", "id", "total", "per"]).createOrReplaceTempView("shares_live")
+    selected = spark.sql("SELECT line_no, id, total FROM shares_live WHERE id = 'shr000000'")
+    q = (selected.writeStream.outputMode("append").format("parquet")
+         .option("checkpointLocation", f"{place}/ck").trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    assert _same(spark.read.parquet(f"{place}/out"), share_select_where(spark, f"{data_root}/sf0.001"))

@@ -20,3 +20,30 @@ def test_window_listing_positions(spark):
     df = spark.createDataFrame([(1, "s", 12000), (2, "s", 11000), (3, "s", 25000)], "seq long, id string, ts long")
     out = window_listing(df, ["id"], "ts", 10_000, ["ts", "seq"]).orderBy("seq")
     assert [(r.position, r.window_rows) for r in out.collect()] == [(2, 2), (1, 2), (1, 1)]
+
+
+def test_python_window_function_sees_key_bounds_and_rows(spark):
+    import pandas as pd
+
+    from tidemark.operators.windows import apply_window_function
+
+    df = spark.createDataFrame([(1, "s", 12000), (2, "s", 11000), (3, "s", 25000)],
+                               "seq long, id string, ts long")
+
+    def reemit(key, start, end, rows):
+        rows = rows.sort_values("ts")
+        return pd.DataFrame({"seq": rows["seq"], "id": key[0], "start": start, "end": end,
+                             "n": len(rows)})
+
+    out = apply_window_function(df, ["id"], "ts", 10_000, reemit,
+                                "seq long, id string, start long, end long, n long")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "s", 10000, 20000, 2), (2, "s", 10000, 20000, 2),
+                                                       (3, "s", 20000, 30000, 1)]
+
+
+def test_row_counter_reports_after_the_job(spark):
+    from tidemark.operators.routing import count_rows
+
+    passed, obs = count_rows(spark.range(0, 37), "rows")
+    passed.write.format("noop").mode("overwrite").save()
+    assert obs.get["rows"] == 37

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 from tidemark.functions.text import double_text, split_tokens
 from tidemark.functions.time import ms_to_timestamp
 from tidemark.jobs.sensors import celsius
+from tidemark.operators.routing import count_rows
 from tidemark.session import fresh_path
 from tidemark.sinks.files import (current_folder, pair_back, publish, record_text, write_csv,
                                   write_text)
@@ -136,9 +136,7 @@ def counted_messages(spark: SparkSession, data_dir: str, output: str | None = No
     """Pass every chat message to the job's sink while counting the rows, and
     report the count once the job has finished."""
     output = output or fresh_path(spark, "counted_messages")
-    obs = Observation("passed")
-    passed = read_table(spark, data_dir, "chat_messages").observe(
-        obs, F.count(F.lit(1)).alias("rows"))
+    passed, obs = count_rows(read_table(spark, data_dir, "chat_messages"), "rows")
     publish(passed, output, lambda w, p: w.parquet(p))
     return spark.createDataFrame([(int(obs.get["rows"]),)], "rows bigint")
 

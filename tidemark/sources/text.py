@@ -35,6 +35,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     return reader.schema(schema).csv(path)
 
 
+def from_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType,
+              position: str = "pos") -> DataFrame:
+    """A literal table (lookup or control input) with its rows' 0-based
+    ``position``, so order-sensitive operators can order by it."""
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                               T.StructType([T.StructField(position, T.LongType(), False)]
+                                            + list(_as_struct(spark, schema).fields)))
+    return df
+
+
+def _as_struct(spark: SparkSession, schema: str | T.StructType) -> T.StructType:
+    if isinstance(schema, T.StructType):
+        return schema
+    return spark.createDataFrame([], schema).schema
+
+
 def sequence(spark: SparkSession, first: int, last: int) -> DataFrame:
     """Integers from ``first`` to ``last``, both included, in column ``value``."""
     return spark.range(first, last + 1).select(F.col("id").alias("value"))
