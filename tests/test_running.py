@@ -57,3 +57,16 @@ def test_sliding_count_window_has_short_leading_windows(spark, buckets):
     out = sliding_count_window(df, ["id"], ["seq"], "v", 5, 2, ["seq"]).orderBy("seq")
     assert [(r.rows, r.v_sum) for r in out.collect()] == [(2, 3.0), (4, 10.0), (5, 20.0), (5, 30.0)]
     assert out.where(F.col("seq") % 2 == 1).count() == 0
+
+
+def test_fold_joins_texts_and_sums_across_buckets(spark, buckets):
+    from tidemark.operators.running import running_fold
+
+    rows = [(i, "ann" if i % 3 else "bo", f"c{i}", i) for i in range(1, 10)]
+    df = spark.createDataFrame(rows, "line_no long, name string, cls string, score long")
+    out = running_fold(df, ["name"], ["line_no"], joins={"cls": ":"}, sums=["score"]).orderBy("line_no")
+    seen = {}
+    for r in out.collect():
+        prev = seen.get(r.name, ([], 0))
+        seen[r.name] = (prev[0] + [r.cls], prev[1] + r.score)
+        assert r.folded_cls == ":".join(seen[r.name][0]) and r.folded_score == seen[r.name][1]

@@ -72,16 +72,43 @@ def running_fold(df: DataFrame, keys: list[str], order: list[str],
     ``joins`` maps a text field to its separator; ``names`` optionally renames
     outputs (default ``folded_<field>``).  The output of one row grows with the
     number of earlier rows of its key, so the total output is quadratic in the
-    rows per key by definition of the fold.
+    rows per key by definition of the fold.  Joining text is associative, so
+    the fold is a segmented scan like the other running aggregates: text is
+    joined within each order bucket and prefixed with the joined text of the
+    key's earlier buckets.
     """
     joins = joins or {}
     names = names or {}
-    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    cols = [F.array_join(F.collect_list(F.col(f)).over(w), sep).alias(names.get(f, f"folded_{f}"))
-            for f, sep in joins.items()]
-    cols += [F.sum(F.col(f).cast("bigint")).over(w).alias(names.get(f, f"folded_{f}"))
-             for f in sums]
-    return df.select("*", *cols)
+    out_name = {f: names.get(f, f"folded_{f}") for f in [*joins, *sums]}
+    inp = ordered(df, order)
+    local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*inp.order)
+               .rowsBetween(Window.unboundedPreceding, 0))
+    local = {f: F.array_join(F.collect_list(F.col(f)).over(local_w), sep) for f, sep in joins.items()}
+    local.update({f: F.sum(F.col(f).cast("bigint")).over(local_w) for f in sums})
+    if inp.buckets <= 1:
+        return inp.df.select("*", *[local[f].alias(out_name[f]) for f in out_name]).drop(BUCKET)
+
+    base = inp.df.select("*", *[local[f].alias(f"_tm_l_{f}") for f in out_name])
+    ordered_vals = {f: F.transform(F.array_sort(F.collect_list(
+        F.struct(*_cols(order), F.col(f).alias("_tm_v")))), lambda x: x["_tm_v"]) for f in joins}
+    totals = inp.df.groupBy(*keys, BUCKET).agg(
+        F.count(F.lit(1)).alias("_tm_t_n"),
+        *[F.array_join(ordered_vals[f], sep).alias(f"_tm_t_{f}") for f, sep in joins.items()],
+        *[F.sum(F.col(f).cast("bigint")).alias(f"_tm_t_{f}") for f in sums])
+    carry_w = (Window.partitionBy(*keys).orderBy(F.col(BUCKET))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.select(
+        *keys, BUCKET, F.sum("_tm_t_n").over(carry_w).alias("_tm_c_n"),
+        *[F.array_join(F.collect_list(F.col(f"_tm_t_{f}")).over(carry_w), sep).alias(f"_tm_c_{f}")
+          for f, sep in joins.items()],
+        *[F.sum(F.col(f"_tm_t_{f}")).over(carry_w).alias(f"_tm_c_{f}") for f in sums])
+    joined = base.join(carry, on=[*keys, BUCKET], how="left")
+    earlier = F.coalesce(F.col("_tm_c_n"), F.lit(0)) > 0
+    final = [F.when(earlier, F.concat(F.col(f"_tm_c_{f}"), F.lit(sep), F.col(f"_tm_l_{f}")))
+             .otherwise(F.col(f"_tm_l_{f}")).alias(out_name[f]) for f, sep in joins.items()]
+    final += [(F.coalesce(F.col(f"_tm_c_{f}"), F.lit(0)) + F.col(f"_tm_l_{f}")).alias(out_name[f])
+              for f in sums]
+    return joined.select(*df.columns, *final)
 
 
 def retract_changelog(df: DataFrame, keys: list[str], order: list[str], value: str,
