@@ -69,6 +69,27 @@ FROM m GROUP BY ALL
 """
 
 
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: deliveries, distinct measurements (equal event time and
+    temperature, a null temperature equal to a null) and the re-deliveries
+    between them — how much the gateway repeats itself."""
+    df = readings(spark, data_dir)
+    measured = (df.groupBy("sensor_id", "ts_ms", "temperature")
+                .agg(F.count(F.lit(1)).alias("_copies")))
+    out = measured.groupBy("sensor_id").agg(F.sum("_copies").alias("deliveries"),
+                                            F.count(F.lit(1)).alias("measurements"))
+    return out.select("sensor_id", "deliveries", "measurements",
+                      (F.col("deliveries") - F.col("measurements")).alias("redeliveries"))
+
+
+REDELIVERY_REPORT_SQL = """
+WITH m AS (SELECT sensor_id, ts_ms, temperature, count(*) AS copies FROM sensor_readings GROUP BY ALL)
+SELECT sensor_id, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS measurements,
+       CAST(sum(copies) AS BIGINT) - count(*) AS redeliveries
+FROM m GROUP BY sensor_id
+"""
+
+
 def cold_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading unchanged, flagged ``alert`` when below 32 °F (null never
     alerts).  The side output is ``where(alert)``; see
