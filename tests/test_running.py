@@ -70,3 +70,18 @@ def test_fold_joins_texts_and_sums_across_buckets(spark, buckets):
         prev = seen.get(r.name, ([], 0))
         seen[r.name] = (prev[0] + [r.cls], prev[1] + r.score)
         assert r.folded_cls == ":".join(seen[r.name][0]) and r.folded_score == seen[r.name][1]
+
+
+def test_null_keys_form_one_group_across_buckets(spark, buckets):
+    df = spark.createDataFrame([(i, None if i % 2 else "k", 1) for i in range(12)],
+                               "seq long, k string, v long")
+    out = running_sum(df, ["k"], ["seq"], "v", "s").orderBy("seq")
+    assert [r.s for r in out.collect() if r.k is None] == [1, 2, 3, 4, 5, 6]
+
+
+def test_fold_groups_null_keys_across_buckets(spark, buckets):
+    from tidemark.operators.running import running_fold
+
+    df = spark.createDataFrame([(i, None, f"c{i}") for i in range(5)], "line_no long, name string, cls string")
+    out = running_fold(df, ["name"], ["line_no"], joins={"cls": ":"}).orderBy("line_no")
+    assert [r.folded_cls for r in out.collect()][-1] == "c0:c1:c2:c3:c4"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators._order import ordered
-from tidemark.plans.scan import BUCKET, Agg, prefix_scan
+from tidemark.plans.scan import BUCKET, KEY, Agg, prefix_scan
 
 
 def _cols(order: list[str | Column]) -> list[Column]:
@@ -88,21 +88,27 @@ def running_fold(df: DataFrame, keys: list[str], order: list[str],
     if inp.buckets <= 1:
         return inp.df.select("*", *[local[f].alias(out_name[f]) for f in out_name]).drop(BUCKET)
 
-    base = inp.df.select("*", *[local[f].alias(f"_tm_l_{f}") for f in out_name])
+    # keys travel as one struct so that null keys group and join together
+    keyed = inp.df.withColumn(KEY, F.struct(*keys))
+    key_w = (Window.partitionBy(KEY, BUCKET).orderBy(*inp.order)
+             .rowsBetween(Window.unboundedPreceding, 0))
+    local = {f: F.array_join(F.collect_list(F.col(f)).over(key_w), sep) for f, sep in joins.items()}
+    local.update({f: F.sum(F.col(f).cast("bigint")).over(key_w) for f in sums})
+    base = keyed.select("*", *[local[f].alias(f"_tm_l_{f}") for f in out_name])
     ordered_vals = {f: F.transform(F.array_sort(F.collect_list(
         F.struct(*_cols(order), F.col(f).alias("_tm_v")))), lambda x: x["_tm_v"]) for f in joins}
-    totals = inp.df.groupBy(*keys, BUCKET).agg(
+    totals = keyed.groupBy(KEY, BUCKET).agg(
         F.count(F.lit(1)).alias("_tm_t_n"),
         *[F.array_join(ordered_vals[f], sep).alias(f"_tm_t_{f}") for f, sep in joins.items()],
         *[F.sum(F.col(f).cast("bigint")).alias(f"_tm_t_{f}") for f in sums])
-    carry_w = (Window.partitionBy(*keys).orderBy(F.col(BUCKET))
+    carry_w = (Window.partitionBy(KEY).orderBy(F.col(BUCKET))
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(
-        *keys, BUCKET, F.sum("_tm_t_n").over(carry_w).alias("_tm_c_n"),
+        KEY, BUCKET, F.sum("_tm_t_n").over(carry_w).alias("_tm_c_n"),
         *[F.array_join(F.collect_list(F.col(f"_tm_t_{f}")).over(carry_w), sep).alias(f"_tm_c_{f}")
           for f, sep in joins.items()],
         *[F.sum(F.col(f"_tm_t_{f}")).over(carry_w).alias(f"_tm_c_{f}") for f in sums])
-    joined = base.join(carry, on=[*keys, BUCKET], how="left")
+    joined = base.join(carry, on=[KEY, BUCKET], how="left")
     earlier = F.coalesce(F.col("_tm_c_n"), F.lit(0)) > 0
     final = [F.when(earlier, F.concat(F.col(f"_tm_c_{f}"), F.lit(sep), F.col(f"_tm_l_{f}")))
              .otherwise(F.col(f"_tm_l_{f}")).alias(out_name[f]) for f, sep in joins.items()]

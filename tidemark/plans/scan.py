@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_tm_bucket"
+KEY = "_tm_key"
 # Bucket size: by default from Catalyst's size estimate of the input (no job is
 # run to size it); setting rows per bucket instead counts the input exactly.
 ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
@@ -159,21 +160,28 @@ def prefix_scan(inp: OrderedInput, keys: list[str], aggs: list[Agg], *,
             out = out.repartition(inp.lead)
         return out
 
-    local = df.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(f"_l_{a.name}")
-                             for a in aggs])
-    totals = df.groupBy(*keys, BUCKET).agg(*[_LOCAL[a.kind](a.value).alias(f"_t_{a.name}")
-                                              for a in aggs])
+    # keys travel as one struct: it groups null keys together like a window does,
+    # and joins them too, while window, totals and join share one partitioning
+    key = [F.struct(*keys).alias(KEY)] if keys else []
+    kcol = [KEY] if keys else []
+    keyed = df.select("*", *key)
+    local_w = (Window.partitionBy(*kcol, BUCKET).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, end))
+    local = keyed.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(f"_l_{a.name}")
+                                for a in aggs])
+    totals = keyed.groupBy(*kcol, BUCKET).agg(*[_LOCAL[a.kind](a.value).alias(f"_t_{a.name}")
+                                                for a in aggs])
     bucket_order = F.col(BUCKET).desc() if descending else F.col(BUCKET).asc()
-    carry_w = (Window.partitionBy(*keys).orderBy(bucket_order)
+    carry_w = (Window.partitionBy(*kcol).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*keys, BUCKET, *[_CARRY[a.kind](F.col(f"_t_{a.name}")).over(carry_w)
+    carry = totals.select(*kcol, BUCKET, *[_CARRY[a.kind](F.col(f"_t_{a.name}")).over(carry_w)
                                            .alias(f"_c_{a.name}") for a in aggs])
     if not keys and inp.buckets <= MAX_BROADCAST_BUCKETS:
         carry = F.broadcast(carry)
-    joined = local.join(carry, on=[*keys, BUCKET], how="left")
+    joined = local.join(carry, on=[*kcol, BUCKET], how="left")
     out = joined.select("*", *[_combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}"))
                                .alias(a.name) for a in aggs])
-    return out.drop(*[f"_l_{a.name}" for a in aggs], *[f"_c_{a.name}" for a in aggs])
+    return out.drop(*kcol, *[f"_l_{a.name}" for a in aggs], *[f"_c_{a.name}" for a in aggs])
 
 
 def row_numbers(inp: OrderedInput, keys: list[str], name: str = "rn") -> DataFrame:
