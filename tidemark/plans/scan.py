@@ -221,16 +221,18 @@ def neighbors(inp: OrderedInput, keys: list[str], fields: list[str], lags: list[
     copies = (numbered.select(*keys, rn, *fields)
               .withColumn("_tm_off", F.explode(F.array(*[F.lit(o) for o in offsets])))
               .withColumn("_tm_target", F.col(rn) + F.col("_tm_off")))
-    aggs = []
-    for o in offsets:
-        hit = F.col("_tm_off") == o
-        aggs += [F.first(F.when(hit, F.col(f)), ignorenulls=True).alias(_prefix(o) + f)
-                 for f in fields]
-        aggs.append(F.max(hit).alias(_prefix(o) + "present"))
-    grouped = copies.groupBy(*keys, "_tm_target").agg(*aggs)
-    return (grouped.where(F.col("present"))
-            .withColumnRenamed("_tm_target", rn)
-            .select(*keys, rn, *fields, "present",
-                    *[F.col(_prefix(o) + f) for o in offsets[1:] for f in fields],
-                    *[F.coalesce(F.col(_prefix(o) + "present"), F.lit(False))
-                      .alias(_prefix(o) + "present") for o in offsets[1:]]))
+    # each (key, row number) gathers at most len(offsets) rows, so collecting
+    # them is bounded and runs as a hash-based object aggregate
+    entry = F.struct(F.col("_tm_off").alias("o"), *[F.col(f) for f in fields])
+    grouped = copies.groupBy(*keys, "_tm_target").agg(F.collect_list(entry).alias("_tm_rows"))
+
+    def at(o: int):
+        return F.filter(F.col("_tm_rows"), lambda x: x["o"] == o)
+
+    own = grouped.where(F.size(at(0)) > 0).withColumnRenamed("_tm_target", rn)
+    cols = [*[F.col(k) for k in keys], F.col(rn), *[F.get(at(0), 0)[f].alias(f) for f in fields],
+            F.lit(True).alias("present")]
+    for o in offsets[1:]:
+        cols += [F.get(at(o), 0)[f].alias(_prefix(o) + f) for f in fields]
+        cols.append((F.size(at(o)) > 0).alias(_prefix(o) + "present"))
+    return own.select(*cols)
