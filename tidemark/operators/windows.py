@@ -40,8 +40,9 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
     """
     per_row = -(-size_ms // slide_ms)
     last_start = align_ms(F.col(ts_ms), slide_ms)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)),
-                         lambda i: last_start - i * F.lit(slide_ms))
+    # the window count per row is known when planning, so the starts are plain
+    # expressions that stay inside whole-stage code generation
+    starts = F.array(*[last_start - F.lit(i * slide_ms) for i in range(per_row)])
     exploded = df.withColumn("_tm_ws", F.explode(starts)).where(
         F.col(ts_ms) < F.col("_tm_ws") + size_ms)
     out = exploded.groupBy(*keys, "_tm_ws").agg(*aggs)
