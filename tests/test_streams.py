@@ -249,3 +249,27 @@ def test_sql_on_a_streaming_view_appends_rows(spark, data_root, place):
          .option("checkpointLocation", f"{place}/ck").trigger(availableNow=True).start(f"{place}/out"))
     q.awaitTermination()
     assert _same(spark.read.parquet(f"{place}/out"), share_select_where(spark, f"{data_root}/sf0.001"))
+
+
+def test_running_max_on_a_stream_matches_batch(spark, data_root, place):
+    import os
+
+    from tidemark.operators.running import running_extreme
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.counter import running_aggregate_stream
+
+    whole, parts = _split(spark, data_root, "sensor_readings", ["received_at", "seq"])
+    land = f"{place}/in"
+    os.makedirs(land)
+    for i, p in enumerate(parts):
+        _land(p, land, "sensor_readings", i)
+    stream = (spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1)
+              .parquet(land).where(F.col("temperature").isNotNull()))
+    out = running_aggregate_stream(stream, "sensor_id", ["received_at", "seq"], ["seq", "sensor_id"],
+                                   "temperature", "max", "max_temperature")
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck")
+         .trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    want = running_extreme(whole.where(F.col("temperature").isNotNull()), ["sensor_id"],
+                           ["received_at", "seq"], "temperature", "max", "max_temperature")
+    assert _same(spark.read.parquet(f"{place}/out"), want.select("seq", "sensor_id", "max_temperature"))

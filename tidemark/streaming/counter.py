@@ -1,4 +1,4 @@
-"""A per-key counter held in Spark's keyed state store.
+"""Per-key running aggregates held in Spark's keyed state store.
 
 Each micro-batch hands a key's new rows to the state function, which sorts
 them by the given order, numbers them from the stored count and stores the
@@ -34,6 +34,38 @@ def running_counter_stream(stream: DataFrame, key: str, order: list[str], emit:
         step, out_schema, "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
+_CUMULATIVE = {"sum": "cumsum", "max": "cummax", "min": "cummin"}
+
+
+def running_aggregate_stream(stream: DataFrame, key: str, order: list[str], emit: list[str],
+                             value: str, kind: str, name: str) -> DataFrame:
+    """Emit ``emit`` columns plus ``name``: the key's running ``sum``, ``max`` or
+    ``min`` of ``value`` (as a double) after every row; null values leave it
+    unchanged.  The aggregate so far is kept in state between micro-batches."""
+    if kind not in _CUMULATIVE:
+        raise ValueError(f"unknown kind {kind!r}")
+    out_schema = ", ".join([f"{c} {stream.schema[c].dataType.simpleString()}" for c in emit]
+                           + [f"{name} double"])
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        values = rows[value].astype("float64")
+        if state.exists:
+            values = pd.concat([pd.Series([state.get[0]]), values], ignore_index=True)
+        running = getattr(values, _CUMULATIVE[kind])(skipna=True).ffill()
+        if state.exists:
+            running = running.iloc[1:].reset_index(drop=True)
+        out = rows[emit].reset_index(drop=True)
+        out[name] = running.to_numpy()
+        last = running.dropna()
+        if len(last):
+            state.update((float(last.iloc[-1]),))
+        yield out
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, "acc double", "append", GroupStateTimeout.NoTimeout)
+
+
 from tidemark._ship import by_value
 
 by_value(__name__)
