@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms_text, micros_to_ms
+from tidemark.functions.time import align_ms, epoch_ms_text, micros_to_ms, ms_to_timestamp
 from tidemark.operators.counts import count_window, sliding_count_window
 from tidemark.operators.running import running_extreme, running_max_by
 from tidemark.operators.windows import (session_aggregate, sliding_aggregate,
@@ -50,13 +50,18 @@ def hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, min, max and mean Celsius per sensor; re-deliveries (equal
     sensor, event time and temperature) count once."""
     df = readings(spark, data_dir).where(F.col("temperature").isNotNull())
-    distinct = df.select("sensor_id", "ts_ms", "temperature").distinct()
-    out = tumbling_aggregate(distinct, ["sensor_id"], "ts_ms", 3_600_000,
-                             [F.count(F.lit(1)).alias("measurements"),
-                              F.min(celsius()).alias("min_celsius"),
-                              F.max(celsius()).alias("max_celsius"),
-                              F.avg(celsius()).alias("avg_celsius")])
-    return out.withColumnRenamed("window_start", "hour_start")
+    # one shuffle by sensor and hour serves both the de-duplication (whose keys
+    # include the hour) and the hourly aggregate; a sensor-hour is bounded
+    hourly = (df.select("sensor_id", "ts_ms", "temperature",
+                        align_ms(F.col("ts_ms"), 3_600_000).alias("_h"))
+              .repartition("sensor_id", "_h"))
+    distinct = hourly.distinct()
+    out = distinct.groupBy("sensor_id", "_h").agg(F.count(F.lit(1)).alias("measurements"),
+                                                 F.min(celsius()).alias("min_celsius"),
+                                                 F.max(celsius()).alias("max_celsius"),
+                                                 F.avg(celsius()).alias("avg_celsius"))
+    return out.select("sensor_id", ms_to_timestamp("_h").alias("hour_start"), "measurements",
+                      "min_celsius", "max_celsius", "avg_celsius")
 
 
 HOURLY_SENSOR_SUMMARY_SQL = """
