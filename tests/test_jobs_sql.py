@@ -27,7 +27,8 @@ def test_job_matches_sql(spark, data_root, name, fn, sql):
 SCANNED = ["hottest_reading_so_far", "count_window_sum", "sliding_count_window_sum", "session_sum",
            "late_window_updates", "punctuated_watermark", "browse_then_click", "browse_repeats",
            "failed_login_alerts", "share_total_changelog", "gated_readings", "student_nested_reduce",
-           "tuple_field_reduce", "keyword_rule_filter", "streaming_word_count", "user_session_activity"]
+           "tuple_field_reduce", "keyword_rule_filter", "streaming_word_count", "user_session_activity",
+           "sensor_silence_gaps"]
 
 
 @pytest.mark.parametrize("name,fn,sql", [j for j in JOBS if j[0] in SCANNED],

@@ -95,6 +95,37 @@ FROM m GROUP BY sensor_id
 """
 
 
+# Silence longer than this between two readings of a sensor is reported.
+SILENCE_MS = 600_000
+
+
+def sensor_silence_gaps(spark: SparkSession, data_dir: str, silence_ms: int = SILENCE_MS) -> DataFrame:
+    """Per sensor, in event-time order (``ts_ms`` then ``seq``), every pair of
+    consecutive readings more than ``silence_ms`` apart: the sensor was silent
+    from the first to the second.  Re-deliveries and null temperatures count as
+    readings."""
+    from tidemark.operators._order import ordered
+    from tidemark.plans.scan import neighbors
+
+    df = readings(spark, data_dir).select("sensor_id", "seq", "ts_ms")
+    nb = neighbors(ordered(df, ["ts_ms", "seq"]), ["sensor_id"], ["seq", "ts_ms"], lags=[1])
+    gaps = nb.where(F.col("prev1_present") & (F.col("ts_ms") - F.col("prev1_ts_ms") > silence_ms))
+    return gaps.select("sensor_id", F.col("prev1_seq").alias("before_seq"),
+                       F.col("seq").alias("after_seq"),
+                       ms_to_timestamp("prev1_ts_ms").alias("silent_from"),
+                       ms_to_timestamp("ts_ms").alias("silent_until"),
+                       (F.col("ts_ms") - F.col("prev1_ts_ms")).alias("silence_ms"))
+
+
+SENSOR_SILENCE_GAPS_SQL = """
+WITH o AS (SELECT sensor_id, seq, ts_ms, lag(seq) OVER w AS pseq, lag(ts_ms) OVER w AS pts
+           FROM sensor_readings WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, seq))
+SELECT sensor_id, pseq AS before_seq, seq AS after_seq, epoch_ms(pts) AS silent_from,
+       epoch_ms(ts_ms) AS silent_until, ts_ms - pts AS silence_ms
+FROM o WHERE pts IS NOT NULL AND ts_ms - pts > 600000
+"""
+
+
 def cold_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading unchanged, flagged ``alert`` when below 32 °F (null never
     alerts).  The side output is ``where(alert)``; see
