@@ -113,6 +113,11 @@ SELECT line_no, name, gender, age,
 """
 
 
+STUDENT_REJECTS_SQL = _STUDENTS + """
+SELECT line_no, line FROM student_lines WHERE line_no NOT IN (SELECT line_no FROM s)
+"""
+
+
 def student_nested_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's records folded in line order: texts joined by ``:``,
     numbers summed, rebuilt as the nested record."""
@@ -183,6 +188,12 @@ FROM p WHERE len(f) = 5 AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_ma
   AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
 """
 
+PERSON_REJECTS_SQL = """
+SELECT line_no, line FROM roster_csv
+WHERE line <> 'id,name,age,score,cls' AND line_no NOT IN (
+  SELECT line_no FROM (""" + PERSON_CSV_QUERY_SQL + """))
+"""
+
 LINE_TABLES = ["login_log", "share_lines", "student_lines", "roster_csv"]
 
 
