@@ -273,3 +273,28 @@ def test_running_max_on_a_stream_matches_batch(spark, data_root, place):
     want = running_extreme(whole.where(F.col("temperature").isNotNull()), ["sensor_id"],
                            ["received_at", "seq"], "temperature", "max", "max_temperature")
     assert _same(spark.read.parquet(f"{place}/out"), want.select("seq", "sensor_id", "max_temperature"))
+
+
+def test_browse_then_click_on_a_stream_matches_batch(spark, data_root, place):
+    import os
+
+    from tidemark.jobs.actions import browse_then_click
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.patterns import first_following_stream
+
+    whole, parts = _split(spark, data_root, "user_actions", ["ts_ms", "event_id"])
+    land = f"{place}/in"
+    os.makedirs(land)
+    for i, p in enumerate(parts):
+        _land(p, land, "user_actions", i)
+    stream = (spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", 1)
+              .parquet(land).where(F.col("user_id").isNotNull()))
+    out = first_following_stream(stream, "user_id", ["ts_ms", "event_id"], F.col("action") == "browse",
+                                 F.col("action") == "click", ["event_id", "ts_ms"])
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck")
+         .trigger(availableNow=True).start(f"{place}/out"))
+    q.awaitTermination()
+    got = spark.read.parquet(f"{place}/out").select("user_id", "event_id", "then_event_id", "ts_ms", "then_ts_ms")
+    want = browse_then_click(spark, f"{data_root}/sf0.001")
+    assert want.count() > 0
+    assert _same(got, want)

@@ -1,4 +1,4 @@
-"""Strict event sequences on a live stream.
+"""Event sequences on a live stream: strict runs and followed-by matches.
 
 Stage conditions are evaluated by Spark as boolean columns; per key, Spark's
 state store keeps the last ``k - 1`` rows, and each micro-batch appends the
@@ -61,6 +61,41 @@ def strict_sequence_stream(df: DataFrame, key: str, order: list[str], stages: li
         step, out_schema, "tail string", "append", GroupStateTimeout.NoTimeout)
 
 
+def first_following_stream(df: DataFrame, key: str, order: list[str], first: Column, then: Column,
+                           fields: list[str]) -> DataFrame:
+    """Each row matching ``first`` with the key's first later row matching
+    ``then`` (``followedBy``), on a stream.
+
+    Per key, state keeps the ``first`` rows still waiting for a match; every
+    ``then`` row releases all of them, so each waits exactly until its match.
+    Output: ``key``, ``<field>`` of the first row and ``then_<field>``.
+    """
+    cols = list(dict.fromkeys([*order, *fields]))
+    staged = df.select(F.col(key).alias("_key"), *cols, first.alias("_first"), then.alias("_then"))
+    types = {c: df.schema[c].dataType.simpleString() for c in fields}
+    out_cols = [key, *fields, *[f"then_{f}" for f in fields]]
+    out_schema = ", ".join([f"{key} {df.schema[key].dataType.simpleString()}"]
+                           + [f"{f} {types[f]}" for f in fields]
+                           + [f"then_{f} {types[f]}" for f in fields])
+
+    def step(kk: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        waiting = json.loads(state.get[0]) if state.exists else []
+        found = []
+        for row in new.to_dict("records"):
+            if bool(row["_then"]):
+                for w in waiting:
+                    found.append([kk[0], *[w[f] for f in fields], *[row[f] for f in fields]])
+                waiting = []
+            if bool(row["_first"]):
+                waiting.append({f: (row[f].item() if hasattr(row[f], "item") else row[f]) for f in cols})
+        state.update((json.dumps(waiting),))
+        yield pd.DataFrame(found, columns=out_cols)
+
+    return staged.groupBy("_key").applyInPandasWithState(
+        step, out_schema, "waiting string", "append", GroupStateTimeout.NoTimeout)
+
+
 from tidemark._ship import by_value
 
 by_value(__name__)
