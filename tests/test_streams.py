@@ -298,3 +298,40 @@ def test_browse_then_click_on_a_stream_matches_batch(spark, data_root, place):
     want = browse_then_click(spark, f"{data_root}/sf0.001")
     assert want.count() > 0
     assert _same(got, want)
+
+
+def _action_stream(spark, data_root, place):
+    import os
+
+    from tidemark.sources.tables import SCHEMAS
+
+    whole, parts = _split(spark, data_root, "user_actions", ["ts_ms", "event_id"])
+    land = f"{place}/in"
+    os.makedirs(land)
+    for i, p in enumerate(parts):
+        _land(p, land, "user_actions", i)
+    return (spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", 1)
+            .parquet(land).where(F.col("user_id").isNotNull()))
+
+
+def _run(out, place, name):
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck-{name}")
+         .trigger(availableNow=True).start(f"{place}/out-{name}"))
+    q.awaitTermination()
+    return out.sparkSession.read.parquet(f"{place}/out-{name}")
+
+
+def test_repeats_and_optional_on_a_stream_match_batch(spark, data_root, place):
+    from tidemark.jobs.actions import browse_repeats, optional_cart_then_pay
+    from tidemark.streaming.patterns import optional_previous_stream, repeats_stream
+
+    stream = _action_stream(spark, data_root, place)
+    runs = _run(repeats_stream(stream, "user_id", ["ts_ms", "event_id"], F.col("action") == "browse",
+                               2, 4, ["event_id"]), place, "runs")
+    assert _same(runs.select("user_id", "first_event_id", "length", "last_event_id"),
+                 browse_repeats(spark, f"{data_root}/sf0.001"))
+    pairs = _run(optional_previous_stream(stream, "user_id", ["ts_ms", "event_id"],
+                                          F.col("action") == "pay", F.col("action") == "cart",
+                                          ["event_id"]), place, "pairs")
+    assert _same(pairs.select("user_id", "opt_event_id", "main_event_id"),
+                 optional_cart_then_pay(spark, f"{data_root}/sf0.001"))

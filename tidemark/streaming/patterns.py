@@ -1,4 +1,5 @@
-"""Event sequences on a live stream: strict runs and followed-by matches.
+"""Event sequences on a live stream: strict runs, followed-by matches, repeats
+and optional stages.
 
 Stage conditions are evaluated by Spark as boolean columns; per key, Spark's
 state store keeps the last ``k - 1`` rows, and each micro-batch appends the
@@ -96,6 +97,73 @@ def first_following_stream(df: DataFrame, key: str, order: list[str], first: Col
         step, out_schema, "waiting string", "append", GroupStateTimeout.NoTimeout)
 
 
+def _native(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def repeats_stream(df: DataFrame, key: str, order: list[str], stage: Column, lo: int, hi: int,
+                   fields: list[str]) -> DataFrame:
+    """Runs of ``lo`` to ``hi`` rows matching ``stage`` (others skipped), on a
+    stream: every run is emitted when its last row arrives.  State keeps the
+    key's last ``hi - 1`` matching rows.  Output: ``key``, ``length`` and
+    ``first_<field>`` / ``last_<field>``."""
+    cols = list(dict.fromkeys([*order, *fields]))
+    staged = df.where(stage).select(F.col(key).alias("_key"), *cols)
+    types = {c: df.schema[c].dataType.simpleString() for c in fields}
+    out_cols = [key, *[f"first_{f}" for f in fields], "length", *[f"last_{f}" for f in fields]]
+    out_schema = ", ".join([f"{key} {df.schema[key].dataType.simpleString()}"]
+                           + [f"first_{f} {types[f]}" for f in fields] + ["length int"]
+                           + [f"last_{f} {types[f]}" for f in fields])
+
+    def step(kk: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        recent = json.loads(state.get[0]) if state.exists else []
+        found = []
+        for row in new.to_dict("records"):
+            recent.append({f: _native(row[f]) for f in cols})
+            for n in range(lo, hi + 1):
+                if len(recent) >= n:
+                    head = recent[-n]
+                    found.append([kk[0], *[head[f] for f in fields], n, *[recent[-1][f] for f in fields]])
+            recent = recent[-(hi - 1):] if hi > 1 else []
+        state.update((json.dumps(recent),))
+        yield pd.DataFrame(found, columns=out_cols)
+
+    return staged.groupBy("_key").applyInPandasWithState(
+        step, out_schema, "recent string", "append", GroupStateTimeout.NoTimeout)
+
+
+def optional_previous_stream(df: DataFrame, key: str, order: list[str], stage: Column,
+                             optional: Column, fields: list[str]) -> DataFrame:
+    """Each row matching ``stage`` as a match without the optional stage, and
+    also with the key's directly preceding row when it matches ``optional``,
+    on a stream.  State keeps the key's last row.  Output: ``key``,
+    ``opt_<field>`` (null when absent) and ``main_<field>``."""
+    cols = list(dict.fromkeys([*order, *fields]))
+    staged = df.select(F.col(key).alias("_key"), *cols, stage.alias("_main"), optional.alias("_opt"))
+    types = {c: df.schema[c].dataType.simpleString() for c in fields}
+    out_cols = [key, *[f"opt_{f}" for f in fields], *[f"main_{f}" for f in fields]]
+    out_schema = ", ".join([f"{key} {df.schema[key].dataType.simpleString()}"]
+                           + [f"opt_{f} {types[f]}" for f in fields]
+                           + [f"main_{f} {types[f]}" for f in fields])
+
+    def step(kk: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        last = json.loads(state.get[0]) if state.exists else None
+        found = []
+        for row in new.to_dict("records"):
+            if bool(row["_main"]):
+                found.append([kk[0], *[None for _ in fields], *[row[f] for f in fields]])
+                if last is not None and last["_opt"]:
+                    found.append([kk[0], *[last[f] for f in fields], *[row[f] for f in fields]])
+            last = {**{f: _native(row[f]) for f in cols}, "_opt": bool(row["_opt"])}
+        state.update((json.dumps(last),))
+        yield pd.DataFrame(found, columns=out_cols)
+
+    return staged.groupBy("_key").applyInPandasWithState(
+        step, out_schema, "last string", "append", GroupStateTimeout.NoTimeout)
+
+
 from tidemark._ship import by_value
 
 by_value(__name__)
