@@ -34,3 +34,14 @@ def test_strict_utc_parse(spark):
                                 ("2024-03-01T00:08:53",), ("2024-03-01 00:08:53 ",)], "s string")
     got = [r[0] for r in df.select(F.unix_micros(parse_utc_seconds("s"))).collect()]
     assert got == [1709251733000000, None, None, None]
+
+
+def test_time_text_ignores_the_session_zone_and_its_gaps(spark):
+    # 2024-03-10 02:01:44.744 UTC falls in New York's daylight-saving gap
+    df = spark.createDataFrame([(1710036104744,), (-1,)], "ms long")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(epoch_ms_text("ms")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024-03-10 02:01:44.744", "1969-12-31 23:59:59.999"]

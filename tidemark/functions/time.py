@@ -36,11 +36,22 @@ def micros_to_ms(col: Column | str) -> Column:
     return floor_div(F.unix_micros(_c(col)), 1000)
 
 
-def epoch_ms_text(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
-    """Epoch milliseconds rendered as UTC wall-clock text."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    wall = F.timestamp_add("MILLISECOND", _c(col), epoch)
-    return F.date_format(wall, pattern)
+def epoch_ms_text(col: Column | str) -> Column:
+    """Epoch milliseconds rendered as UTC text ``yyyy-MM-dd HH:mm:ss.SSS``.
+
+    Built from the day number (a ``DATE``, which has no zone) and the time of
+    day by arithmetic, so no session time zone or daylight-saving gap can
+    shift it.
+    """
+    c = _c(col)
+    day_ms = 86_400_000
+    days = floor_div(c, day_ms).cast("int")
+    tod = F.pmod(c, F.lit(day_ms))
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    clock = F.format_string("%02d:%02d:%02d.%03d", (tod / 3_600_000).cast("int"),
+                            F.pmod((tod / 60_000).cast("long"), F.lit(60)),
+                            F.pmod((tod / 1_000).cast("long"), F.lit(60)), F.pmod(tod, F.lit(1000)))
+    return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), clock)
 
 
 def parse_utc_seconds(col: Column | str) -> Column:
