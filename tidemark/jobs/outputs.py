@@ -80,7 +80,7 @@ def sensor_temperature_upsert(spark: SparkSession, data_dir: str, table_path: st
     """Stream readings into a keyed table holding each sensor's latest
     temperature (update if present, else insert); returns the table."""
     table = KeyedTable(spark, table_path or fresh_path(spark, "sensor_latest"), ["sensor_id"],
-                       order=["received_at", "last_seq"])
+                       order=["received_at", "last_seq"], keep_versions=2)
     checkpoint = checkpoint or fresh_path(spark, "sensor_latest_checkpoint")
     stream = stream_table(spark, data_dir, "sensor_readings").select(
         "sensor_id", "temperature", F.col("seq").alias("last_seq"), "received_at")
@@ -102,7 +102,8 @@ def resumable_sensor_totals(spark: SparkSession, data_dir: str, table_path: str
                             checkpoint: str | None = None) -> DataFrame:
     """Per-sensor counts and temperature sums maintained by a streaming
     aggregation (state in the checkpoint) and upserted into a keyed table."""
-    table = KeyedTable(spark, table_path or fresh_path(spark, "sensor_totals"), ["sensor_id"])
+    table = KeyedTable(spark, table_path or fresh_path(spark, "sensor_totals"), ["sensor_id"],
+                       keep_versions=2)
     checkpoint = checkpoint or fresh_path(spark, "sensor_totals_checkpoint")
     totals = (stream_table(spark, data_dir, "sensor_readings").groupBy("sensor_id")
               .agg(F.count(F.lit(1)).alias("rows"), F.count("temperature").alias("readings"),

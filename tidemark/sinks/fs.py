@@ -29,3 +29,9 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     fs.mkdirs(p.getParent())
     return bool(fs.createNewFile(p))
+
+
+def delete_tree(spark: SparkSession, path: str) -> bool:
+    """Delete a folder; callers pass only folders they created in this run."""
+    fs, p = _fs(spark, path)
+    return bool(fs.delete(p, True))

@@ -5,7 +5,8 @@ updates: update if the key is present, else insert) into a fresh folder, then
 publishes it with a small commit marker naming that folder and the version.
 Readers take the highest committed version, so a failed or repeated write is
 never half-visible, and replaying version ``v`` after a restart is a no-op once
-it has committed.  Nothing is ever deleted.
+it has committed.  Optionally, snapshots written by the same table object are
+retired once enough newer versions exist; earlier runs' files are never touched.
 
 The merge is one shuffle by key over the current table plus the updates; the
 table holds one row per key, so its size follows the number of keys, not the
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sinks import fs
 from tidemark.sinks.commits import CommitLog, unique_folder
 
 
@@ -25,11 +27,15 @@ class KeyedTable:
     for a key is newer (larger wins), so updates may arrive in any order."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None):
+                 order: list[str] | None = None, keep_versions: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order) if order else None
+        # With ``keep_versions``, snapshots this object wrote itself are removed
+        # once that many newer versions exist; nothing written before is touched.
+        self.keep_versions = keep_versions
+        self._written: dict[int, str] = {}
 
     # -- versions -------------------------------------------------------------
     def _commits(self) -> dict[int, str]:
@@ -78,4 +84,13 @@ class KeyedTable:
         folder = unique_folder("snapshot", version)
         snapshot.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         CommitLog(self.spark, f"{self.path}/_commits").commit(version, folder)
+        self._written[version] = folder
+        self._retire(version)
         return True
+
+    def _retire(self, newest: int) -> None:
+        if not self.keep_versions:
+            return
+        for v in sorted(self._written):
+            if v <= newest - self.keep_versions:
+                fs.delete_tree(self.spark, f"{self.path}/{self._written.pop(v)}")

@@ -30,7 +30,7 @@ class RunningWordCount:
     def __init__(self, spark: SparkSession, output: str, state: str):
         self.spark = spark
         self.output = output.rstrip("/")
-        self.totals = KeyedTable(spark, state, ["word"])
+        self.totals = KeyedTable(spark, state, ["word"], keep_versions=2)
         self.log = CommitLog(spark, f"{self.output}/_commits")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
