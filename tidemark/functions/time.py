@@ -48,10 +48,15 @@ def epoch_ms_text(col: Column | str) -> Column:
     days = floor_div(c, day_ms).cast("int")
     tod = F.pmod(c, F.lit(day_ms))
     date = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    clock = F.format_string("%02d:%02d:%02d.%03d", (tod / 3_600_000).cast("int"),
-                            F.pmod((tod / 60_000).cast("long"), F.lit(60)),
-                            F.pmod((tod / 1_000).cast("long"), F.lit(60)), F.pmod(tod, F.lit(1000)))
-    return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), clock)
+    def pad(v: Column, width: int) -> Column:
+        return F.lpad(v.cast("string"), width, "0")
+
+    hours = (tod / 3_600_000).cast("long")
+    minutes = F.pmod((tod / 60_000).cast("long"), F.lit(60))
+    seconds = F.pmod((tod / 1_000).cast("long"), F.lit(60))
+    return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), pad(hours, 2), F.lit(":"),
+                    pad(minutes, 2), F.lit(":"), pad(seconds, 2), F.lit("."),
+                    pad(F.pmod(tod, F.lit(1000)), 3))
 
 
 def parse_utc_seconds(col: Column | str) -> Column:
