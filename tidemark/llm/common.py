@@ -41,15 +41,12 @@ def once_per_process(key, make: Callable):
 
 
 def id_blocks(df: DataFrame, id_col: str, rows: int) -> Column:
-    """A block number that ascends with ``id_col``, for about ``rows`` rows a block.
+    """A block number that ascends with the whole-number ``id_col``, for about ``rows``
+    rows a block.
 
-    Blocks are equal ranges between the smallest and the largest id; where ids are
-    unique whole numbers, none can hold more rows than its range is wide.
-    Rows without an id go to block -1, before all others.
+    Blocks are ranges of equal width, so where ids are unique none can hold more rows
+    than its range is wide.  Rows without an id have a block before all others.
     """
     low, high, count = df.agg(F.min(id_col), F.max(id_col), F.count(id_col)).first()
-    if low is None:
-        return F.lit(-1).cast("long")
-    width = max(1, (high - low + 1) * rows // max(count, 1))
-    offset = F.col(id_col).cast("decimal(20,0)") - F.lit(low).cast("decimal(20,0)")
-    return F.coalesce(F.floor(offset / F.lit(width).cast("decimal(20,0)")).cast("long"), F.lit(-1).cast("long"))
+    width = min(max((high - low + 1) * rows // count, 1), (1 << 63) - 1) if count else 1
+    return F.coalesce(F.expr(f"`{id_col}` div {width}L"), F.lit(-1 << 63))

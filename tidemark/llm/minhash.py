@@ -32,23 +32,23 @@ def add_fingerprint(df: DataFrame, text_col: str, out: str, bins: int = BINS, bi
     """
     low = 64 - (bins.bit_length() - 1)  # bits of a hash below those that name its bin
     top = (1 << low) - 1
-    keep = [F.col(f"`{c}`") for c in df.columns if c != out]
 
     def bin_of(value: Column) -> Column:
         return F.shiftright(value, low)
 
     text = F.btrim(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(BLANKS))
-    rows = df.select(*keep, F.split(text, f"[{BLANKS}]+").alias("_words"))
+    row = F.struct(*[f"`{c}`" for c in df.columns if c != out]).alias("_row")
+    rows = df.select(row, F.split(text, f"[{BLANKS}]+").alias("_words"))
     first_words = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (words - 1), F.lit(1)))
     hashes = F.transform(first_words, lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, words)]))
     # The largest value of each bin joins in, so after sorting every bin has a first value.
     ends = F.transform(F.sequence(F.lit(-bins // 2), F.lit(bins // 2 - 1)),
                        lambda b: F.shiftleft(b.cast("long"), low).bitwiseOR(F.lit(top)))
-    rows = rows.select(*keep, F.sort_array(F.concat(hashes, ends)).alias("_sorted"))
+    rows = rows.select("_row", F.sort_array(F.concat(hashes, ends)).alias("_sorted"))
     smallest = F.filter("_sorted", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("_sorted", i - 1))))
-    rows = rows.select(*keep, smallest.alias("_bins"))
+    rows = rows.select("_row", smallest.alias("_bins"))
     value = F.transform("_bins", lambda h: F.when(h.bitwiseAND(F.lit(top)) != top, h))
-    rows = rows.select(*keep, value.alias("_bins"), F.filter("_bins", lambda h: h.bitwiseAND(F.lit(top)) != top).alias("_full"))
+    rows = rows.select("_row", value.alias("_bins"), F.filter("_bins", lambda h: h.bitwiseAND(F.lit(top)) != top).alias("_full"))
 
     def borrowed(i: Column) -> Column:
         tries = [F.get("_bins", F.pmod(F.xxhash64(i, F.lit(k)), F.lit(bins)).cast("int")) for k in range(PROBES)]
@@ -57,13 +57,13 @@ def add_fingerprint(df: DataFrame, text_col: str, out: str, bins: int = BINS, bi
         return F.xxhash64(F.coalesce(*tries, nearest["h"]), i)
 
     digits = F.transform("_bins", lambda h, i: F.coalesce(h, borrowed(i)).bitwiseAND(F.lit((1 << bits) - 1)))
-    rows = rows.select(*keep, digits.alias("_digits"))
+    rows = rows.select("_row", digits.alias("_digits"))
     each = 64 // bits
     # One expression per number, not a lambda: inside one, the digits would be computed anew each time.
     packed = F.array(*[F.aggregate(F.slice("_digits", k + 1, each), F.lit(0).cast("long"),
                                    lambda acc, digit: F.shiftleft(acc, bits).bitwiseOR(digit))
                        for k in range(0, max(bins, each), each)])
-    return rows.select(*keep, packed.alias(out))
+    return rows.select("_row.*", packed.alias(out))
 
 
 def likeness(a: str, b: str, bins: int = BINS, bits: int = BITS) -> Column:

@@ -132,7 +132,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end_id: int, i
                         out.close()
                         done.append((current, path, total))
                     current, total = int(files[start]), 0
-                    path = f"{root}/{current + 1:012d}-{uuid.uuid4().hex}.ids"
+                    path = f"{root}/{current:012d}-{uuid.uuid4().hex}.ids"
                     out = system.open_output_stream(path)
                     out.write(MAGIC + struct.pack("<I", size) + by_rank.tobytes())
                 ids = rows.column(1).fill_null(NO_ID).to_numpy()

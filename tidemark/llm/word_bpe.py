@@ -25,20 +25,32 @@ from tidemark.llm.byte_bpe import byte_letters
 from tidemark.llm.common import once_per_process, read_table
 from tidemark.llm.token_counts import by_bytes
 
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How a text is cut into words, with the characters that count as letters, numbers and blanks.
+WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{blanks}{letters}{numbers}]+"
 KNOWN_WORDS = 400_000
 KNOWN_PAIRS = 2_000_000
 BATCH_BYTES = 8 << 20
 
 
+def characters(kind: str) -> str:
+    """The characters of a class such as ``\\p{L}``, as ranges for a pattern.
+
+    Unicode versions differ between regular-expression engines, so the tokenizer library
+    itself is asked.
+    """
+    from tokenizers import Regex, pre_tokenizers
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(every)
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file (BPE over bytes, lower case, a mark
     at the end of each word).  Words and token pairs met before are remembered, up
     to a fixed number."""
 
     def __init__(self, path: str):
-        import regex
-
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -55,7 +67,8 @@ class WordBpe:
             self.rank[pair] = rank
             self.made.setdefault(self.ids[left + right], (rank, *pair))
         self.letters = {b: c for c, b in byte_letters().items()}
-        self.find_words = regex.compile(WORDS).findall
+        self.find_words = re.compile(WORDS.format(
+            letters=characters(r"\p{L}"), numbers=characters(r"\p{N}"), blanks=characters(r"\s"))).findall
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
