@@ -26,21 +26,20 @@ from tidemark.llm.common import once_per_process, read_table
 from tidemark.llm.token_counts import by_bytes
 
 # How a text is cut into words, with the characters that count as letters, numbers and blanks.
-WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{blanks}{letters}{numbers}]+"
-KNOWN_WORDS = 400_000
-KNOWN_PAIRS = 2_000_000
-BATCH_BYTES = 8 << 20
+WORDS = "'(?:s|t|re|ve|m|ll|d)|[{letters}]+|[{numbers}]|[^{blanks}{letters}{numbers}]+"
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 500_000
+BATCH_BYTES = 4 << 20
 
 
-def characters(kind: str) -> str:
-    """The characters of a class such as ``\\p{L}``, as ranges for a pattern.
+def characters(kind: str, every: str) -> str:
+    """The characters in ``every`` of a class such as ``\\p{L}``, as ranges for a pattern.
 
     Unicode versions differ between regular-expression engines, so the tokenizer library
     itself is asked.
     """
     from tokenizers import Regex, pre_tokenizers
 
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     runs = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(every)
     return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
 
@@ -55,11 +54,13 @@ class WordBpe:
             spec = json.load(file)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.end: str = model["end_of_word_suffix"]
+        end = model["end_of_word_suffix"]
+        self.inner = {t: i for t, i in self.ids.items() if not t.endswith(end)}
+        self.final = {t.removesuffix(end): i for t, i in self.ids.items() if t.endswith(end)}
         self.tokens = {i: t for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens |= {i: t for t, i in self.special.items()}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        self.longest = max(map(len, [*self.inner, *self.final]))
         self.rank: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}  # token: rank of its merge and the two halves
         for rank, (left, right) in enumerate(model["merges"]):
@@ -67,8 +68,12 @@ class WordBpe:
             self.rank[pair] = rank
             self.made.setdefault(self.ids[left + right], (rank, *pair))
         self.letters = {b: c for c, b in byte_letters().items()}
-        self.find_words = re.compile(WORDS.format(
-            letters=characters(r"\p{L}"), numbers=characters(r"\p{N}"), blanks=characters(r"\s"))).findall
+        latin = "".join(map(chr, range(0x100)))
+        # small character sets match much faster, and most texts need no others
+        self.latin_words, self.all_words = (
+            re.compile(WORDS.format(letters=characters(r"\p{L}", c), numbers=characters(r"\p{N}", c),
+                                    blanks=characters(r"\s", c))).findall
+            for c in (latin, latin + "".join(map(chr, [*range(0x100, 0xD800), *range(0xE000, 0x110000)]))))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
@@ -93,17 +98,15 @@ class WordBpe:
                 return True
 
     def stands(self, left: int, right: int) -> bool:
-        pair = left, right
-        known = self.pairs.get(pair)
-        if known is None:
-            if len(self.pairs) >= KNOWN_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[pair] = self._stands(left, right)
+        """``_stands``, remembered."""
+        if len(self.pairs) >= KNOWN_PAIRS:
+            self.pairs.clear()
+        known = self.pairs[left, right] = self._stands(left, right)
         return known
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids as little-endian 32-bit integers."""
-        ids, stands, longest, end = self.ids, self.stands, self.longest, self.end
+        inner, final, longest, pairs, stands = self.inner.get, self.final.get, self.longest, self.pairs, self.stands
         spelled = sorted((w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode())), w) for w in words)
         last, size = [-1], [0]  # by prefix length: its last token, and that token's length
         above = ""
@@ -114,10 +117,11 @@ class WordBpe:
                 shared += 1
             del last[shared + 1:], size[shared + 1:]
             for stop in range(shared + 1, n + 1):
-                mark = end if stop == n else ""
-                for start in range(max(0, stop - longest), stop):
-                    token = ids.get(path[start:stop] + mark)
-                    if token is not None and (not start or stands(last[start], token)):
+                token_of = inner if stop < n else final
+                for start in range(stop - 1, max(-1, stop - longest - 1), -1):
+                    token = token_of(path[start:stop])
+                    if token is not None and (not start or pairs.get((last[start], token)) or (
+                            (last[start], token) not in pairs and stands(last[start], token))):
                         break
                 last.append(token)
                 size.append(stop - start)
@@ -130,6 +134,13 @@ class WordBpe:
             above = path
             yield word, np.array(found[::-1], "<u4").tobytes()
 
+    def find_words(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.all_words(text)
+        return self.latin_words(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = []
