@@ -29,12 +29,12 @@ def test_left_lateral_split_keeps_rows_without_words(spark):
 
 
 def test_mark_unlisted_prefixes_lines_without_terms(spark):
-    terms = spark.createDataFrame([(1, "xixi"), (2, "vivi")], "term_id long, term string")
-    lines = spark.createDataFrame([(1, "hi xixi"), (2, "hello"), (3, None)], "id long, body string")
+    terms = spark.createDataFrame([(1, "rain"), (2, "hail")], "term_id long, term string")
+    lines = spark.createDataFrame([(1, "hi rain"), (2, "hello"), (3, None)], "id long, body string")
     for max_terms in (20_000, 1):
         out = mark_unlisted(lines, "body", terms, "term", ["id"], max_terms=max_terms).orderBy("id")
         assert [(r.matched, r.marked) for r in out.collect()] == [
-            (True, "hi xixi"), (False, "!!!hello"), (False, None)]
+            (True, "hi rain"), (False, "!!!hello"), (False, None)]
 
 
 def test_keyword_rule_replaces_the_initial_keyword(spark):

@@ -17,11 +17,11 @@ def test_running_sum_per_key(spark, buckets):
 
 
 def test_running_min_keeps_first_row_fields(spark, buckets):
-    df = _triples(spark, [("james", "tall", 800), ("nick", "tall", 1000), ("george", "tall", 600),
-                          ("zach", "short", 300)])
+    df = _triples(spark, [("ada", "north", 800), ("ben", "north", 1000), ("cleo", "north", 600),
+                          ("dov", "south", 300)])
     out = running_extreme(df, ["f1"], ["seq"], "f2", "min", "m", ["f0"]).orderBy("seq")
     assert [(r.first_f0, r.f1, r.m) for r in out.collect()] == [
-        ("james", "tall", 800), ("james", "tall", 800), ("james", "tall", 600), ("zach", "short", 300)]
+        ("ada", "north", 800), ("ada", "north", 800), ("ada", "north", 600), ("dov", "south", 300)]
 
 
 def test_running_max_by_prefers_the_later_row_on_ties(spark, buckets):

@@ -36,5 +36,5 @@ def test_lines_and_line_stream(spark):
 def test_literal_rows_carry_their_position(spark):
     from tidemark.sources import from_rows
 
-    df = from_rows(spark, [("james", "tall", 800), ("nick", "tall", 1000)], "f0 string, f1 string, f2 int")
-    assert [(r.pos, r.f0) for r in df.orderBy("pos").collect()] == [(0, "james"), (1, "nick")]
+    df = from_rows(spark, [("ada", "north", 800), ("ben", "north", 1000)], "f0 string, f1 string, f2 int")
+    assert [(r.pos, r.f0) for r in df.orderBy("pos").collect()] == [(0, "ada"), (1, "ben")]

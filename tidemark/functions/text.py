@@ -23,7 +23,7 @@ def split_tokens(col: Column | str, delimiter: str, regex: bool = False) -> Colu
     """
     c = F.col(col) if isinstance(col, str) else col
     pattern = delimiter if regex else re.escape(delimiter)
-    trimmed = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    trimmed = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, pattern, -1)))
@@ -45,16 +45,16 @@ def double_text(col: Column | str) -> Column:
 def digits_int(col: Column | str) -> Column:
     """Text of digits only that fits a 32-bit integer, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
 
 
 def whole_long(col: Column | str) -> Column:
     """A whole number with an optional leading minus that fits 64 bits, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def decimal_double(col: Column | str) -> Column:
     """A plain decimal number (digits, optional sign and point), else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"), c.try_cast("double"))

@@ -133,7 +133,6 @@ WITH s AS (SELECT msg_id,
            FROM chat_messages),
 x AS (SELECT msg_id, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word FROM s)
 """
-_U16 = "CAST(octet_length(encode(word)) AS INTEGER)"
 TAG_SPLIT_LATERAL_SQL = _TAG_WORDS + """
 SELECT msg_id, pos, word,
        CAST(length(word) + length(regexp_replace(word, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
@@ -182,11 +181,6 @@ def word_occurrence_counts(df: DataFrame) -> DataFrame:
     return out.select("msg_id", "pos", "word", "count")
 
 
-def streaming_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the running word count, for whole tables."""
-    return word_occurrence_counts(messages(spark, data_dir))
-
-
 STREAMING_WORD_COUNT_SQL = """
 WITH s AS (SELECT msg_id,
                   CASE WHEN body = '' THEN [''::VARCHAR]

@@ -29,7 +29,7 @@ def login_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOGIN_REJECTS_SQL = """
-WITH p AS (SELECT line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM login_log)
+WITH p AS (SELECT line_no, line, string_split(line, ',') AS f FROM login_log)
 SELECT line_no, line FROM p
 WHERE NOT (len(f) = 4 AND line <> ''
            AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -37,7 +37,7 @@ WHERE NOT (len(f) = 4 AND line <> ''
 """
 
 _VALID_EVENTS = """
-WITH p AS (SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f, line FROM login_log),
+WITH p AS (SELECT line_no, string_split(line, ',') AS f, line FROM login_log),
 v AS (SELECT line_no, f[1] AS user_id, f[2] AS ip, f[3] AS type,
              try_strptime(f[4], '%Y-%m-%d %H:%M:%S')::TIMESTAMP AS event_time
       FROM p WHERE len(f) = 4 AND line <> ''
@@ -95,9 +95,7 @@ def login_alert_latest(spark: SparkSession, data_dir: str, table_path: str | Non
     from tidemark.sinks.keyed_table import KeyedTable
 
     table = KeyedTable(spark, table_path or fresh_path(spark, "login_alert_latest"), ["user_id"])
-    latest = table.latest_version()
-    table.upsert(latest_alert_per_user(failed_login_alerts(spark, data_dir)),
-                 version=0 if latest is None else latest + 1)
+    table.upsert(latest_alert_per_user(failed_login_alerts(spark, data_dir)))
     return table.read().select("user_id", "alerts", "last_time", "last_ip")
 
 

@@ -15,7 +15,7 @@ from tidemark.functions.time import ms_to_timestamp
 from tidemark.jobs.sensors import celsius
 from tidemark.operators.routing import count_rows
 from tidemark.session import fresh_path
-from tidemark.sinks.files import (current_folder, pair_back, publish, record_text, write_csv,
+from tidemark.sinks.files import (commit_run, current_folder, pair_back, publish, record_text, write_csv,
                                   write_text)
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.writers import JsonLinesWriter, write_partitions
@@ -65,7 +65,7 @@ def exactly_once_reading_files(spark: SparkSession, data_dir: str, output: str |
     """Stream the readings into a folder with exactly-once publication and
     return the folder's committed content."""
     output = output or fresh_path(spark, "reading_files")
-    checkpoint = checkpoint or fresh_path(spark, "reading_files_checkpoint")
+    checkpoint = checkpoint or f"{output}-checkpoint"
     q = exactly_once_files(stream_table(spark, data_dir, "sensor_readings"), output, checkpoint,
                            available_now=True)
     q.awaitTermination()
@@ -79,9 +79,10 @@ def sensor_temperature_upsert(spark: SparkSession, data_dir: str, table_path: st
                               checkpoint: str | None = None) -> DataFrame:
     """Stream readings into a keyed table holding each sensor's latest
     temperature (update if present, else insert); returns the table."""
-    table = KeyedTable(spark, table_path or fresh_path(spark, "sensor_latest"), ["sensor_id"],
+    table_path = table_path or fresh_path(spark, "sensor_latest")
+    table = KeyedTable(spark, table_path, ["sensor_id"],
                        order=["received_at", "last_seq"], keep_versions=2)
-    checkpoint = checkpoint or fresh_path(spark, "sensor_latest_checkpoint")
+    checkpoint = checkpoint or f"{table_path}-checkpoint"
     stream = stream_table(spark, data_dir, "sensor_readings").select(
         "sensor_id", "temperature", F.col("seq").alias("last_seq"), "received_at")
     q = upsert_stream(stream, table, checkpoint,
@@ -102,9 +103,10 @@ def resumable_sensor_totals(spark: SparkSession, data_dir: str, table_path: str
                             checkpoint: str | None = None) -> DataFrame:
     """Per-sensor counts and temperature sums maintained by a streaming
     aggregation (state in the checkpoint) and upserted into a keyed table."""
-    table = KeyedTable(spark, table_path or fresh_path(spark, "sensor_totals"), ["sensor_id"],
+    table_path = table_path or fresh_path(spark, "sensor_totals")
+    table = KeyedTable(spark, table_path, ["sensor_id"],
                        keep_versions=2)
-    checkpoint = checkpoint or fresh_path(spark, "sensor_totals_checkpoint")
+    checkpoint = checkpoint or f"{table_path}-checkpoint"
     totals = (stream_table(spark, data_dir, "sensor_readings").groupBy("sensor_id")
               .agg(F.count(F.lit(1)).alias("rows"), F.count("temperature").alias("readings"),
                    F.sum("temperature").alias("temperature_sum")))
@@ -126,7 +128,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str, output: str | None
     from tidemark.streaming.word_count import start
 
     output = output or fresh_path(spark, "word_counts")
-    checkpoint = checkpoint or fresh_path(spark, "word_counts_checkpoint")
+    checkpoint = checkpoint or f"{output}-checkpoint"
     q, job = start(spark, stream_table(spark, data_dir, "chat_messages"), output, checkpoint,
                    available_now=True)
     q.awaitTermination()
@@ -149,13 +151,10 @@ def partition_writer_export(spark: SparkSession, data_dir: str, output: str | No
                             ) -> DataFrame:
     """Write chat messages through a user writer opened and closed once per
     partition; returns what the writer stored."""
-    from tidemark.session import local_path
-
     output = output or fresh_path(spark, "partition_writer")
     df = read_table(spark, data_dir, "chat_messages").select("msg_id", "sender", "body")
-    folder = local_path(output)
-    write_partitions(df, lambda: JsonLinesWriter(folder))
-    return spark.read.schema("msg_id bigint, sender string, body string").json(output)
+    folder = commit_run(spark, output, lambda path: write_partitions(df, lambda: JsonLinesWriter(path)))
+    return spark.read.schema("msg_id bigint, sender string, body string").json(folder)
 
 
 PARTITION_WRITER_EXPORT_SQL = "SELECT msg_id, sender, body FROM chat_messages"
@@ -165,10 +164,10 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
                              checkpoint: str | None = None, delay: str = "5 seconds") -> DataFrame:
     """Per-sensor 5-second Celsius averages on the live reading stream under an
     event-time watermark; readings arriving after their window closed are
-    dropped by the engine.  Windows still open when the input ends are not
-    emitted in append mode."""
+    dropped by the engine.  Every change of a window updates its row, so windows still
+    open when the input ends are there too."""
     output = output or fresh_path(spark, "window_average")
-    checkpoint = checkpoint or fresh_path(spark, "window_average_checkpoint")
+    checkpoint = checkpoint or f"{output}-checkpoint"
     stream = (stream_table(spark, data_dir, "sensor_readings")
               .where(F.col("temperature").isNotNull())
               .withColumn("event_time", ms_to_timestamp("ts_ms"))
@@ -177,9 +176,10 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
            .agg(F.count(F.lit(1)).alias("readings"), F.avg(celsius()).alias("avg_celsius"))
            .select("sensor_id", F.col("w.start").alias("window_start"),
                    F.col("w.end").alias("window_end"), "readings", "avg_celsius"))
-    q = exactly_once_files(agg, output, checkpoint, available_now=True)
+    table = KeyedTable(spark, output, ["sensor_id", "window_start"], keep_versions=2)
+    q = upsert_stream(agg, table, checkpoint, output_mode="update", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(output)
+    return table.read()
 
 
 def word_count_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:

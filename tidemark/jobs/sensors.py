@@ -50,11 +50,8 @@ def hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, min, max and mean Celsius per sensor; re-deliveries (equal
     sensor, event time and temperature) count once."""
     df = readings(spark, data_dir).where(F.col("temperature").isNotNull())
-    # one shuffle by sensor and hour serves both the de-duplication (whose keys
-    # include the hour) and the hourly aggregate; a sensor-hour is bounded
-    hourly = (df.select("sensor_id", "ts_ms", "temperature",
-                        align_ms(F.col("ts_ms"), 3_600_000).alias("_h"))
-              .repartition("sensor_id", "_h"))
+    # both aggregates combine on the map side, so a hot sensor-hour arrives merged
+    hourly = df.select("sensor_id", "ts_ms", "temperature", align_ms(F.col("ts_ms"), 3_600_000).alias("_h"))
     distinct = hourly.distinct()
     out = distinct.groupBy("sensor_id", "_h").agg(F.count(F.lit(1)).alias("measurements"),
                                                  F.min(celsius()).alias("min_celsius"),
@@ -283,7 +280,7 @@ def session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
           .withColumn("_us", F.unix_micros("received_at")))
     out = session_aggregate(df, ["sensor_id"], "_us", 10_000_000,
                             [F.count(F.lit(1)).alias("readings"),
-                             F.sum("temperature").alias("temperature_sum")])
+                             F.sum("temperature").alias("temperature_sum")], tiebreak=["seq"])
     return out.select("sensor_id", F.timestamp_micros("session_start").alias("session_start"),
                       F.timestamp_micros("session_end").alias("session_end"),
                       "readings", "temperature_sum")

@@ -66,7 +66,7 @@ def rule_in_force(events: DataFrame, rules: DataFrame, event_ts: str, rule_ts: s
                       F.max(rule_ts).alias("hi")).first()
     n = stats["n"]
     if n == 0:
-        return events.select("*", *[F.lit(None).alias(c) for c in rule_cols])
+        return events.select("*", *[F.lit(None).cast(rules.schema[c].dataType).alias(c) for c in rule_cols])
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n))
     # validity of each rule: [its time, next rule's time); the next rule is the
     # smallest later (time, order), a reverse scan that stays parallel
@@ -92,13 +92,13 @@ def rule_in_force(events: DataFrame, rules: DataFrame, event_ts: str, rule_ts: s
     return joined.drop("_tm_b", "_tm_from", "_tm_to")
 
 
-def _term_chunks(terms: DataFrame, term: str, max_terms: int) -> DataFrame:
-    """The distinct terms as arrays of at most ``max_terms`` each."""
+def _term_chunks(terms: DataFrame, term: str, max_terms: int) -> tuple[DataFrame, int]:
+    """The distinct terms as arrays of about ``max_terms`` each, and their number."""
     distinct = terms.select(F.col(term).alias("_tm_term")).distinct()
     n = distinct.count()
     chunks = max(1, math.ceil(n / max_terms))
     return (distinct.groupBy(F.pmod(F.xxhash64("_tm_term"), F.lit(chunks)).alias("_tm_chunk"))
-            .agg(F.collect_list("_tm_term").alias("_tm_terms")))
+            .agg(F.collect_list("_tm_term").alias("_tm_terms"))), chunks
 
 
 def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: list[str],
@@ -106,23 +106,25 @@ def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: lis
     """Flag rows whose ``text`` contains at least one term as a case-sensitive
     substring (false for a null text).
 
-    The distinct terms travel to every task as term arrays of at most
-    ``max_terms`` each, joined by broadcast; each row tests its text against
-    them with native string search.  A term list beyond one array is split
-    into several, and the flags are combined per row by ``key``, which must
-    identify a row uniquely.
+    Each row tests its text against the distinct terms with native string search.
+    Up to ``max_terms`` terms travel to every task as one array.  A longer list is
+    split into several such arrays; each text is sent to every array, none of which is
+    broadcast, and the flags are combined per row by ``key``, which must identify a
+    row uniquely.
     """
-    chunks = _term_chunks(terms, term, max_terms)
+    chunks, n_chunks = _term_chunks(terms, term, max_terms)
     probe = F.coalesce(F.exists(F.col("_tm_terms"), lambda t: F.col(text).contains(t)),
                        F.lit(False))
-    n_chunks = chunks.count()
     if n_chunks <= 1:
         one = F.broadcast(chunks.select(F.lit(0).alias("_tm_k"), "_tm_terms"))
         flagged = (df.withColumn("_tm_k", F.lit(0)).join(one, on="_tm_k", how="left")
                    .withColumn(name, F.coalesce(probe, F.lit(False)) & F.col(text).isNotNull()))
         return flagged.drop("_tm_k", "_tm_terms")
-    ids = df.select(*key, text).withColumn("_tm_k", F.lit(0))
-    per_chunk = (ids.join(F.broadcast(chunks.withColumn("_tm_k", F.lit(0))), on="_tm_k")
+    salts = F.lit(32)
+    spread = chunks.withColumn("_tm_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    ids = df.select(*key, text, F.pmod(F.xxhash64(text), salts).cast("int").alias("_tm_salt"),
+                    F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)).cast("array<bigint>")).alias("_tm_chunk"))
+    per_chunk = (ids.join(spread, on=["_tm_chunk", "_tm_salt"])
                  .groupBy(*key).agg(F.max(probe).alias(name)))
     return df.join(per_chunk, on=key, how="left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False)) & F.col(text).isNotNull())
@@ -142,13 +144,13 @@ def mark_unlisted(df: DataFrame, text: str, terms: DataFrame, term: str, key: li
 
 def append_side_text(df: DataFrame, text: str, side: DataFrame, side_text: str,
                      name: str = "enriched") -> DataFrame:
-    """Append the one-row side text to ``text`` on every row.
+    """Append the side text to ``text`` on every row.
 
-    ``side`` must have exactly one row (a small side file read whole); it is
-    broadcast once to every task.
+    ``side`` is a small side file read whole; further rows are appended in their
+    order as text.  It is broadcast once to every task.
     """
-    one = F.broadcast(side.select(F.col(side_text).alias("_tm_side")).limit(1)
-                      .withColumn("_tm_k", F.lit(0)))
+    whole = F.array_join(F.sort_array(F.collect_list(side_text)), "")
+    one = F.broadcast(side.agg(whole.alias("_tm_side")).withColumn("_tm_k", F.lit(0)))
     return (df.withColumn("_tm_k", F.lit(0)).join(one, on="_tm_k", how="left")
             .withColumn(name, F.concat(F.col(text), F.coalesce(F.col("_tm_side"), F.lit(""))))
             .drop("_tm_k", "_tm_side"))

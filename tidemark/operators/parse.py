@@ -36,8 +36,7 @@ def parse_login(df: DataFrame, line: str = "line") -> DataFrame:
     parsed time.  Fields are not trimmed, so ``FAIL`` and `` fail`` stay as
     written.  Adds ``user_id``, ``ip``, ``type``, ``event_time`` and ``valid``.
     """
-    parts = split_tokens(F.col(line), ",")
-    out = df.withColumn("_tm_p", parts)
+    out = df.withColumn("_tm_p", F.split(F.col(line), ",", -1))
     ok4 = F.coalesce(F.size("_tm_p") == 4, F.lit(False))
     out = out.select("*", F.when(ok4, F.col("_tm_p")[0]).alias("user_id"),
                      F.when(ok4, F.col("_tm_p")[1]).alias("ip"),

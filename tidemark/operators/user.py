@@ -2,7 +2,7 @@
 
 Column expressions are always preferred; these are for logic that cannot be
 written with them.  Rows travel to Python in Arrow record batches
-(``mapInPandas``), never one at a time through the JVM.
+(``mapInArrow``, ``mapInPandas``), never one at a time through the JVM.
 """
 
 from __future__ import annotations
@@ -10,32 +10,36 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
-def apply_row_function(df: DataFrame, fn: Callable, schema: str, kind: str = "map") -> DataFrame:
+def apply_row_function(df: DataFrame, fn: Callable, schema: str | StructType, kind: str = "map") -> DataFrame:
     """Apply ``fn`` to every row (a ``dict``) of ``df`` or of a stream.
 
     ``kind`` is ``map`` (one output tuple per row), ``flat_map`` (an iterable
     of tuples per row) or ``filter`` (a boolean per row; ``schema`` must then
-    be the input schema).
+    be the input schema).  Nulls arrive as ``None`` and nested values as
+    dicts and lists; a map over a stream works the same.
     """
     if kind not in ("map", "flat_map", "filter"):
         raise ValueError(f"unknown kind {kind!r}")
-    columns = [f.split()[0] for f in schema.split(",")] if kind != "filter" else None
+    out = df.schema if kind == "filter" else schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    fields = to_arrow_schema(out)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            records = pdf.to_dict("records")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = batch.to_pylist()
             if kind == "filter":
-                keep = [bool(fn(r)) for r in records]
-                yield pdf[keep]
-            elif kind == "map":
-                yield pd.DataFrame([tuple(fn(r)) for r in records], columns=columns)
-            else:
-                yield pd.DataFrame([tuple(t) for r in records for t in fn(r)], columns=columns)
+                yield batch.filter(pa.array([bool(fn(r)) for r in records], pa.bool_()))
+                continue
+            made = [fn(r) for r in records] if kind == "map" else [t for r in records for t in fn(r)]
+            columns = [pa.array([t[i] for t in made], f.type) for i, f in enumerate(fields)]
+            yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, out)
 
 
 def map_with_setup(df: DataFrame, setup: Callable[[int], object],

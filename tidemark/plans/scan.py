@@ -6,8 +6,8 @@ a global order (a watermark over all sensors) puts the whole table in one task.
 Hot keys holding a large share of all rows then bound the job by one core.
 
 Here the ordered input is first cut into *order buckets*: contiguous ranges of
-the leading order column of about equal size, found with a
-distributed quantile sketch.  An associative aggregate (max, min, sum, count;
+the leading order column of about equal size, found by range
+partitioning a sample of that column.  An associative aggregate (max, min, sum, count;
 arg-max and last-value reduce to max over a struct) is then computed
 
 1. locally, as a window partitioned by ``(key, bucket)``;
@@ -35,18 +35,14 @@ from pyspark.sql import functions as F
 
 BUCKET = "_tm_bucket"
 KEY = "_tm_key"
-# Bucket size: by default from Catalyst's size estimate of the input (no job is
-# run to size it); setting rows per bucket instead counts the input exactly.
+# Rows per bucket; inputs of at most this many rows take a single bucket.
 ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
-BYTES_PER_BUCKET_CONF = "tidemark.scan.bytesPerBucket"
-DEFAULT_BYTES_PER_BUCKET = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Most buckets per scan: bounds the quantile sketch (and so its memory); beyond
-# it buckets simply grow.
-MAX_BUCKETS = 100_000
-# Largest carry table that is broadcast for a global (unkeyed) scan; it has one
-# row per bucket, so this bounds the broadcast independently of the data.
-MAX_BROADCAST_BUCKETS = 200_000
+# Rows sampled per bucket to find the bounds between buckets.
+SAMPLE_PER_BUCKET = 1_000
+# Largest carry table (one row per bucket) that a global scan broadcasts; beyond
+# it Spark chooses the join.
+BROADCAST_BUCKETS = 200_000
 
 
 @dataclass
@@ -67,25 +63,22 @@ class Agg:
     value: Column
 
 
-def wanted_buckets(df: DataFrame, lead: Column, rows_per: int | None = None) -> int:
-    """How many order buckets ``df`` should be cut into.
+def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None) -> list[float]:
+    """Where to cut ``df`` by ``key`` into buckets of about ``rows_per`` rows.
 
-    When Catalyst's size estimate shows the input fits one bucket, no job is
-    run.  Otherwise the rows are counted, since estimates of derived inputs can
-    be far too high, and there are about ``rows_per`` rows per bucket.
+    The rows are counted.  If they need more than one bucket, Spark range-partitions a
+    sample of the key into that many parts, and each part's smallest value is a
+    bound.  Bounds only decide which task handles a row, never a result.
     """
-    conf = df.sparkSession.conf
-    rows_conf = int(conf.get(ROWS_PER_BUCKET_CONF, "0") or 0)
-    if not (rows_per or rows_conf):
-        per = int(conf.get(BYTES_PER_BUCKET_CONF, "0") or 0) or DEFAULT_BYTES_PER_BUCKET
-        try:
-            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        except Exception:
-            size = per + 1
-        if size <= per:
-            return 1
-    per_rows = rows_per or rows_conf or DEFAULT_ROWS_PER_BUCKET
-    return min(MAX_BUCKETS, max(1, math.ceil(df.select(lead).count() / per_rows)))
+    per = rows_per or int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "0") or 0) or DEFAULT_ROWS_PER_BUCKET
+    keys = df.select(key.alias("k"))
+    rows = keys.count()
+    wanted = math.ceil(rows / per)
+    if wanted <= 1:
+        return []
+    parts = (keys.sample(min(1.0, wanted * SAMPLE_PER_BUCKET / rows), seed=1).where("k IS NOT NULL")
+             .repartitionByRange(wanted, "k").groupBy(F.spark_partition_id()).agg(F.min("k")))
+    return sorted({r[1] for r in parts.collect()})[1:]
 
 
 def _numeric(col: Column, is_timestamp: bool) -> Column:
@@ -97,20 +90,13 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
     """Attach order buckets to ``df``.
 
     ``order`` lists columns that give the processing order; buckets are ranges
-    of the first one, so rows equal in it always share a bucket.  Inputs that
-    need more than one bucket get one quantile pass that reads only that column.
+    of the first one, so rows equal in it always share a bucket.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     desc = [c.desc() for c in cols]
     asc = [c.asc() for c in cols]
     key = _numeric(cols[0], lead_is_timestamp).cast("double")
-    wanted = wanted_buckets(df, cols[0], rows_per)
-    if wanted <= 1:
-        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
-    probs = [i / wanted for i in range(1, wanted)]
-    accuracy = max(10_000, 10 * wanted)
-    quantiles = df.select(F.percentile_approx(key, probs, accuracy)).first()[0]
-    splits = sorted({float(q) for q in quantiles if q is not None})
+    splits = bucket_bounds(df, key, rows_per)
     if not splits:
         return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
     from pyspark.ml.feature import Bucketizer
@@ -176,7 +162,7 @@ def prefix_scan(inp: OrderedInput, keys: list[str], aggs: list[Agg], *,
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(*kcol, BUCKET, *[_CARRY[a.kind](F.col(f"_t_{a.name}")).over(carry_w)
                                            .alias(f"_c_{a.name}") for a in aggs])
-    if not keys and inp.buckets <= MAX_BROADCAST_BUCKETS:
+    if not keys and inp.buckets <= BROADCAST_BUCKETS:
         carry = F.broadcast(carry)
     joined = local.join(carry, on=[*kcol, BUCKET], how="left")
     out = joined.select("*", *[_combine(a.kind, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}"))

@@ -3,7 +3,6 @@ shared working folder that jobs use for checkpoints and written tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,16 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a bare local session, a fresh
-    private folder is created and registered as the checkpoint directory.
+    directory).  Only when neither is set in a local session, a fresh private folder is
+    created and registered as the checkpoint directory; on a cluster, whose machines
+    would not see it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 
@@ -56,12 +58,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for one run of one job."""
     base = shared_dir(spark)
     return f"{base}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file API."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

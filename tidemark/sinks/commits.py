@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sinks import fs
 
@@ -34,10 +34,27 @@ class CommitLog:
             out.setdefault(int(head), folder)
         return out
 
+    def has_batch(self, tag: str) -> bool:
+        """Whether the micro-batch named ``tag`` (see ``batch_tag``) is committed."""
+        return any(f"-{tag}-" in folder for folder in self.committed().values())
+
+    def next_version(self) -> int:
+        return max(self.committed(), default=-1) + 1
+
     def commit(self, version: int, folder: str) -> bool:
         return fs.create_marker(self.spark, f"{self.path}/{version:020d}-{folder}")
 
 
-def unique_folder(prefix: str, version: int | None = None) -> str:
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that only its own replay shares.
+
+    Batch numbers start anew with every checkpoint, so the id of the query, which the
+    checkpoint holds, is part of the name.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{query.replace('-', '')}.{int(batch_id)}"
+
+
+def unique_folder(prefix: str, version: int | None = None, tag: str = "") -> str:
     stamp = f"{version:020d}" if version is not None else f"{time.time_ns():020d}"
-    return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{prefix}-{stamp}-{tag + '-' if tag else ''}{uuid.uuid4().hex[:8]}"

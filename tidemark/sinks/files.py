@@ -16,18 +16,22 @@ from tidemark.functions.text import double_text
 from tidemark.sinks.commits import CommitLog, unique_folder
 
 
-def publish(df: DataFrame, output: str, write: Callable[[DataFrameWriter, str], None]) -> str:
-    """Write ``df`` with ``write(writer, folder)`` into a new folder below
-    ``output`` and commit it as the current output; returns the folder path."""
-    log = CommitLog(df.sparkSession, f"{output.rstrip('/')}/_commits")
-    done = log.committed()
-    version = (max(done) + 1) if done else 0
+def commit_run(spark: SparkSession, output: str, write: Callable[[str], None]) -> str:
+    """Call ``write(folder)`` with a new folder below ``output`` and commit it as the
+    current output; returns the folder path."""
+    log = CommitLog(spark, f"{output.rstrip('/')}/_commits")
+    version = log.next_version()
     folder = unique_folder("run", version)
-    write(df.write.mode("errorifexists"), f"{output.rstrip('/')}/{folder}")
+    write(f"{output.rstrip('/')}/{folder}")
     log.commit(version, folder)
     return f"{output.rstrip('/')}/{folder}"
 
 
+def publish(df: DataFrame, output: str, write: Callable[[DataFrameWriter, str], None]) -> str:
+    """Write ``df`` with ``write(writer, folder)`` as the current output; returns the folder."""
+    return commit_run(df.sparkSession, output, lambda folder: write(df.write.mode("errorifexists"), folder))
+
+
 def current_folder(spark: SparkSession, output: str) -> str | None:
     done = CommitLog(spark, f"{output.rstrip('/')}/_commits").committed()
     return f"{output.rstrip('/')}/{done[max(done)]}" if done else None

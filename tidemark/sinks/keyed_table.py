@@ -64,15 +64,18 @@ class KeyedTable:
         return (rows.groupBy(*self.keys).agg(best.alias("_tm_row"))
                 .select(*self.keys, "_tm_row.*").select(*cols))
 
-    def upsert(self, updates: DataFrame, version: int) -> bool:
-        """Merge ``updates`` into the table as ``version``.
+    def upsert(self, updates: DataFrame, version: int | None = None, tag: str = "") -> bool:
+        """Merge ``updates`` into the table as ``version``, by default the next one.
 
-        Returns False (and writes nothing) when ``version`` is already
-        committed, which makes a replayed micro-batch harmless.
+        Returns False (and writes nothing) when ``version``, or the micro-batch named
+        ``tag``, is already committed, which makes a replayed batch harmless.
         """
-        commits = self._commits()
-        if version in commits:
+        log = CommitLog(self.spark, f"{self.path}/_commits")
+        commits = log.committed()
+        if version in commits or tag and log.has_batch(tag):
             return False
+        if version is None:
+            version = log.next_version()
         earlier = [v for v in commits if v < version]
         rank_cols = [F.col(c) for c in self.order] if self.order else []
         merged = updates.withColumn("_tm_src", F.lit(1))
@@ -81,9 +84,9 @@ class KeyedTable:
             merged = base.select(*updates.columns).withColumn("_tm_src", F.lit(0)).unionByName(merged)
         rank = [*rank_cols, F.col("_tm_src")] if self.order else [F.col("_tm_src"), *rank_cols]
         snapshot = self._winner(merged, rank)
-        folder = unique_folder("snapshot", version)
+        folder = unique_folder("snapshot", version, tag)
         snapshot.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        CommitLog(self.spark, f"{self.path}/_commits").commit(version, folder)
+        log.commit(version, folder)
         self._written[version] = folder
         self._retire(version)
         return True

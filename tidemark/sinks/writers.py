@@ -9,11 +9,12 @@ fails, so the writer can discard partial output.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame
 
+from tidemark.sinks.remote import open_folder
+
 
 class PartitionWriter:
     """Base class for user writers."""
@@ -51,39 +52,38 @@ def write_partitions(df: DataFrame, make_writer) -> None:
 
 
 class JsonLinesWriter(PartitionWriter):
-    """Writes a partition's rows as JSON lines to ``<folder>/part-<partition>.json``.
+    """Writes a partition's rows as JSON lines to ``<folder>/part-<epoch>-<partition>.json``.
 
     Rows go to a hidden in-progress file that is renamed into place only when
     the partition completes; a failed attempt leaves no visible file and a
-    retried one replaces its own earlier attempt.  ``folder`` is a path on a
-    file system shared by all executors.
+    retried one replaces its own earlier attempt.  ``folder`` is a path or address on
+    a file system that all executors share (``file:``, ``hdfs:``, ``s3a:``, ``gs:``).
     """
 
     def __init__(self, folder: str):
-        self.folder = folder[5:] if folder.startswith("file:") else folder
+        self.folder = folder
         self._fh = None
-        self._tmp = None
-        self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
+        self._fs, root = open_folder(self.folder)
+        self._fs.create_dir(root, recursive=True)
         name = f"part-{epoch_id:06d}-{partition_id:06d}.json"
-        self._final = os.path.join(self.folder, name)
-        self._tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex}.inprogress")
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._final = f"{root}/{name}"
+        self._tmp = f"{root}/.{name}.{uuid.uuid4().hex}.inprogress"
+        self._fh = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
-        self._fh.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self._fh.write(json.dumps(row.asDict(), ensure_ascii=False).encode() + b"\n")
 
     def close(self, error: BaseException | None) -> None:
         if self._fh is None:
             return
         self._fh.close()
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._fs.move(self._tmp, self._final)
         else:
-            os.remove(self._tmp)
+            self._fs.delete_file(self._tmp)
 
 
 from tidemark._ship import by_value

@@ -1,15 +1,16 @@
-"""Per-batch outputs of ``foreachBatch`` jobs, committed by batch id.
+"""Per-batch outputs of ``foreachBatch`` jobs.
 
-Each micro-batch writes its rows into a fresh folder and commits the batch id;
-a batch replayed after a restart finds its id committed and writes nothing, so
-every batch is published exactly once.
+Each micro-batch writes its rows into a fresh folder and commits it under the name of
+its query and its number.  A batch replayed after a restart finds its name committed and
+writes nothing, so every batch is published exactly once; batches of a new checkpoint
+have new names and are added.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sinks.commits import CommitLog, unique_folder
+from tidemark.sinks.commits import CommitLog, batch_tag, unique_folder
 
 
 class CommittedBatches:
@@ -19,11 +20,13 @@ class CommittedBatches:
         self.log = CommitLog(spark, f"{self.output}/_commits")
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        if int(batch_id) in self.log.committed():
+        tag = batch_tag(rows, batch_id)
+        if self.log.has_batch(tag):
             return False
-        folder = unique_folder("batch", int(batch_id))
+        version = self.log.next_version()
+        folder = unique_folder("batch", version, tag)
         rows.write.mode("errorifexists").parquet(f"{self.output}/{folder}")
-        self.log.commit(int(batch_id), folder)
+        self.log.commit(version, folder)
         return True
 
     def read(self, schema: str | None = None) -> DataFrame | None:

@@ -5,9 +5,10 @@ switches, and readings.  Per key, Spark's state store keeps the switch events
 not yet passed (closes scheduled in the future included) plus the last one
 before them.  Each micro-batch sorts the key's new events by time (closes,
 then opens, then readings at equal times) and lets a reading through when the
-latest switch event at or before it is an open.  Events older than
-``lateness_ms`` before the newest reading are dropped from state, so a reading
-arriving later than that sees the gate as it stood at the cut-off.
+latest switch event at or before it is an open.  All switch events are kept, so
+a reading is judged right however late it comes.  Given ``lateness_ms``, events older
+than that before the newest reading are dropped from state, which bounds it; a
+reading arriving later still sees the gate as it stood at the cut-off.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def gate_events(readings: DataFrame, switches: DataFrame, key: str, data_ts: str
 
 
 def gated_stream(readings: DataFrame, switches: DataFrame, key: str, data_ts: str, issued: str,
-                 duration: str, carry: list[str], lateness_ms: int = 0) -> DataFrame:
+                 duration: str, carry: list[str], lateness_ms: int | None = None) -> DataFrame:
     """Readings (their ``carry`` columns) that pass the gate, from two streams."""
     events = gate_events(readings, switches, key, data_ts, issued, duration, carry)
     out_schema = ", ".join(f"{c} {readings.schema[c].dataType.simpleString()}" for c in carry)
@@ -65,7 +66,7 @@ def gated_stream(readings: DataFrame, switches: DataFrame, key: str, data_ts: st
                 passed.append(idx)
         if len(rows):
             newest = int(rows["_t"].max()) if newest is None else max(int(newest), int(rows["_t"].max()))
-        if newest is not None and len(switches_now):
+        if lateness_ms is not None and newest is not None and len(switches_now):
             cut = newest - lateness_ms
             older = switches_now[switches_now["_t"] < cut]
             switches_now = pd.concat([older.tail(1), switches_now[switches_now["_t"] >= cut]])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sinks import fs
+from tidemark.sinks.commits import batch_tag
 from tidemark.sinks.keyed_table import KeyedTable
 
 
@@ -22,8 +24,13 @@ def exactly_once_files(stream: DataFrame, output: str, checkpoint: str, fmt: str
     The file sink records each batch's files in ``<output>/_spark_metadata``
     only when the batch commits; batch readers of ``output`` follow that log
     and ignore files of aborted or retried batches.  The checkpoint holds the
-    source offsets, so a restart resumes after the last committed batch.
+    source offsets, so a restart resumes after the last committed batch.  The log
+    goes by batch number, which another checkpoint would start anew; so an output
+    written under another checkpoint raises an error.
     """
+    spark = stream.sparkSession
+    if fs.exists(spark, f"{output}/_spark_metadata") and not fs.exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{output} was written with another checkpoint than {checkpoint}; new rows would be lost")
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start(output)
@@ -32,16 +39,16 @@ def exactly_once_files(stream: DataFrame, output: str, checkpoint: str, fmt: str
 def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, prepare=None,
                   output_mode: str = "append", available_now: bool = False,
                   interval: str | None = None) -> StreamingQuery:
-    """Upsert every micro-batch into a keyed table, as version = batch id.
+    """Upsert every micro-batch into a keyed table, once each.
 
     ``prepare(batch)`` reduces a batch to one row per key (by default the
-    batch is used as it is).  A batch replayed after a failure finds its
-    version committed and is skipped, so the table never applies a batch twice.
+    batch is used as it is).  A batch replayed after a failure finds itself
+    committed and is skipped, so the table never applies a batch twice.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        table.upsert(rows, int(batch_id))
+        table.upsert(rows, tag=batch_tag(batch, batch_id))
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

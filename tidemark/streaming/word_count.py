@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.jobs.chat import word_occurrence_counts
-from tidemark.sinks.commits import CommitLog, unique_folder
 from tidemark.sinks.keyed_table import KeyedTable
+from tidemark.streaming.batches import CommittedBatches
 
 
 class RunningWordCount:
@@ -29,9 +29,8 @@ class RunningWordCount:
 
     def __init__(self, spark: SparkSession, output: str, state: str):
         self.spark = spark
-        self.output = output.rstrip("/")
         self.totals = KeyedTable(spark, state, ["word"], keep_versions=2)
-        self.log = CommitLog(spark, f"{self.output}/_commits")
+        self.batches = CommittedBatches(spark, output)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
@@ -49,21 +48,14 @@ class RunningWordCount:
                               .drop("_tm_carry"))
             else:
                 counts_all = counts
-            if batch_id not in self.log.committed():
-                folder = unique_folder("batch", batch_id)
-                counts_all.select("msg_id", "pos", "word", "count").write.mode(
-                    "errorifexists").parquet(f"{self.output}/{folder}")
-                self.log.commit(batch_id, folder)
+            self.batches.write(counts_all.select("msg_id", "pos", "word", "count"), batch_id)
             totals = counts_all.groupBy("word").agg(F.max("count").alias("total"))
             self.totals.upsert(totals, batch_id)
         finally:
             counts.unpersist()
 
     def read(self) -> DataFrame | None:
-        done = self.log.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(*[f"{self.output}/{done[v]}" for v in sorted(done)])
+        return self.batches.read()
 
 
 def start(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str,
