@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import WHITESPACE, split_tokens, utf16_length
+from tidemark.functions.text import WHITESPACE, decimal_double, digits_int, split_tokens, utf16_length, whole_long
 from tidemark.functions.time import epoch_ms_text, micros_to_ms, parse_utc_seconds
 
 
@@ -45,3 +45,9 @@ def test_time_text_ignores_the_session_zone_and_its_gaps(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2024-03-10 02:01:44.744", "1969-12-31 23:59:59.999"]
+
+
+def test_a_line_break_at_the_end_belongs_to_the_text(spark):
+    df = spark.createDataFrame([("hello \n", "85\r", "85\n", "8.5\n"), ("hello ", "85", "-85", "8.5")], "s string, i string, l string, d string")
+    got = df.select(split_tokens("s", " "), digits_int("i"), whole_long("l"), decimal_double("d")).collect()
+    assert [tuple(r) for r in got] == [(["hello", "\n"], None, None, None), (["hello"], 85, -85, 8.5)]

@@ -66,3 +66,29 @@ def test_split_tags_is_a_sql_table_function(spark):
                                               (4, 0, "hello", 5), (4, 1, "world😀", 7)]
     left = spark.sql("SELECT t.msg_id, s.word FROM tagged t LEFT JOIN LATERAL split_tags(t.tags) s ON true")
     assert sorted((r.msg_id, r.word) for r in left.collect() if r.msg_id in (2, 3)) == [(2, None), (3, None)]
+
+
+def test_long_term_lists_are_split(spark):
+    from tidemark.operators.joins import contains_any
+
+    terms = spark.createDataFrame([(f"term{i}x",) for i in range(50)], "term string")
+    lines = spark.createDataFrame([(i, f"has term{i}x" if i % 2 else "has none") for i in range(40)] + [(99, None)], "id long, body string")
+    for most in (7, 1000):
+        got = contains_any(lines, "body", terms, "term", ["id"], max_terms=most).collect()
+        assert {r.id for r in got if r.matched} == set(range(1, 40, 2)) and len(got) == 41
+
+
+def test_no_rules_keep_the_column_types(spark):
+    from tidemark.operators.joins import rule_in_force
+
+    rules = spark.createDataFrame([], "rule_id long, ts long, keyword string")
+    out = rule_in_force(spark.createDataFrame([(5,)], "t long"), rules, "t", "ts", "rule_id", ["rule_id", "keyword"])
+    assert out.dtypes == [("t", "bigint"), ("rule_id", "bigint"), ("keyword", "string")]
+
+
+def test_every_side_row_is_appended(spark):
+    from tidemark.operators.joins import append_side_text
+
+    side = spark.createDataFrame([("a",), ("b",)], "s string")
+    out = append_side_text(spark.createDataFrame([("x",), ("y",)], "t string"), "t", side, "s")
+    assert sorted(r.enriched for r in out.collect()) == ["xab", "yab"]

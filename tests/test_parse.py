@@ -9,9 +9,10 @@ def test_login_lines(spark):
     # made-up log lines, some deliberately malformed, for the test
     lines = ["u1,192.0.2.1,fail,2024-03-01 00:08:53", "u1,192.0.2.1,FAIL,2024-03-01 00:08:54",
              "u1,192.0.2.1,fail,2024-03-01 25:08:53", "u1,192.0.2.1,fail,2024-03-01T00:08:53",
-             "u1,fail,2024-03-01 00:08:53", "u1,192.0.2.1,fail,2024-03-01 00:08:53,x", ""]
+             "u1,fail,2024-03-01 00:08:53", "u1,192.0.2.1,fail,2024-03-01 00:08:53,x", "",
+             "u1,192.0.2.1,fail,2024-03-01 00:08:53,"]
     got = [(r.valid, r.type) for r in parse_login(_lines(spark, lines)).orderBy("line_no").collect()]
-    assert [v for v, _ in got] == [True, True, False, False, False, False, False]
+    assert [v for v, _ in got] == [True, True, False, False, False, False, False, False]
     assert got[1][1] == "FAIL"
 
 

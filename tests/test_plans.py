@@ -42,3 +42,17 @@ def test_bucketed_scans_partition_windows_by_bucket(spark, data_root, job):
             # only the per-bucket totals (one row per bucket) are gathered in one place
             below = plan[plan.index(line):]
             assert "HashAggregate(keys=[_tm_bucket" in below or "SortAggregate(key=[_tm_bucket" in below
+
+
+def test_buckets_are_even_with_outliers_and_nulls(spark):
+    from tidemark.plans.scan import BUCKET, order_input
+
+    df = spark.range(20_000).selectExpr("CASE WHEN id = 7 THEN 9000000000000 WHEN id = 8 THEN NULL ELSE id END AS t")
+    sizes = [r["count"] for r in order_input(df, ["t"], rows_per=1000).df.groupBy(BUCKET).count().collect()]
+    assert 15 <= len(sizes) <= 20 and max(sizes) < 2500 and sum(sizes) == 20_000
+
+
+def test_hourly_summary_combines_before_its_first_shuffle(spark, data_root):
+    plan = _plan(sensors.hourly_sensor_summary(spark, f"{data_root}/sf0.001"))
+    first = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "HashAggregate(keys=[sensor_id" in first and "REPARTITION" not in plan

@@ -7,6 +7,8 @@ and returns what a reader of the written result sees.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ from tidemark.sources.tables import SCHEMAS, read_table, stream_table
 from tidemark.streaming.sinks import exactly_once_files, latest_per_key, upsert_stream
 
 
+def checkpoint_of(output: str, data_dir: str) -> str:
+    """The default checkpoint of a stream from ``data_dir`` to ``output``: a rerun resumes
+    it, and another input has one of its own."""
+    return f"{output.rstrip('/')}-checkpoint-{zlib.crc32(data_dir.encode()):08x}"
+
+
 def readings_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every reading as ``(sensor_id,ts_ms,temperature)`` text, replacing
     earlier output; returns the exported lines read back, with their ``seq``."""
@@ -65,7 +73,7 @@ def exactly_once_reading_files(spark: SparkSession, data_dir: str, output: str |
     """Stream the readings into a folder with exactly-once publication and
     return the folder's committed content."""
     output = output or fresh_path(spark, "reading_files")
-    checkpoint = checkpoint or f"{output}-checkpoint"
+    checkpoint = checkpoint or checkpoint_of(output, data_dir)
     q = exactly_once_files(stream_table(spark, data_dir, "sensor_readings"), output, checkpoint,
                            available_now=True)
     q.awaitTermination()
@@ -82,7 +90,7 @@ def sensor_temperature_upsert(spark: SparkSession, data_dir: str, table_path: st
     table_path = table_path or fresh_path(spark, "sensor_latest")
     table = KeyedTable(spark, table_path, ["sensor_id"],
                        order=["received_at", "last_seq"], keep_versions=2)
-    checkpoint = checkpoint or f"{table_path}-checkpoint"
+    checkpoint = checkpoint or checkpoint_of(table_path, data_dir)
     stream = stream_table(spark, data_dir, "sensor_readings").select(
         "sensor_id", "temperature", F.col("seq").alias("last_seq"), "received_at")
     q = upsert_stream(stream, table, checkpoint,
@@ -106,7 +114,7 @@ def resumable_sensor_totals(spark: SparkSession, data_dir: str, table_path: str
     table_path = table_path or fresh_path(spark, "sensor_totals")
     table = KeyedTable(spark, table_path, ["sensor_id"],
                        keep_versions=2)
-    checkpoint = checkpoint or f"{table_path}-checkpoint"
+    checkpoint = checkpoint or checkpoint_of(table_path, data_dir)
     totals = (stream_table(spark, data_dir, "sensor_readings").groupBy("sensor_id")
               .agg(F.count(F.lit(1)).alias("rows"), F.count("temperature").alias("readings"),
                    F.sum("temperature").alias("temperature_sum")))
@@ -128,7 +136,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str, output: str | None
     from tidemark.streaming.word_count import start
 
     output = output or fresh_path(spark, "word_counts")
-    checkpoint = checkpoint or f"{output}-checkpoint"
+    checkpoint = checkpoint or checkpoint_of(output, data_dir)
     q, job = start(spark, stream_table(spark, data_dir, "chat_messages"), output, checkpoint,
                    available_now=True)
     q.awaitTermination()
@@ -167,7 +175,7 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
     dropped by the engine.  Every change of a window updates its row, so windows still
     open when the input ends are there too."""
     output = output or fresh_path(spark, "window_average")
-    checkpoint = checkpoint or f"{output}-checkpoint"
+    checkpoint = checkpoint or checkpoint_of(output, data_dir)
     stream = (stream_table(spark, data_dir, "sensor_readings")
               .where(F.col("temperature").isNotNull())
               .withColumn("event_time", ms_to_timestamp("ts_ms"))
