@@ -2,20 +2,23 @@
 
 import pytest
 
-from tidemark.jobs import actions, chat, lateness, logins, outputs, records, sensors
+from tidemark.jobs import actions, chat, lateness, live, logins, outputs, records, sensors
 from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
 from tidemark.testing import compare
 
-JOBS = []
-for module in (sensors, lateness, actions, chat, logins, records, outputs):
+JOBS, seen = [], set()
+for module in (sensors, lateness, actions, chat, logins, records, outputs, live):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             name = attr[:-4].lower()
             fn = getattr(module, name, None)
             if fn is None and name == "streaming_word_count":
                 fn = outputs.streaming_word_count
-            if callable(fn):
+            if callable(fn) and name not in seen:  # modules import some of each other's SQL
+                seen.add(name)
                 JOBS.append((name, fn, getattr(module, attr)))
+JOBS += [("gated_readings_stream", live.gated_readings_stream, sensors.GATED_READINGS_SQL),
+         ("keyword_rule_filter_stream", live.keyword_rule_filter_stream, chat.KEYWORD_RULE_FILTER_SQL)]
 
 
 @pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
@@ -28,7 +31,7 @@ SCANNED = ["hottest_reading_so_far", "count_window_sum", "sliding_count_window_s
            "late_window_updates", "punctuated_watermark", "browse_then_click", "browse_repeats",
            "failed_login_alerts", "share_total_changelog", "gated_readings", "student_nested_reduce",
            "tuple_field_reduce", "keyword_rule_filter", "streaming_word_count", "user_session_activity",
-           "sensor_silence_gaps"]
+           "sensor_silence_gaps", "daily_purchase_funnel", "share_ranking", "late_reading_side_output"]
 
 
 @pytest.mark.parametrize("name,fn,sql", [j for j in JOBS if j[0] in SCANNED],

@@ -62,3 +62,27 @@ def test_a_rerun_of_the_partition_writer_replaces_its_output(spark, data_root, p
     second = outputs.partition_writer_export(spark, path, f"file://{place}/out")
     expected = read_table(spark, path, "chat_messages").count()
     assert first.count() == second.count() == second.select("msg_id").distinct().count() == expected
+
+
+def test_any_interleaving_of_two_streams_gives_the_same_rows(spark, data_root, place):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tidemark.jobs import chat, live, sensors
+    from tidemark.testing import normalized_rows, spark_rows
+
+    path = f"{data_root}/sf0.001"
+    for name, job, whole, tables in (
+            ("gate", live.gated_readings_stream, sensors.gated_readings, ["sensor_readings", "sensor_switches"]),
+            ("rules", live.keyword_rule_filter_stream, chat.keyword_rule_filter, ["chat_messages", "keyword_rules"])):
+        land = f"{place}/{name}"
+        os.makedirs(land)
+        rows = [read_table(spark, path, t).toArrow() for t in tables]
+        for part, (which, half) in enumerate([(0, 1), (1, 1), (1, 0), (0, 0)]):  # the later half of the data rows first
+            middle = rows[which].num_rows // 2
+            half_rows = rows[which].slice(middle) if half else rows[which].slice(0, middle)
+            pq.write_table(half_rows, f"{land}/{tables[which]}-{part:04d}.parquet")
+            if part:
+                got = job(spark, land, f"{place}/{name}-out")
+        assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(whole(spark, path)))

@@ -7,7 +7,7 @@ ordered by ``ts_ms`` then ``event_id``; a re-sent event is a separate row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ms_to_timestamp
@@ -15,7 +15,7 @@ from tidemark.operators.joins import interval_join, window_join
 from tidemark.operators.patterns import (first_following, optional_previous, repeats,
                                          strict_sequence)
 from tidemark.operators.running import running_count
-from tidemark.operators.windows import session_aggregate
+from tidemark.operators.windows import session_aggregate, session_ids
 from tidemark.sources.tables import read_table
 
 ORDER = ["ts_ms", "event_id"]
@@ -193,3 +193,36 @@ SELECT user_id, epoch_ms(min(ts_ms)) AS session_start, epoch_ms(max(ts_ms) + 600
        count(*) FILTER (WHERE action = 'pay') AS pays
 FROM s GROUP BY user_id, sid
 """
+
+
+def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many user sessions got from browsing to clicking, to the cart and to
+    payment, in this order.  A session counts on the day it starts."""
+    events = actions(spark, data_dir).dropDuplicates(["event_id"])
+    rows = session_ids(events, ["user_id"], "ts_ms", 600_000, ["event_id"], "session")
+    session, at = Window.partitionBy("user_id", "session"), F.struct("ts_ms", "event_id")
+    reached = F.lit(True)
+    for action in ("browse", "click", "cart", "pay"):  # the first such event after the stage before
+        rows = rows.withColumn(action, F.min(F.when((F.col("action") == action) & reached, at)).over(session))
+        reached = at > F.col(action)
+    sessions = rows.groupBy("user_id", "session").agg(
+        F.min("ts_ms").alias("start"), *[F.max(F.col(a).isNotNull().cast("int")).alias(a) for a in ("browse", "click", "cart", "pay")])
+    return sessions.groupBy(F.to_date(ms_to_timestamp("start")).alias("day")).agg(
+        F.count("*").alias("sessions"), F.sum("browse").alias("browsed"), F.sum("click").alias("clicked"),
+        F.sum("cart").alias("carted"), F.sum("pay").alias("paid"))
+
+
+DAILY_PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM user_actions WHERE user_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, event_id) <= 600000
+                     THEN 0 ELSE 1 END AS nw FROM e),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY user_id ORDER BY ts_ms, event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f),
+l AS (SELECT min(ts_ms) AS start, string_agg(CASE action WHEN 'browse' THEN 'b' WHEN 'click' THEN 'c'
+             WHEN 'cart' THEN 'k' WHEN 'pay' THEN 'p' ELSE '-' END, '' ORDER BY ts_ms, event_id) AS path
+      FROM s GROUP BY user_id, sid)
+SELECT CAST(epoch_ms(start) AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE path LIKE '%b%') AS browsed, count(*) FILTER (WHERE path LIKE '%b%c%') AS clicked,
+       count(*) FILTER (WHERE path LIKE '%b%c%k%') AS carted, count(*) FILTER (WHERE path LIKE '%b%c%k%p%') AS paid
+FROM l GROUP BY ALL
+"""

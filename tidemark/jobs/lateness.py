@@ -43,6 +43,18 @@ FROM sensor_readings
 """
 
 
+def late_reading_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the late readings, each with the ascending watermark that it missed."""
+    out = with_watermark_before(_readings(spark, data_dir), ARRIVAL, "ts_ms")
+    return out.where(F.col("ts_ms") < F.col("watermark_ms")).select("seq", "sensor_id", "ts_ms", "temperature", "watermark_ms")
+
+
+LATE_READING_SIDE_OUTPUT_SQL = f"""
+WITH r AS (SELECT seq, sensor_id, ts_ms, temperature, {_MAX_BEFORE} - 1 AS watermark_ms FROM sensor_readings)
+SELECT * FROM r WHERE ts_ms < watermark_ms
+"""
+
+
 def late_reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival, readings that arrived and how many of them were late."""
     out = split_late(_readings(spark, data_dir), ARRIVAL, "ts_ms")

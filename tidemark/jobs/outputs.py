@@ -68,6 +68,32 @@ FROM sensor_readings
 """
 
 
+def clean_reading_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cleaned history of measurements in Celsius, written to ``<output>/history``.
+
+    Re-deliveries of a measurement (equal sensor, event time and temperature) are merged
+    into its first arrival.  Readings without a finite temperature, or with the error
+    code -999, go whole to ``<output>/quarantine``.
+    """
+    output = output or fresh_path(spark, "clean_readings")
+    df = read_table(spark, data_dir, "sensor_readings")
+    sound = F.coalesce(F.abs("temperature") < float("inf"), F.lit(False)) & (F.col("temperature") != -999.0)
+    publish(df.where(~F.coalesce(sound, F.lit(False))), f"{output}/quarantine", lambda w, p: w.parquet(p))
+    merged = (df.where(sound).groupBy(F.btrim("sensor_id", F.lit(" ")).alias("sensor_id"), "ts_ms", "temperature")
+              .agg(F.min(F.struct("received_at", "seq")).alias("first"), F.count("*").alias("deliveries")))
+    history = merged.select("first.seq", "sensor_id", ms_to_timestamp("ts_ms").alias("event_time"), celsius().alias("celsius"),
+                            "first.received_at", "deliveries")
+    return spark.read.schema(history.schema).parquet(publish(history, f"{output}/history", lambda w, p: w.parquet(p)))
+
+
+CLEAN_READING_HISTORY_SQL = """
+SELECT arg_min(seq, (received_at, seq)) AS seq, trim(sensor_id, ' ') AS sensor_id, epoch_ms(ts_ms) AS event_time,
+       (temperature - 32) * 5 / 9 AS celsius, min(received_at) AS received_at, count(*) AS deliveries
+FROM sensor_readings WHERE isfinite(temperature) AND temperature <> -999.0
+GROUP BY trim(sensor_id, ' '), ts_ms, temperature
+"""
+
+
 def exactly_once_reading_files(spark: SparkSession, data_dir: str, output: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
     """Stream the readings into a folder with exactly-once publication and
