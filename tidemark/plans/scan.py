@@ -20,9 +20,10 @@ When the whole input fits in one bucket the carry is skipped and the plan is a
 single window.  No step holds more than one bucket of one key in a task, so
 any key, however hot, is spread over as many tasks as there are buckets.
 
-Bounded look-back and look-ahead (the previous k rows of a key) use exact
-per-key row numbers: each row is copied to the k row numbers that need it and
-grouped by ``(key, row number)``, so every group has at most k + 1 rows.
+Bounded look-back and look-ahead (the previous k rows of a key) are plain ``lag``
+and ``lead`` within a bucket.  Only the few rows at a bucket's edges look further:
+they are copied to the row numbers of the key that need them and grouped by
+``(key, row number)``, so every group has at most k + 1 rows.
 """
 
 from __future__ import annotations
@@ -191,34 +192,47 @@ def neighbors(inp: OrderedInput, keys: list[str], fields: list[str], lags: list[
     tells a missing neighbour from a null field.
     """
     offsets = [0, *lags, *[-k for k in leads]]
-    if inp.buckets <= 1:
-        w = Window.partitionBy(*keys, BUCKET).orderBy(*inp.order)
-        df = inp.df.withColumn(rn, F.row_number().over(w).cast("bigint"))
-        cols = [*[F.col(k) for k in keys], F.col(rn), *[F.col(f) for f in fields],
-                F.lit(True).alias("present")]
+    bucket = Window.partitionBy(*keys, BUCKET)
+
+    def beside(number: Column, w: Window) -> list[Column]:
+        """A row with its neighbours in the same bucket."""
+        cols = [*[F.col(k) for k in keys], number.alias(rn), *[F.col(f) for f in fields], F.lit(True).alias("present")]
         for o in offsets[1:]:
             fn = F.lag if o > 0 else F.lead
             cols += [fn(F.col(f), abs(o)).over(w).alias(_prefix(o) + f) for f in fields]
             cols.append(F.coalesce(fn(F.lit(True), abs(o)).over(w), F.lit(False))
                         .alias(_prefix(o) + "present"))
-        return df.select(*cols)
+        return cols
+
+    if inp.buckets <= 1:
+        w = bucket.orderBy(*inp.order)
+        return inp.df.select(*beside(F.row_number().over(w).cast("bigint"), w))
 
+    back, ahead = max(lags, default=0), max(leads, default=0)
+    reach = back + ahead
     numbered = row_numbers(inp, keys, rn)
-    copies = (numbered.select(*keys, rn, *fields)
+    w = bucket.orderBy(rn)  # ties keep the order that they were numbered in
+    placed = numbered.select(*beside(F.col(rn), w), F.row_number().over(w).alias("_tm_at"),
+                             F.count(F.lit(1)).over(bucket).alias("_tm_size"))
+    # rows from the start and to the end of the bucket, the row itself included
+    start, end = F.col("_tm_at"), F.col("_tm_size") - F.col("_tm_at") + 1
+    inner = (start > back) & (end > ahead)
+    edge = placed.where((start <= reach) | (end <= reach))
+    copies = (edge.select(*keys, rn, *fields, (~inner).alias("_tm_edge"))
               .withColumn("_tm_off", F.explode(F.array(*[F.lit(o) for o in offsets])))
               .withColumn("_tm_target", F.col(rn) + F.col("_tm_off")))
     # each (key, row number) gathers at most len(offsets) rows, so collecting
     # them is bounded and runs as a hash-based object aggregate
-    entry = F.struct(F.col("_tm_off").alias("o"), *[F.col(f) for f in fields])
+    entry = F.struct(F.col("_tm_off").alias("o"), F.col("_tm_edge").alias("_tm_edge"), *[F.col(f) for f in fields])
     grouped = copies.groupBy(*keys, "_tm_target").agg(F.collect_list(entry).alias("_tm_rows"))
 
     def at(o: int):
         return F.filter(F.col("_tm_rows"), lambda x: x["o"] == o)
 
-    own = grouped.where(F.size(at(0)) > 0).withColumnRenamed("_tm_target", rn)
+    own = grouped.where(F.get(at(0), 0)["_tm_edge"]).withColumnRenamed("_tm_target", rn)
     cols = [*[F.col(k) for k in keys], F.col(rn), *[F.get(at(0), 0)[f].alias(f) for f in fields],
             F.lit(True).alias("present")]
     for o in offsets[1:]:
         cols += [F.get(at(o), 0)[f].alias(_prefix(o) + f) for f in fields]
         cols.append((F.size(at(o)) > 0).alias(_prefix(o) + "present"))
-    return own.select(*cols)
+    return placed.where(inner).drop("_tm_at", "_tm_size").unionByName(own.select(*cols))
