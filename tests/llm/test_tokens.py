@@ -47,7 +47,7 @@ def test_byte_ids_equal_the_library(byte_library, tokenizers_dir, monkeypatch):
 
 
 def test_word_ids_and_decoding_equal_the_library(word_library, tokenizers_dir):
-    encoder = word_bpe.load(f"{tokenizers_dir}/word_bpe_49k.json")
+    encoder = word_bpe.load(f"{tokenizers_dir}/word_bpe_49k.json", word_bpe.word_patterns())
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(TEXTS, max_size=4))

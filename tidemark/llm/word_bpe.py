@@ -44,12 +44,25 @@ def characters(kind: str, every: str) -> str:
     return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
 
 
+def word_patterns() -> tuple[str, str]:
+    """``WORDS`` for texts within Latin-1, whose small character sets match much faster,
+    and for all others.  Worked out once, on the driver."""
+
+    def make() -> tuple[str, str]:
+        latin = "".join(map(chr, range(0x100)))
+        every = latin + "".join(map(chr, [*range(0x100, 0xD800), *range(0xE000, 0x110000)]))
+        return tuple(WORDS.format(letters=characters(r"\p{L}", c), numbers=characters(r"\p{N}", c), blanks=characters(r"\s", c))
+                     for c in (latin, every))
+
+    return once_per_process("word_patterns", make)
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file (BPE over bytes, lower case, a mark
     at the end of each word).  Words and token pairs met before are remembered, up
     to a fixed number."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, patterns: tuple[str, str]):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -68,12 +81,7 @@ class WordBpe:
             self.rank[pair] = rank
             self.made.setdefault(self.ids[left + right], (rank, *pair))
         self.letters = {b: c for c, b in byte_letters().items()}
-        latin = "".join(map(chr, range(0x100)))
-        # small character sets match much faster, and most texts need no others
-        self.latin_words, self.all_words = (
-            re.compile(WORDS.format(letters=characters(r"\p{L}", c), numbers=characters(r"\p{N}", c),
-                                    blanks=characters(r"\s", c))).findall
-            for c in (latin, latin + "".join(map(chr, [*range(0x100, 0xD800), *range(0xE000, 0x110000)]))))
+        self.latin_words, self.all_words = (re.compile(p).findall for p in patterns)
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
@@ -166,8 +174,9 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def load(path: str) -> WordBpe:
-    return once_per_process(("word_bpe", path), lambda: WordBpe(path))
+def load(path: str, patterns: tuple[str, str]) -> WordBpe:
+    """The encoder for the tokenizer file ``path``, built once in each process."""
+    return once_per_process(("word_bpe", path), lambda: WordBpe(path, patterns))
 
 
 def _map_column(df: DataFrame, column: str, out: str, kind: str, convert) -> DataFrame:
@@ -191,14 +200,17 @@ def encode_documents(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     """``doc_id`` and ``ids`` (little-endian 32-bit integers) for every row; a null
     text counts as empty and has no ids."""
     rows = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return _map_column(rows, "text", "ids", "binary", lambda texts: load(tokenizer).encode(texts)).drop("text")
+    patterns = word_patterns()
+    return _map_column(rows, "text", "ids", "binary", lambda texts: load(tokenizer, patterns).encode(texts)).drop("text")
 
 
 def decode_documents(df: DataFrame, tokenizer: str, ids_col: str = "ids") -> DataFrame:
     """``df`` with a column ``decoded``: the text its ids stand for."""
 
+    patterns = word_patterns()
+
     def decode(rows: list[bytes]) -> list[str]:
-        return [load(tokenizer).decode(ids) for ids in rows]
+        return [load(tokenizer, patterns).decode(ids) for ids in rows]
 
     return _map_column(df, ids_col, "decoded", "string", decode)
 
