@@ -18,8 +18,8 @@ def rows():
 @pytest.fixture
 def docs(spark, rows):
     """The documents, with further columns named like some that the operators use."""
-    more = [(i, t, None if k % 3 else k, "s", k) for k, (i, t) in enumerate(rows)]
-    return spark.createDataFrame(more, "doc_id long, text string, n long, _row string, fp int")
+    more = [(i, t, None if k % 3 else k, "s", k, k, k) for k, (i, t) in enumerate(rows)]
+    return spark.createDataFrame(more, "doc_id long, text string, n long, _row string, fp int, stay int, `x.y` int")
 
 
 @pytest.fixture

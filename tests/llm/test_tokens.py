@@ -58,6 +58,9 @@ def test_word_ids_and_decoding_equal_the_library(word_library, tokenizers_dir):
             assert encoder.decode(ids) == word_library.decode(expected.tolist(), skip_special_tokens=False)
 
     check()
+    # letters whose lower case came with later Unicode versions, a final sigma, a combining accent
+    texts = ["\u1c89x", "\U00010d50\U00010d51", "\ua7cb", "ΑΣ ΑΣ1", "e\u0301\u0130"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [ids_of(word_library, t).tolist() for t in texts]
 
 
 def test_encoding_documents(docs, rows, no_docs, word_library, tokenizers_dir):

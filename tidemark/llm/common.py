@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.session import fresh_path
 
@@ -27,6 +28,17 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_arrow(df: DataFrame, run: Callable, *added: tuple[str, str]) -> DataFrame:
+    """``df`` passed through ``run`` (record batches to record batches), which may append
+    the columns ``added`` (name and type).  Any column names do: ``run`` sees numbers."""
+    fields = [(f.name, f.dataType) for f in df.schema] + list(added)
+    schema = StructType()
+    for i, (_, kind) in enumerate(fields):
+        schema.add(f"_{i}", kind)
+    numbered = df.toDF(*schema.names[:len(df.columns)])
+    return numbered.mapInArrow(run, schema).toDF(*[name for name, _ in fields])
+
+
 def once_per_process(key, make: Callable):
     """``make()``, computed once in each Python worker and kept for later tasks.
 

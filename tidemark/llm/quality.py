@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table
+from tidemark.llm.common import map_arrow, read_table
 from tidemark.llm.token_counts import by_bytes
 
 PASSAGE_BYTES = 1024
@@ -201,7 +201,7 @@ def only_good(df: DataFrame, model: AttentionModel | None, text_col: str = "text
             texts = batch.column(at).cast(pa.binary()).fill_null(b"")
             yield batch.filter(pa.array(_scores(model, texts) >= threshold))
 
-    return df.mapInArrow(run, df.schema)
+    return map_arrow(df, run)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,8 +123,8 @@ def without_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     this = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     groups = near_groups(df, id_col, text_col, shingle, max_bits)
     stay = groups.where(this == F.col("first")).select(F.struct("doc_id", "text_hash").alias("stay")).distinct()
-    own = F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
-    return df.join(stay, own == F.col("stay"), "left_semi")
+    own = F.struct(df[id_col].cast("long").alias("doc_id"), F.xxhash64(F.coalesce(df[text_col], F.lit(""))).alias("text_hash"))
+    return df.join(stay, own == stay["stay"], "left_semi")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

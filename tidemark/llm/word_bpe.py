@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import byte_letters
-from tidemark.llm.common import once_per_process, read_table
+from tidemark.llm.common import map_arrow, once_per_process, read_table
 from tidemark.llm.token_counts import by_bytes
 
 # How a text is cut into words, with the characters that count as letters, numbers and blanks.
@@ -63,6 +62,8 @@ class WordBpe:
     to a fixed number."""
 
     def __init__(self, path: str, patterns: tuple[str, str]):
+        from tokenizers import normalizers
+
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -83,6 +84,7 @@ class WordBpe:
         self.letters = {b: c for c, b in byte_letters().items()}
         self.latin_words, self.all_words = (re.compile(p).findall for p in patterns)
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
+        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
@@ -157,8 +159,8 @@ class WordBpe:
             for i, part in enumerate(self.split_special(text)):
                 if i % 2:
                     found.append(part)
-                else:  # a capital sigma is lowered alike everywhere in a word
-                    found += self.find_words(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                else:  # beyond ASCII, lower case depends on the Unicode version, so the library gives it
+                    found += self.find_words(part.lower() if part.isascii() else self.normal(part))
             split.append(found)
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
@@ -180,7 +182,7 @@ def load(path: str, patterns: tuple[str, str]) -> WordBpe:
 
 
 def _map_column(df: DataFrame, column: str, out: str, kind: str, convert) -> DataFrame:
-    """``df`` with column ``column`` replaced by ``out``, batch by batch of a few MB."""
+    """``df`` with a column ``out`` made from ``column``, batch by batch of a few MB."""
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,10 +192,9 @@ def _map_column(df: DataFrame, column: str, out: str, kind: str, convert) -> Dat
                 rows = batch.slice(done, len(values))
                 done += len(values)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(convert(values.to_pylist()))],
-                                                 [*rows.schema.names, out])
+                                                 [*rows.schema.names, f"_{len(rows.columns)}"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(run, f"{fields}, {out} {kind}")
+    return map_arrow(df, run, (out, kind))
 
 
 def encode_documents(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
