@@ -85,3 +85,14 @@ def test_fold_groups_null_keys_across_buckets(spark, buckets):
     df = spark.createDataFrame([(i, None, f"c{i}") for i in range(5)], "line_no long, name string, cls string")
     out = running_fold(df, ["name"], ["line_no"], joins={"cls": ":"}).orderBy("line_no")
     assert [r.folded_cls for r in out.collect()][-1] == "c0:c1:c2:c3:c4"
+
+
+def test_word_counts_go_on_from_earlier_totals(spark, buckets):
+    from tidemark.jobs.chat import word_occurrence_counts
+
+    messages = spark.createDataFrame([(5, "tea milk tea"), (6, "milk tea"), (7, None), (8, "salt")], "msg_id long, body string")
+    earlier = spark.createDataFrame([("tea", 10), ("rice", 4)], "word string, total long")
+    got = word_occurrence_counts(messages, earlier).collect()
+    assert sorted(tuple(r) for r in got if r.pos is not None) == [
+        (5, 0, "tea", 11), (5, 1, "milk", 1), (5, 2, "tea", 12), (6, 0, "milk", 2), (6, 1, "tea", 13), (8, 0, "salt", 1)]
+    assert sorted((r["word"], r["count"]) for r in got if r.pos is None) == [("rice", 4), ("tea", 10)]

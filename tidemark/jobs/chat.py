@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import WHITESPACE, split_tokens, utf16_length
 from tidemark.functions.time import align_ms, ms_to_timestamp
+from tidemark.operators._order import ordered
 from tidemark.operators.joins import lateral_split, mark_unlisted, rule_in_force
-from tidemark.operators.running import running_count
+from tidemark.plans.scan import Agg, prefix_scan
 from tidemark.sources.tables import read_table
 
 # Keyword in force before the first rule arrives.
@@ -172,12 +173,19 @@ SELECT epoch_ms(ts_ms - ts_ms % 3600000) AS hour_start, word, count(*) AS count
 """
 
 
-def word_occurrence_counts(df: DataFrame) -> DataFrame:
+def word_occurrence_counts(df: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Running count of every word over messages in ``(msg_id, pos)`` order,
-    words split on single whitespace characters."""
+    words split on single whitespace characters.
+
+    ``earlier`` (``word``, ``total``) holds what was counted before.  Each total takes part
+    as a first occurrence that weighs as much, without ``msg_id`` and ``pos``, so a word's
+    occurrences need not meet in one task to find it.
+    """
     words = body_words(df.select("msg_id", "body"), WHITESPACE, regex=True)
-    out = running_count(words.select("msg_id", F.col("pos").cast("int"), "word"), ["word"],
-                        ["msg_id", "pos"], "count")
+    words = words.select("msg_id", F.col("pos").cast("int"), "word", F.lit(1).cast("long").alias("n"))
+    if earlier is not None:
+        words = words.unionByName(earlier.select("word", F.col("total").alias("n")), allowMissingColumns=True)
+    out = prefix_scan(ordered(words, ["msg_id", "pos"]), ["word"], [Agg("count", "sum", F.col("n"))])
     return out.select("msg_id", "pos", "word", "count")
 
 

@@ -36,21 +36,11 @@ class RunningWordCount:
         batch_id = int(batch_id)
         if batch_id in self.totals.versions():
             return
-        counts = word_occurrence_counts(batch).persist()
+        earlier = [v for v in self.totals.versions() if v < batch_id]
+        counts = word_occurrence_counts(batch, self.totals.read(max(earlier)) if earlier else None).persist()
         try:
-            earlier = [v for v in self.totals.versions() if v < batch_id]
-            if earlier:
-                carried = self.totals.read(max(earlier)).withColumnRenamed("total", "_tm_carry")
-                counts_all = (counts.join(carried, on="word",
-                                          how="left")
-                              .withColumn("count", F.col("count")
-                                          + F.coalesce(F.col("_tm_carry"), F.lit(0)))
-                              .drop("_tm_carry"))
-            else:
-                counts_all = counts
-            self.batches.write(counts_all.select("msg_id", "pos", "word", "count"), batch_id)
-            totals = counts_all.groupBy("word").agg(F.max("count").alias("total"))
-            self.totals.upsert(totals, batch_id)
+            self.batches.write(counts.where("pos IS NOT NULL"), batch_id)
+            self.totals.upsert(counts.groupBy("word").agg(F.max("count").alias("total")), batch_id)
         finally:
             counts.unpersist()
 
