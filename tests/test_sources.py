@@ -1,10 +1,14 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tidemark.jobs.outputs import exactly_once_reading_files
 from tidemark.operators.parse import PERSON_SCHEMA
-from tidemark.sources import read_csv, read_lines, sequence, stream_lines
+from tidemark.sources import read_csv, read_lines, read_table, sequence, stream_lines
+from tidemark.testing import normalized_rows, spark_rows
 
 
 def test_sequence_includes_both_ends(spark):
@@ -38,3 +42,14 @@ def test_literal_rows_carry_their_position(spark):
 
     df = from_rows(spark, [("ada", "north", 800), ("ben", "north", 1000)], "f0 string, f1 string, f2 int")
     assert [(r.pos, r.f0) for r in df.orderBy("pos").collect()] == [(0, "ada"), (1, "ben")]
+
+
+@pytest.mark.parametrize("partition", [[], ["sensor_id"]], ids=["part files", "partitioned by sensor"])
+def test_a_table_in_several_part_files_is_streamed_whole(spark, data_root, partition):
+    table = read_table(spark, f"{data_root}/sf0.001", "sensor_readings")
+    land = tempfile.mkdtemp(prefix="tidemark-parts-")
+    table.where("seq % 5 > 0").repartition(3).write.partitionBy(*partition).parquet(f"{land}/sensor_readings.parquet")
+    # a further file beside the folder
+    pq.write_table(table.where("seq % 5 = 0").toArrow(), f"{land}/sensor_readings-0001.parquet")
+    got = exactly_once_reading_files(spark, land)
+    assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(table))

@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether there is anything at ``pattern``, a path that may hold wildcards."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it is missing)."""
     fs, p = _fs(spark, path)

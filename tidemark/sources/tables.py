@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.sinks import fs
+
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
 
 
@@ -47,14 +49,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that land in ``data_dir``.
+    """Read a table as a stream of what lands in ``data_dir``.
 
-    The file source needs a folder, so the table's files are selected with a
-    glob filter (``<name>.parquet`` or ``<name>-<part>.parquet``); new files
-    matching it become new micro-batches.
+    ``<name>.parquet`` and ``<name>-<part>.parquet`` are read, and new files matching these
+    names become new micro-batches.  Where ``<name>.parquet`` is a folder of part files, it is
+    streamed as a table of its own, so new part files and partition columns count.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    root = data_dir.rstrip("/")
+    if not fs.matches(spark, root or "/"):
+        raise FileNotFoundError(data_dir)  # a pattern without any file would give an empty stream
+
+    def files(path: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[name])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path).select(SCHEMAS[name].names)
+
+    table = table_path(data_dir, name)
+    if fs.is_folder(spark, table):
+        return files(table).unionByName(files(f"{root}/{name}-*.parquet"))
+    return files(f"{root}/{{{name}.parquet,{name}-*.parquet}}")
