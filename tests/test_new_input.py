@@ -5,7 +5,11 @@ import tempfile
 import pytest
 
 from tidemark.jobs import outputs
+from tidemark.jobs.chat import word_occurrence_counts
+from tidemark.jobs.live import share_ranking
+from tidemark.jobs.sensors import sensor_celsius_average
 from tidemark.sources.tables import read_table
+from tidemark.testing import normalized_rows, spark_rows
 
 
 @pytest.fixture()
@@ -39,9 +43,38 @@ def test_a_second_input_is_never_skipped(spark, data_root, place, job):
         assert both.count() == keys[0].union(keys[1]).distinct().count()
 
 
-def test_windows_open_at_the_end_of_input_are_reported(spark, data_root, place):
-    from tidemark.jobs.sensors import sensor_celsius_average
+def test_totals_go_on_with_a_second_input(spark, data_root, place):
+    whole = f"{data_root}/sf0.001"
+    messages, readings = read_table(spark, whole, "chat_messages"), read_table(spark, whole, "sensor_readings")
+    for i in (0, 1):
+        messages.where(f"msg_id % 2 = {i}").write.parquet(f"{place}/{i}/chat_messages.parquet")
+        readings.where(f"seq % 2 = {i}").write.parquet(f"{place}/{i}/sensor_readings.parquet")
+
+    def added(job):
+        job(spark, f"{place}/0", f"{place}/{job.__name__}")
+        return normalized_rows(spark_rows(job(spark, f"{place}/1", f"{place}/{job.__name__}")))
+
+    assert added(outputs.resumable_sensor_totals) == normalized_rows(spark_rows(outputs.resumable_sensor_totals(spark, whole)))
+    assert added(outputs.streaming_window_average) == normalized_rows(spark_rows(sensor_celsius_average(spark, whole)))
+    added(outputs.streaming_word_count)
+    # the first input grows after the second one was counted
+    messages.where("msg_id % 2 = 1").write.mode("append").parquet(f"{place}/0/chat_messages.parquet")
+    words = outputs.streaming_word_count(spark, f"{place}/0", f"{place}/streaming_word_count").select("word", "count")
+    want = word_occurrence_counts(messages.unionByName(messages.where("msg_id % 2 = 1"))).select("word", "count")
+    assert normalized_rows(spark_rows(words)) == normalized_rows(spark_rows(want))
+
 
+def test_a_refused_input_leaves_the_share_ranking_as_it_was(spark, data_root, place):
+    small = f"{data_root}/sf0.001"
+    before = normalized_rows(spark_rows(share_ranking(spark, small, f"{place}/shares")))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        share_ranking(spark, f"{data_root}/sf0.01", f"{place}/shares")
+    for query in spark.streams.active:
+        query.awaitTermination()
+    assert normalized_rows(spark_rows(share_ranking(spark, small, f"{place}/shares"))) == before
+
+
+def test_windows_open_at_the_end_of_input_are_reported(spark, data_root, place):
     path = f"{data_root}/sf0.001"
     key = ["sensor_id", "window_start"]
     live = outputs.streaming_window_average(spark, path, f"{place}/avg")
@@ -70,7 +103,6 @@ def test_any_interleaving_of_two_streams_gives_the_same_rows(spark, data_root, p
     import pyarrow.parquet as pq
 
     from tidemark.jobs import chat, live, sensors
-    from tidemark.testing import normalized_rows, spark_rows
 
     path = f"{data_root}/sf0.001"
     for name, job, whole, tables in (

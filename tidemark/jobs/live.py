@@ -69,9 +69,10 @@ def share_ranking(spark: SparkSession, data_dir: str, output: str | None = None)
                sum(total * per) AS weighted
         FROM live_shares GROUP BY id""")
     table = KeyedTable(spark, f"{output}/totals", ["id"], keep_versions=2)
-    running = [upsert_stream(totals, table, checkpoint_of(f"{output}/totals", data_dir), output_mode="update", available_now=True),
-               exactly_once_files(parsed.where("NOT (record AND valid)").select("line_no", "line"), f"{output}/rejects",
-                                  checkpoint_of(f"{output}/rejects", data_dir), available_now=True)]
+    # the rejects come first: they refuse an output of another input before its totals change
+    running = [exactly_once_files(parsed.where("NOT (record AND valid)").select("line_no", "line"), f"{output}/rejects",
+                                  checkpoint_of(f"{output}/rejects", data_dir), available_now=True),
+               upsert_stream(totals, table, checkpoint_of(f"{output}/totals", data_dir), output_mode="update", available_now=True)]
     for query in running:
         query.awaitTermination()
     shares = table.read()

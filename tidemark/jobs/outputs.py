@@ -22,7 +22,7 @@ from tidemark.sinks.files import (commit_run, current_folder, pair_back, publish
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.writers import JsonLinesWriter, write_partitions
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
-from tidemark.streaming.sinks import exactly_once_files, latest_per_key, upsert_stream
+from tidemark.streaming.sinks import by_query, exactly_once_files, latest_per_key, upsert_stream
 
 
 def checkpoint_of(output: str, data_dir: str) -> str:
@@ -136,17 +136,18 @@ FROM sensor_readings GROUP BY sensor_id
 def resumable_sensor_totals(spark: SparkSession, data_dir: str, table_path: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
     """Per-sensor counts and temperature sums maintained by a streaming
-    aggregation (state in the checkpoint) and upserted into a keyed table."""
+    aggregation (state in the checkpoint) and upserted into a keyed table.  Totals of
+    several inputs are added."""
     table_path = table_path or fresh_path(spark, "sensor_totals")
-    table = KeyedTable(spark, table_path, ["sensor_id"],
+    table = KeyedTable(spark, table_path, ["query", "sensor_id"],
                        keep_versions=2)
     checkpoint = checkpoint or checkpoint_of(table_path, data_dir)
     totals = (stream_table(spark, data_dir, "sensor_readings").groupBy("sensor_id")
               .agg(F.count(F.lit(1)).alias("rows"), F.count("temperature").alias("readings"),
                    F.sum("temperature").alias("temperature_sum")))
-    q = upsert_stream(totals, table, checkpoint, output_mode="update", available_now=True)
+    q = upsert_stream(totals, table, checkpoint, prepare=by_query, output_mode="update", available_now=True)
     q.awaitTermination()
-    return table.read().select("sensor_id", "rows", "readings", "temperature_sum")
+    return table.read().groupBy("sensor_id").agg(*[F.sum(c).alias(c) for c in ("rows", "readings", "temperature_sum")])
 
 
 RESUMABLE_SENSOR_TOTALS_SQL = """
@@ -199,7 +200,8 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
     """Per-sensor 5-second Celsius averages on the live reading stream under an
     event-time watermark; readings arriving after their window closed are
     dropped by the engine.  Every change of a window updates its row, so windows still
-    open when the input ends are there too."""
+    open when the input ends are there too.  A window that several inputs have readings of
+    has the average of them all."""
     output = output or fresh_path(spark, "window_average")
     checkpoint = checkpoint or checkpoint_of(output, data_dir)
     stream = (stream_table(spark, data_dir, "sensor_readings")
@@ -207,13 +209,14 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
               .withColumn("event_time", ms_to_timestamp("ts_ms"))
               .withWatermark("event_time", delay))
     agg = (stream.groupBy("sensor_id", F.window("event_time", "5 seconds").alias("w"))
-           .agg(F.count(F.lit(1)).alias("readings"), F.avg(celsius()).alias("avg_celsius"))
+           .agg(F.count(F.lit(1)).alias("readings"), F.sum(celsius()).alias("celsius_sum"))
            .select("sensor_id", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "readings", "avg_celsius"))
-    table = KeyedTable(spark, output, ["sensor_id", "window_start"], keep_versions=2)
-    q = upsert_stream(agg, table, checkpoint, output_mode="update", available_now=True)
+                   F.col("w.end").alias("window_end"), "readings", "celsius_sum"))
+    table = KeyedTable(spark, output, ["query", "sensor_id", "window_start"], keep_versions=2)
+    q = upsert_stream(agg, table, checkpoint, prepare=by_query, output_mode="update", available_now=True)
     q.awaitTermination()
-    return table.read()
+    return (table.read().groupBy("sensor_id", "window_start", "window_end")
+            .agg(F.sum("readings").alias("readings"), (F.sum("celsius_sum") / F.sum("readings")).alias("avg_celsius")))
 
 
 def word_count_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:

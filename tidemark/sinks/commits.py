@@ -51,8 +51,14 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
     Batch numbers start anew with every checkpoint, so the id of the query, which the
     checkpoint holds, is part of the name.
     """
+    return f"{query_name(batch)}.{int(batch_id)}"
+
+
+def query_name(batch: DataFrame) -> str:
+    """The id of the stream query that ``batch`` belongs to; it stays the same as long as
+    the query's checkpoint does."""
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    return f"{query.replace('-', '')}.{int(batch_id)}"
+    return query.replace("-", "")
 
 
 def unique_folder(prefix: str, version: int | None = None, tag: str = "") -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sinks import fs
-from tidemark.sinks.commits import batch_tag
+from tidemark.sinks.commits import batch_tag, query_name
 from tidemark.sinks.keyed_table import KeyedTable
 
 
@@ -55,6 +55,13 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, prepare
     return _trigger(writer, available_now, interval).start()
 
 
+def by_query(batch: DataFrame) -> DataFrame:
+    """A ``prepare`` function for running totals, which start anew with every checkpoint:
+    adds the column ``query``, so that a table keyed by it too keeps the totals of each, to
+    be summed by its readers."""
+    return batch.withColumn("query", F.lit(query_name(batch)))
+
+
 def latest_per_key(keys: list[str], order: list[str]):
     """A ``prepare`` function keeping each key's newest row by ``order``."""
 

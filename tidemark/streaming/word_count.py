@@ -2,9 +2,9 @@
 
 Each micro-batch is split into words and counted with the batch operator
 (a running count per word in ``(msg_id, pos)`` order, parallel for hot words).
-The totals carried between batches live in a keyed table versioned by batch
-id, and each batch's output folder is committed before its totals, so after a
-restart a replayed batch recomputes exactly the same counts.
+The totals carried between batches live in a keyed table beside the output.  They
+are brought up to date from the committed output before each batch, so counts go on
+after a restart, and also when another input is counted into the same output.
 
 Run as a job::
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.jobs.chat import word_occurrence_counts
+from tidemark.sinks.commits import batch_tag
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.streaming.batches import CommittedBatches
 
@@ -32,17 +33,20 @@ class RunningWordCount:
         self.totals = KeyedTable(spark, state, ["word"], keep_versions=2)
         self.batches = CommittedBatches(spark, output)
 
+    def earlier_totals(self) -> DataFrame | None:
+        """The count of every word in the committed output.  A version of the totals has the
+        number of the last output batch in it, so only later batches are read."""
+        known = self.totals.latest_version()
+        newest = self.batches.log.next_version() - 1
+        if newest > (-1 if known is None else known):
+            counts = self.batches.read(after=known)
+            self.totals.upsert(counts.groupBy("word").agg(F.max("count").alias("total")), newest)
+        return self.totals.read()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch_id = int(batch_id)
-        if batch_id in self.totals.versions():
-            return
-        earlier = [v for v in self.totals.versions() if v < batch_id]
-        counts = word_occurrence_counts(batch, self.totals.read(max(earlier)) if earlier else None).persist()
-        try:
+        if not self.batches.log.has_batch(batch_tag(batch, batch_id)):
+            counts = word_occurrence_counts(batch, self.earlier_totals())
             self.batches.write(counts.where("pos IS NOT NULL"), batch_id)
-            self.totals.upsert(counts.groupBy("word").agg(F.max("count").alias("total")), batch_id)
-        finally:
-            counts.unpersist()
 
     def read(self) -> DataFrame | None:
         return self.batches.read()
@@ -50,7 +54,7 @@ class RunningWordCount:
 
 def start(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str,
           available_now: bool = False) -> tuple[StreamingQuery, RunningWordCount]:
-    job = RunningWordCount(spark, output, f"{checkpoint.rstrip('/')}/word_totals")
+    job = RunningWordCount(spark, output, f"{output.rstrip('/')}/word_totals")
     writer = (stream.select("msg_id", "body").writeStream.foreachBatch(job.process)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
