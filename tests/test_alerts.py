@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tidemark.jobs.alerts import corrected_sensor_averages, freezing_alarms, unpaid_carts
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.tables import SCHEMAS
 
 HOUR = 3_600_000
@@ -53,6 +54,22 @@ def test_late_readings_correct_the_published_average(spark, landed):
     assert sorted(map(tuple, got)) == [("a", 0, 3, 3.333333, 1, 10.0), ("a", HOUR, 1, 5.0, 0, 5.0)]
     closed = corrected_sensor_averages(spark, folder, out, closed_only=True, max_files_per_trigger=1)
     assert [r.on_time_readings for r in closed.collect()] == [3]
+    published = KeyedTable(spark, f"{out}/published", ["sensor_id", "window_start"])
+    assert published.read().collect() == closed.collect()
+
+
+def test_an_average_is_published_when_its_hour_closes_and_again_when_corrected(spark, landed, monkeypatch):
+    seen, upsert = [], KeyedTable.upsert
+
+    def watched(table, updates, **options):
+        seen.extend((r.sensor_id, r.on_time_readings, r.late_readings) for r in updates.collect())
+        return upsert(table, updates, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    folder = landed([("a", 0, 32.0), ("a", 1, 50.0), ("b", HOUR + 5_000, 32.0), ("b", HOUR + 5_001, 32.0), ("b", HOUR + 5_002, 32.0),
+                     ("b", HOUR + 5_003, 32.0), ("a", 3, 86.0)])
+    corrected_sensor_averages(spark, folder, max_files_per_trigger=1)
+    assert seen == ([("a", 2, 1)] if len(os.listdir(folder)) == 1 else [("a", 2, 0), ("a", 2, 1)])
 
 
 def test_carts_are_paid_up_to_the_last_millisecond(spark):

@@ -6,7 +6,7 @@ results do not depend on where batches are cut, and no key's rows meet in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import align_ms, ms_to_timestamp
@@ -103,19 +103,37 @@ FROM g WHERE cold GROUP BY sensor_id, g HAVING count(*) >= 3
 """
 
 
+def _passed(newest_ms: int | None) -> Column:
+    """Whether the watermark has passed the end of the hour ``start_ms``, once ``newest_ms`` was read."""
+    return F.coalesce(F.col("start_ms") + (HOUR_MS - 1) <= F.lit(newest_ms).cast("long") - (DELAY_MS + 1), F.lit(False))
+
+
+def _hourly_averages(sums: DataFrame) -> DataFrame:
+    hours = sums.groupBy("sensor_id", "start_ms").agg(*[F.sum(c).alias(c) for c in ("on_time", "on_time_sum", "late", "late_sum")])
+    together = F.coalesce("on_time_sum", F.lit(0.0)) + F.coalesce("late_sum", F.lit(0.0))
+    return hours.where("on_time + late > 0").select(
+        "sensor_id", ms_to_timestamp("start_ms").alias("window_start"), F.col("on_time").alias("on_time_readings"),
+        F.try_divide("on_time_sum", "on_time").alias("published_celsius"), F.col("late").alias("late_readings"),
+        (together / (F.col("on_time") + F.col("late"))).alias("corrected_celsius"))
+
+
 def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str | None = None, closed_only: bool = False,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly Celsius averages per sensor: as published when the watermark passed the end
     of the hour, and corrected by the readings that came later.
 
+    While the stream runs, each micro-batch puts the hours that the watermark has just
+    passed, and those that late readings changed, into the keyed table ``<output>/published``.
     Late readings are kept whole in ``<output>/late``.  ``closed_only`` leaves out hours that
     the watermark has not passed yet, whose average may still change.
     """
     output = output or fresh_path(spark, "corrected_averages")
     late_rows, sums = CommittedBatches(spark, f"{output}/late"), CommittedBatches(spark, f"{output}/sums")
+    published = KeyedTable(spark, f"{output}/published", ["sensor_id", "window_start"], keep_versions=2)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = sums.read()
+        tag = batch_tag(batch, batch_id)
+        earlier = sums.read(without=tag)  # a batch that is repeated may have its sums there already
         newest = None if earlier is None else earlier.agg(F.max("newest_ms")).first()[0]
         rows = max_before(batch, ARRIVAL, "ts_ms", "before").withColumn("start_ms", align_ms(F.col("ts_ms"), HOUR_MS))
         watermark = F.greatest("before", F.lit(newest).cast("long")) - (DELAY_MS + 1)
@@ -126,20 +144,20 @@ def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str |
             sums.write(rows.groupBy("sensor_id", "start_ms").agg(
                 F.count(on_time).alias("on_time"), F.sum(on_time).alias("on_time_sum"), F.count(late).alias("late"),
                 F.sum(late).alias("late_sum"), F.max("ts_ms").alias("newest_ms")), batch_id)
+            parts = sums.read()
+            closed = parts.where(_passed(parts.agg(F.max("newest_ms")).first()[0]))
+            # a table without any version gets all closed hours
+            before = None if published.latest_version() is None else newest
+            changed = closed.where(~_passed(before)).select("start_ms").union(rows.where("late").select("start_ms")).distinct()
+            published.upsert(_hourly_averages(closed.join(changed, "start_ms", "left_semi")), tag=tag)
         finally:
             rows.unpersist()
 
     _each_batch(stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger), process, checkpoint_of(output, data_dir))
     parts = sums.read()
-    hours = parts.groupBy("sensor_id", "start_ms").agg(*[F.sum(c).alias(c) for c in ("on_time", "on_time_sum", "late", "late_sum")])
     if closed_only:
-        newest = parts.agg(F.max("newest_ms")).first()[0]
-        hours = hours.where(F.col("start_ms") + (HOUR_MS - 1) <= F.lit(newest).cast("long") - (DELAY_MS + 1))
-    together = F.coalesce("on_time_sum", F.lit(0.0)) + F.coalesce("late_sum", F.lit(0.0))
-    return hours.where("on_time + late > 0").select(
-        "sensor_id", ms_to_timestamp("start_ms").alias("window_start"), F.col("on_time").alias("on_time_readings"),
-        F.try_divide("on_time_sum", "on_time").alias("published_celsius"), F.col("late").alias("late_readings"),
-        (together / (F.col("on_time") + F.col("late"))).alias("corrected_celsius"))
+        parts = parts.where(_passed(parts.agg(F.max("newest_ms")).first()[0]))
+    return _hourly_averages(parts)
 
 
 CORRECTED_SENSOR_AVERAGES_SQL = """

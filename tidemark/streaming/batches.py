@@ -29,9 +29,12 @@ class CommittedBatches:
         self.log.commit(version, folder)
         return True
 
-    def read(self, schema: str | None = None, after: int | None = None) -> DataFrame | None:
-        """All committed batches, or those that followed version ``after``."""
-        done = {v: folder for v, folder in self.log.committed().items() if after is None or v > after}
+    def read(self, schema: str | None = None, after: int | None = None,
+             without: str | None = None) -> DataFrame | None:
+        """All committed batches, or those that followed version ``after``, except the one
+        named ``without`` (see ``batch_tag``)."""
+        done = {v: folder for v, folder in self.log.committed().items()
+                if (after is None or v > after) and (without is None or f"-{without}-" not in folder)}
         if not done:
             return None
         reader = self.spark.read.schema(schema) if schema else self.spark.read
