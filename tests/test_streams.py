@@ -335,3 +335,38 @@ def test_repeats_and_optional_on_a_stream_match_batch(spark, data_root, place):
                                           ["event_id"]), place, "pairs")
     assert _same(pairs.select("user_id", "opt_event_id", "main_event_id"),
                  optional_cart_then_pay(spark, f"{data_root}/sf0.001"))
+
+
+def test_user_logic_keeps_state_and_is_called_by_its_timer(spark, place):
+    import os
+
+    import pandas as pd
+
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.counter import keyed_process
+
+    os.makedirs(f"{place}/in")
+    landed = set()
+    # made-up actions: one user goes quiet, another one moves the time on
+    for i, rows in enumerate([[(1, "quiet", 500, "click"), (2, "quiet", 1_000, "click")], [(3, "quiet", 2_000, "click")],
+                              [(4, "later", 60_000, "click")]]):
+        _land(spark.createDataFrame(rows, SCHEMAS["user_actions"]), f"{place}/in", "user_actions", i)
+        for name in set(os.listdir(f"{place}/in")) - landed:
+            os.utime(f"{place}/in/{name}", (1_700_000_000 + i, 1_700_000_000 + i))  # files are read from the oldest on
+            landed.add(name)
+
+    def count(key, rows, state):
+        state.update(((state.get[0] if state.exists else 0) + len(rows),))
+        state.setTimeoutTimestamp(int(rows["ts_ms"].max()) + 10_000)
+
+    def report(key, state):
+        seen, = state.get
+        state.remove()
+        return pd.DataFrame({"user_id": [key[0]], "actions": [seen]})
+
+    stream = (spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", 1).parquet(f"{place}/in")
+              .withColumn("at", F.timestamp_millis("ts_ms")).withWatermark("at", "1 second"))
+    quiet = keyed_process(stream, ["user_id"], count, report, "user_id string, actions long", "seen long")
+    (quiet.writeStream.format("parquet").option("checkpointLocation", f"{place}/ck").trigger(availableNow=True)
+     .start(f"{place}/out").awaitTermination())
+    assert [tuple(r) for r in spark.read.parquet(f"{place}/out").collect()] == [("quiet", 3)]

@@ -8,7 +8,7 @@ form (``tidemark.operators.running.running_count``) gives the same counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -66,6 +66,29 @@ def running_aggregate_stream(stream: DataFrame, key: str, order: list[str], emit
         step, out_schema, "acc double", "append", GroupStateTimeout.NoTimeout)
 
 
+def keyed_process(stream: DataFrame, keys: list[str], on_rows: Callable, on_timer: Callable,
+                  output: str, kept: str) -> DataFrame:
+    """User logic per key, with state and a timer in event time.
+
+    ``on_rows(key, rows, state)`` gets a key's new rows of a micro-batch in one pandas
+    frame, ``on_timer(key, state)`` runs once the stream's watermark has passed the time set
+    by ``state.setTimeoutTimestamp``.  Both return a frame of rows with the schema
+    ``output``, or None.  ``state`` is Spark's ``GroupState`` with the schema ``kept``; a
+    key has one timer, which each call has to set anew.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            out = on_timer(key, state)
+        else:
+            out = on_rows(key, pd.concat(list(batches), ignore_index=True), state)
+        if out is not None:
+            yield out
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        step, output, kept, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 from tidemark._ship import by_value
 
 by_value(__name__)
