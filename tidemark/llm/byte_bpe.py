@@ -49,18 +49,24 @@ class ByteBpe:
         self.size = max(*ranks.values(), *special.values()) + 1
         self._engine = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
-    def _part(self, text: str) -> np.ndarray:
+    def _part(self, text: str, special: bool = True) -> np.ndarray:
         try:
-            return self._engine.encode_to_numpy(text, allowed_special="all")
+            return self._engine.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
         except ValueError:  # a run of blanks too long for its pattern matcher
             from tokenizers import Tokenizer
 
-            slow = once_per_process(("byte_bpe_slow", self.path), lambda: Tokenizer.from_file(self.path))
+            slow = once_per_process(("byte_bpe_slow", self.path, special), lambda: Tokenizer.from_file(self.path))
+            slow.encode_special_tokens = not special
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text as unsigned 32-bit integers."""
-        return self._part(text) if len(text) <= PART_CHARS else np.concatenate([self._part(p) for p in parts(text)])
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of a whole text as unsigned 32-bit integers.  Without ``special``, the
+        names of special tokens are text like any other."""
+        return np.concatenate([self._part(p, special) for p in parts(text)]) if len(text) > PART_CHARS else self._part(text, special)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [self._engine.decode_single_token_bytes(i) for i in range(self.size)]
 
     def count(self, text: str) -> int:
         """How many ids a whole text has, holding those of one part at a time."""
