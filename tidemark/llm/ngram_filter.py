@@ -36,7 +36,7 @@ BITS_PER_ENTRY = 12
 PROBES = 5
 LEVEL_RATIO = 1.4
 SEGMENTS = 256
-MODEL_BYTES = 256 << 20
+MODEL_BYTES = 192 << 20
 WEIGHT = 200.0
 ADDED = 0.1
 
@@ -189,16 +189,24 @@ class Counts:
         for first, end in zip(self.bounds, self.bounds[1:]):
             own = (F.col("segment") >= first) & (F.col("segment") < end)
             of_range = F.col("segment").between(first // SEGMENTS * SEGMENTS, -(-end // SEGMENTS) * SEGMENTS - 1)
-            rows = self.parts.where(of_range).select("segment", "words", "n", F.when(own, F.col("cells")).alias("cells")).toArrow()
-            words, n = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("words", "<u8"), ("n", "<i8")))
-            order = np.argsort(words)
-            rows = rows.filter(pc.is_valid(rows["cells"]))
-            at, filled = rows["segment"].to_numpy(), pc.binary_length(rows["cells"]).to_numpy().astype(np.int64) // 8
+            size = self.parts.where(of_range).agg(F.sum(F.octet_length("words")), F.sum(F.when(own, F.octet_length("cells")))).first()
+            words, n = np.empty((size[0] or 0) // 8, np.uint64), np.empty((size[0] or 0) // 8, np.int64)
+            cells = np.zeros((size[1] or 0) // 8 + 1, np.uint64)
             starts, sizes = np.full(self.ranges * SEGMENTS, -1), np.ones(self.ranges * SEGMENTS, np.int64)
-            starts[first:end] = filled.sum()  # segments without any pair share an empty cell at the end
-            starts[at], sizes[at] = np.cumsum(filled) - filled, filled
-            yield Model(words[order], n[order], np.frombuffer(b"".join([*rows["cells"].to_pylist(), bytes(8)]), "<u8"),
-                        starts, sizes, self.ranges, self.tokens, self.kinds)
+            starts[first:end] = len(cells) - 1  # segments without any pair share an empty cell at the end
+            at = cell = 0
+            # a few segments at a time: the driver holds the model once
+            for r in self.parts.where(of_range).select("segment", "words", "n", F.when(own, F.col("cells"))).toLocalIterator():
+                part = np.frombuffer(r[1], np.uint64)
+                words[at:at + len(part)], n[at:at + len(part)] = part, np.frombuffer(r[2], np.int64)
+                at += len(part)
+                if r[3] is not None:
+                    part = np.frombuffer(r[3], np.uint64)
+                    cells[cell:cell + len(part)] = part
+                    starts[r[0]], sizes[r[0]] = cell, len(part)
+                    cell += len(part)
+            order = np.argsort(words)
+            yield Model(words[order], n[order], cells, starts, sizes, self.ranges, self.tokens, self.kinds)
 
 
 def count_texts(df: DataFrame, text_col: str = "text", model_bytes: int = MODEL_BYTES) -> Counts:
