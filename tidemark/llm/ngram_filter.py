@@ -30,8 +30,8 @@ from tidemark.llm.common import read_table, stored
 
 END = b"\n"  # no word holds a line feed
 BLANK = re.compile(rb"[ \t-\r]")
-COUNT_BYTES = 16 << 20
-SCORE_BYTES = 4 << 20
+COUNT_BYTES = 6 << 20
+SCORE_BYTES = 2 << 20
 BITS_PER_ENTRY = 12
 PROBES = 5
 LEVEL_RATIO = 1.4
