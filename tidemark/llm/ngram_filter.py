@@ -17,7 +17,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +31,11 @@ END = b"\n"  # no word holds a line feed
 BLANK = re.compile(rb"[ \t-\r]")
 COUNT_BYTES = 6 << 20
 SCORE_BYTES = 2 << 20
-BITS_PER_ENTRY = 12
-PROBES = 5
+BITS_PER_ENTRY = 9
+PROBES = 4
 LEVEL_RATIO = 1.4
 SEGMENTS = 256
-MODEL_BYTES = 192 << 20
+MODEL_BYTES = 128 << 20
 WEIGHT = 200.0
 ADDED = 0.1
 
@@ -138,9 +137,9 @@ def pieces(texts: pa.Array, most: int) -> Iterator[list[Piece]]:
         yield found
 
 
-def split(found: list[Piece]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the different words, then for each token the number of its row, of the word
-    before it and of its own word.  A text ends in a token of its own, and starts as if after one."""
+def split(found: list[Piece]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the number of its row, the hash of the word before it and of its own word.
+    A text ends in a token of its own, and starts as if after one."""
     import xxhash
 
     words, sizes = [], []
@@ -151,11 +150,9 @@ def split(found: list[Piece]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         if p.last:
             words.append(END)
         sizes.append(len(words) - start)
-    numbers = defaultdict(count().__next__)
-    flat, sizes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.array(sizes)
+    hashes, sizes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), np.array(sizes)
     ends = np.cumsum(sizes)
-    return (np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)),
-            np.repeat(np.array([p.row for p in found]), sizes - 1), np.delete(flat, ends - 1), np.delete(flat, ends - sizes))
+    return np.repeat(np.array([p.row for p in found]), sizes - 1), np.delete(hashes, ends - 1), np.delete(hashes, ends - sizes)
 
 
 def segment_of(words: np.ndarray, keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -190,7 +187,8 @@ class Counts:
             own = (F.col("segment") >= first) & (F.col("segment") < end)
             of_range = F.col("segment").between(first // SEGMENTS * SEGMENTS, -(-end // SEGMENTS) * SEGMENTS - 1)
             size = self.parts.where(of_range).agg(F.sum(F.octet_length("words")), F.sum(F.when(own, F.octet_length("cells")))).first()
-            words, n = np.empty((size[0] or 0) // 8, np.uint64), np.empty((size[0] or 0) // 8, np.int64)
+            words = np.empty((size[0] or 0) // 8, np.uint64)
+            n = np.empty(len(words), np.uint32 if self.tokens < 1 << 32 else np.int64)
             cells = np.zeros((size[1] or 0) // 8 + 1, np.uint64)
             starts, sizes = np.full(self.ranges * SEGMENTS, -1), np.ones(self.ranges * SEGMENTS, np.int64)
             starts[first:end] = len(cells) - 1  # segments without any pair share an empty cell at the end
@@ -223,14 +221,10 @@ def count_texts(df: DataFrame, text_col: str = "text", model_bytes: int = MODEL_
         """Words and pairs with their counts, a few MB of text at a time, a row for each segment."""
         for batch in batches:
             for found in pieces(batch.column(0), COUNT_BYTES):
-                hashes, _, before, tokens = split(found)
-                pairs, n = np.unique(before * len(hashes) + tokens, return_counts=True)
-                before, last = np.divmod(pairs, len(hashes))
-                n_words = np.bincount(tokens, minlength=len(hashes))
-                seen = n_words > 0  # the word before a part of a long text was counted with the part before
-                for kind, words, keys, n in (("word", hashes[seen], hashes[seen], n_words[seen]),
-                                             ("pair", hashes[last], pair_keys(hashes[before], hashes[last]), n)):
-                    segments = segment_of(words, keys, ranges)
+                _, before, words = split(found)
+                for kind, keys in ("word", words), ("pair", pair_keys(before, words)):
+                    keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    segments = segment_of(words[first], keys, ranges)
                     order = np.argsort(segments, kind="stable")
                     own, starts = np.unique(segments[order], return_index=True)
                     cuts = [*starts, len(order)]
@@ -273,11 +267,12 @@ def score_texts(df: DataFrame, counts: Counts, id_col: str = "doc_id", text_col:
             for batch in batches:
                 sums = np.zeros((4, batch.num_rows))
                 for found in pieces(batch.column(2), SCORE_BYTES):
-                    hashes, rows, before, tokens = split(found)
-                    keys = pair_keys(hashes[before], hashes[tokens])
-                    segments = segment_of(hashes[tokens], keys, model.ranges)
+                    rows, before, words = split(found)
+                    keys = pair_keys(before, words)
+                    segments = segment_of(words, keys, model.ranges)
                     own = model.starts[segments] >= 0
-                    rows, tokens, n = rows[own], tokens[own], model.known_words(hashes)
+                    words, tokens = np.unique(words[own], return_inverse=True)
+                    rows, n = rows[own], model.known_words(words)
                     p = (n + ADDED) / (model.tokens + ADDED * (model.kinds + 1))
                     both = model.pair_counts(keys[own], segments[own]) + weight * p[tokens]
                     values = np.ones(len(tokens)), (n > 0)[tokens], np.log10(p)[tokens], np.log10(both) - np.log10(n + weight)[tokens]
