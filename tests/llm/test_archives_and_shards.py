@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tidemark.llm.common import spread
 from tidemark.llm.sharding import assign_shards, jump_hash
 from tidemark.llm.warc import index_archives, merged, url_key, write_archives
 
@@ -45,6 +46,12 @@ def test_small_payloads_are_stored_again_and_empty_tables_give_nothing(spark, tm
     assert index_archives(write_archives(pages.where("false"), f"{tmp_path}/b"), f"{tmp_path}/b").count() == 0
 
 
+def test_many_files_are_read_by_many_tasks(spark):
+    files = spark.range(50).selectExpr("cast(id as string) AS path")
+    tasks = spread(files).selectExpr("path", "spark_partition_id() AS task").collect()
+    assert len({r.path for r in tasks}) == 50 and len({r.task for r in tasks}) > 25
+
+
 @given(st.lists(st.lists(st.integers(0, 20)).map(sorted), max_size=9))
 def test_loser_tree_merges_stably(runs):
     expected = sorted((item, run, place) for run, items in enumerate(runs) for place, item in enumerate(items))

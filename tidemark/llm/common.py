@@ -28,6 +28,12 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """A list of files with about one to a task.  The number is given, since adaptive
+    execution would put so few rows into one task."""
+    return files.repartition(max(1, files.count()))
+
+
 def map_arrow(df: DataFrame, run: Callable, *added: tuple[str, str]) -> DataFrame:
     """``df`` passed through ``run`` (record batches to record batches), which may append
     the columns ``added`` (name and type).  Any column names do: ``run`` sees numbers."""

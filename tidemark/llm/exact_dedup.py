@@ -4,8 +4,9 @@ Copies are merged in three steps, each an aggregate over digest *and* text, so
 two texts are merged only if they are equal and never because a digest collides:
 
 1. every task merges the copies it holds itself (map-side combining);
-2. the survivors meet by digest, text and a salt drawn from the document id, so
-   a text that makes up a third of the corpus is spread over ``salts`` tasks;
+2. the survivors meet by digest, text and a salt drawn from the task that sends them.
+   A task sends one row for a text, however many copies it holds, and the senders of a
+   text that every task holds are spread over ``salts`` receivers;
 3. the at most ``salts`` survivors of a text are combined.
 
 Everything runs as built-in Spark expressions.
@@ -28,10 +29,10 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
-def _merged(rows: DataFrame, digest: Column, salt_by: Column, salts: int, best) -> DataFrame:
+def _merged(rows: DataFrame, digest: Column, salts: int, best) -> DataFrame:
     """One row per distinct ``text`` of ``rows`` with ``best`` (an aggregate over
     the column ``best``) and the number of copies ``n``."""
-    keyed = rows.withColumns({"digest": digest, "salt": F.pmod(F.xxhash64(salt_by), F.lit(salts)), "n": F.lit(1)})
+    keyed = rows.withColumns({"digest": digest, "salt": F.spark_partition_id() % salts, "n": F.lit(1)})
     for keys in (["digest", "text", "salt"], ["digest", "text"]):
         keyed = keyed.groupBy(*keys).agg(best("best").alias("best"), F.sum("n").alias("n"))
     return keyed
@@ -48,7 +49,7 @@ def copy_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     """
     rows = df.select(F.col(id_col).alias("best"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     digest = F.xxhash64("text") if digest is None else digest
-    return (_merged(rows, digest, F.col("best"), salts, F.max)
+    return (_merged(rows, digest, salts, F.max)
             .select("text", F.col("best").alias("keep_id"), F.col("n").alias("group_size")))
 
 
@@ -56,15 +57,17 @@ def mark_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     """Every row's id with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Groups are formed by ``copy_groups``; each document then finds its group by
-    the SHA-256 of its text, so texts are not moved again.  Rows that share the
+    the SHA-256 of its text, so texts are not moved again.  A group is first handed to each salt that
+    its documents have, so that those of a very common text are spread over ``salts`` tasks here too.  Rows that share the
     largest id of their text are all kept; so are all rows of a group without
     ids.  An empty table gives an empty result.
     """
     sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    docs = df.select(F.col(id_col).alias("doc_id"), sha.alias("text_sha256"))
+    docs = df.select(F.col(id_col).alias("doc_id"), sha.alias("text_sha256"), F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"))
     groups = (copy_groups(df, id_col, text_col, salts)
               .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    return (docs.join(groups, "text_sha256")
+    by_salt = docs.select("text_sha256", "salt").distinct().join(groups, "text_sha256")
+    return (docs.join(by_salt, ["text_sha256", "salt"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 
@@ -81,7 +84,7 @@ def without_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = F.struct(F.col(id_col), F.to_json(row), F.col(text_col).isNull())
     rows = df.select(F.struct(own.alias("rank"), row.alias("row"), F.col(text_col).isNull().alias("no_text")).alias("best"),
                      F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    out = _merged(rows, F.xxhash64("text"), F.col("best.rank"), salts, lambda c: F.max_by(c, F.col(c)["rank"]))
+    out = _merged(rows, F.xxhash64("text"), salts, lambda c: F.max_by(c, F.col(c)["rank"]))
     text = F.when(~F.col("best.no_text"), F.col("text"))
     return out.select(*[text.alias(c) if c == text_col else F.col(f"best.row.c{i}").alias(c)
                         for i, c in enumerate(df.columns)])

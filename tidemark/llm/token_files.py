@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import load
-from tidemark.llm.common import id_blocks, read_table, stored
+from tidemark.llm.common import id_blocks, read_table, spread, stored
 from tidemark.session import fresh_path
 from tidemark.sinks.remote import open_folder
 
@@ -188,8 +188,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                              pa.array([t.tobytes() for t in tokens], pa.binary())], ["doc_id", "start", "ids"])
                         start = int(ends[-1])
 
-    # one partition per file, as each is some tens of MB
-    return files.select("path", "start").repartition("path").mapInArrow(run, "doc_id long, start long, ids binary")
+    return spread(files.select("path", "start")).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def documents_in_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

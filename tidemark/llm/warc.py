@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import read_table, spread, stored
 from tidemark.session import fresh_path
 from tidemark.sinks.remote import open_folder
 
@@ -208,7 +208,7 @@ def index_archives(files: DataFrame, folder: str) -> DataFrame:
 
     kinds = {"string": pa.string(), "long": pa.int64()}
     schema = pa.schema([(f.split()[0], kinds[f.split()[1]]) for f in _RUN.split(", ")])
-    runs = stored(files.repartition("path").mapInArrow(read, _RUN), "warc-runs")
+    runs = stored(spread(files).mapInArrow(read, _RUN), "warc-runs")
     ranges = runs.repartitionByRange("url_key", "captured_at", "page_id").sortWithinPartitions("file", "place")
     return ranges.mapInArrow(merge, CAPTURE)
 
