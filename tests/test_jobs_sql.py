@@ -32,7 +32,7 @@ SCANNED = ["hottest_reading_so_far", "count_window_sum", "sliding_count_window_s
            "failed_login_alerts", "share_total_changelog", "gated_readings", "student_nested_reduce",
            "tuple_field_reduce", "keyword_rule_filter", "streaming_word_count", "user_session_activity",
            "sensor_silence_gaps", "daily_purchase_funnel", "share_ranking", "late_reading_side_output",
-           "freezing_alarms", "corrected_sensor_averages"]
+           "freezing_alarms", "corrected_sensor_averages", "purchase_paths"]
 
 
 @pytest.mark.parametrize("name,fn,sql", [j for j in JOBS if j[0] in SCANNED],

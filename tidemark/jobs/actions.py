@@ -15,6 +15,7 @@ from tidemark.operators.joins import interval_join, window_join
 from tidemark.operators.patterns import (first_following, optional_previous, repeats,
                                          strict_sequence)
 from tidemark.operators.running import running_count
+from tidemark.operators.sequences import Stage, find_sequences
 from tidemark.operators.windows import session_aggregate, session_ids
 from tidemark.sources.tables import read_table
 
@@ -226,3 +227,36 @@ SELECT CAST(epoch_ms(start) AS DATE) AS day, count(*) AS sessions,
        count(*) FILTER (WHERE path LIKE '%b%c%k%') AS carted, count(*) FILTER (WHERE path LIKE '%b%c%k%p%') AS paid
 FROM l GROUP BY ALL
 """
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ways to a payment: two to four views (browse or click) or none, directly after them a cart
+    action, then the user's next payment, all in less than 30 minutes.  A re-sent event counts once."""
+    action = F.col("action")
+    found = find_sequences(actions(spark, data_dir).dropDuplicates(["event_id"]), ["user_id"], ORDER, [
+        Stage("views", (action == "browse") | (action == "click"), times=(2, 4), optional=True),
+        Stage("cart", action == "cart", strict=True),
+        Stage("pay", action == "pay"),
+    ], ["event_id", "ts_ms"], within=("ts_ms", 1_800_000))
+    start = [F.coalesce(f"views_first_{c}", f"cart_first_{c}") for c in ("event_id", "ts_ms")]
+    return found.select(F.col("cart_first_event_id").alias("cart_event_id"), F.col("views_count").alias("views"),
+                        start[0].alias("first_event_id"), F.col("pay_first_event_id").alias("pay_event_id"),
+                        (F.col("pay_first_ts_ms") - start[1]).alias("duration_ms"))
+
+
+PURCHASE_PATHS_SQL = """
+WITH e AS (SELECT event_id, any_value(user_id) AS user_id, any_value(ts_ms) AS ts_ms, any_value(action) AS action
+           FROM user_actions WHERE user_id IS NOT NULL GROUP BY event_id),
+o AS (SELECT *, row_number() OVER w AS rn FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_id)),
+c AS (SELECT *, min(CASE WHEN action = 'pay' THEN {'t': ts_ms, 'e': event_id} END)
+                  OVER (PARTITION BY user_id ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS pay FROM o),
+v AS (SELECT user_id, rn, n.n, lag(event_id, n.n - 1) OVER w AS first_id, lag(ts_ms, n.n - 1) OVER w AS first_ms
+      FROM o, (VALUES (2), (3), (4)) n(n) WHERE action IN ('browse', 'click')
+      WINDOW w AS (PARTITION BY user_id, n.n ORDER BY rn)),
+m AS (SELECT event_id, 0 AS views, event_id AS first_id, ts_ms AS first_ms, pay FROM c WHERE action = 'cart'
+      UNION ALL
+      SELECT c.event_id, v.n, v.first_id, v.first_ms, c.pay
+      FROM c JOIN v ON c.user_id = v.user_id AND c.rn = v.rn + 1 WHERE c.action = 'cart' AND v.first_id IS NOT NULL)
+SELECT event_id AS cart_event_id, views, first_id AS first_event_id, pay.e AS pay_event_id, pay.t - first_ms AS duration_ms
+FROM m WHERE pay.t - first_ms < 1800000
+"""
