@@ -67,7 +67,7 @@ def test_matches_equal_a_search_of_all_starts(spark, buckets, name):
     stages = PATTERNS[name]
     draw = random.Random(name)
     users = {u: [(f"{u}{i}", 3 * i + draw.randrange(3), draw.choice("aabbccdx")) for i in range(n)]
-             for u, n in (("u", 70), ("v", 9), ("w", 1), (None, 12))}
+             for u, n in (("u", 150), ("v", 9), ("w", 1), (None, 12))}
     df = spark.createDataFrame([(u, *r) for u, rows in users.items() for r in rows], "user string, id string, t long, kind string")
     got = find_sequences(df.repartition(3), ["user"], ["t", "id"],
                          [Stage(s[0], kind(s[1]), s[2], s[3], s[4], s[5]) for s in stages], ["id", "t"], within=("t", 30)).collect()
