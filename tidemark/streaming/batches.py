@@ -39,3 +39,10 @@ class CommittedBatches:
             return None
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*[f"{self.output}/{done[v]}" for v in sorted(done)])
+
+    def last(self, schema: str, without: str | None = None) -> DataFrame:
+        """The newest committed batch, except the one named ``without``; empty if there is none."""
+        done = {v: folder for v, folder in self.log.committed().items() if without is None or f"-{without}-" not in folder}
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.output}/{done[max(done)]}")
