@@ -92,3 +92,11 @@ def test_every_side_row_is_appended(spark):
     side = spark.createDataFrame([("a",), ("b",)], "s string")
     out = append_side_text(spark.createDataFrame([("x",), ("y",)], "t string"), "t", side, "s")
     assert sorted(r.enriched for r in out.collect()) == ["xab", "yab"]
+
+
+def test_split_tags_keeps_a_word_before_a_final_line_feed(spark):
+    from tidemark.jobs.chat import register_split_tags
+
+    register_split_tags(spark)
+    rows = spark.sql("SELECT word FROM (SELECT 'a#\\n' AS tags) t, LATERAL split_tags(t.tags)").collect()
+    assert [r.word for r in rows] == ["a", "\n"]

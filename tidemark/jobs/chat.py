@@ -10,6 +10,7 @@ from tidemark.functions.text import WHITESPACE, split_tokens, utf16_length
 from tidemark.functions.time import align_ms, ms_to_timestamp
 from tidemark.operators._order import ordered
 from tidemark.operators.joins import lateral_split, mark_unlisted, rule_in_force
+from tidemark.operators.terms import find_terms
 from tidemark.plans.scan import Agg, prefix_scan
 from tidemark.sources.tables import read_table
 
@@ -92,6 +93,23 @@ f AS (SELECT c.msg_id, c.body,
 SELECT msg_id, matched, CASE WHEN matched THEN body ELSE '!!!' || body END AS marked FROM f
 """
 
+def blocked_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed term, the messages that contain it, their senders and the time of the last."""
+    terms = read_table(spark, data_dir, "blocked_terms").select("term").distinct()
+    found = find_terms(messages(spark, data_dir).select("sender", "ts_ms", "body"), "body", terms, "term")
+    usage = found.groupBy("term").agg(F.count("*").alias("messages"), F.countDistinct("sender").alias("senders"),
+                                      F.max("ts_ms").alias("last_ts_ms"))
+    return terms.join(usage, "term", "left").select(
+        "term", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", "senders")], "last_ts_ms")
+
+
+BLOCKED_TERM_USAGE_SQL = """
+SELECT t.term, count(m.msg_id) AS messages, count(DISTINCT m.sender) AS senders, max(m.ts_ms) AS last_ts_ms
+FROM (SELECT DISTINCT term FROM blocked_terms) t LEFT JOIN chat_messages m ON contains(m.body, t.term)
+GROUP BY t.term
+"""
+
+
 # A table function usable from SQL: ``SELECT ... FROM t, LATERAL split_tags(t.tags)``.
 SPLIT_TAGS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION split_tags(tags STRING)
@@ -99,8 +117,8 @@ RETURNS TABLE (pos INT, word STRING, length INT)
 RETURN SELECT pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) DIV 2 AS INT) AS length
 FROM (SELECT posexplode(
         CASE WHEN tags = '' THEN array('')
-             WHEN regexp_replace(tags, '#+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
-             ELSE split(regexp_replace(tags, '#+$', ''), '#', -1) END) AS (pos, word))
+             WHEN regexp_replace(tags, '#+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>)
+             ELSE split(regexp_replace(tags, '#+\\\\z', ''), '#', -1) END) AS (pos, word))
 """
 
 

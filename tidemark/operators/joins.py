@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import align_ms, floor_div
+from tidemark.operators.terms import flag_texts
 from tidemark.plans.scan import Agg, order_input, prefix_scan
 
 # Largest reference table (rows) that is broadcast to every task.
@@ -102,12 +103,12 @@ def _term_chunks(terms: DataFrame, term: str, max_terms: int) -> tuple[DataFrame
 
 
 def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: list[str],
-                 name: str = "matched", max_terms: int = 20_000) -> DataFrame:
+                 name: str = "matched", max_terms: int = 100_000, native_terms: int = 500) -> DataFrame:
     """Flag rows whose ``text`` contains at least one term as a case-sensitive
     substring (false for a null text).
 
-    Each row tests its text against the distinct terms with native string search.
-    Up to ``max_terms`` terms travel to every task as one array.  A longer list is
+    Up to ``native_terms`` distinct terms are each searched for with native string search.  Up to
+    ``max_terms`` are searched for in one pass over each text (``tidemark.operators.terms``).  A longer list is
     split into several such arrays; each text is sent to every array, none of which is
     broadcast, and the flags are combined per row by ``key``, which must identify a
     row uniquely.
@@ -116,6 +117,8 @@ def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: lis
     probe = F.coalesce(F.exists(F.col("_tm_terms"), lambda t: F.col(text).contains(t)),
                        F.lit(False))
     if n_chunks <= 1:
+        if (listed := chunks.select(F.size("_tm_terms"), "_tm_terms").first()) and listed[0] > native_terms:
+            return flag_texts(df, text, list(listed[1]), name)
         one = F.broadcast(chunks.select(F.lit(0).alias("_tm_k"), "_tm_terms"))
         flagged = (df.withColumn("_tm_k", F.lit(0)).join(one, on="_tm_k", how="left")
                    .withColumn(name, F.coalesce(probe, F.lit(False)) & F.col(text).isNotNull()))
@@ -131,7 +134,7 @@ def contains_any(df: DataFrame, text: str, terms: DataFrame, term: str, key: lis
 
 
 def mark_unlisted(df: DataFrame, text: str, terms: DataFrame, term: str, key: list[str],
-                  prefix: str = "!!!", max_terms: int = 20_000) -> DataFrame:
+                  prefix: str = "!!!", max_terms: int = 100_000) -> DataFrame:
     """Keep every row; a text that contains none of the terms gets ``prefix``.
 
     Adds ``matched`` and ``marked`` (null for a null text).  ``key`` identifies
