@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs.chat import keyword_filter
@@ -100,3 +101,13 @@ def test_split_tags_keeps_a_word_before_a_final_line_feed(spark):
     register_split_tags(spark)
     rows = spark.sql("SELECT word FROM (SELECT 'a#\\n' AS tags) t, LATERAL split_tags(t.tags)").collect()
     assert [r.word for r in rows] == ["a", "\n"]
+
+
+def test_a_large_side_text_is_refused(spark, monkeypatch):
+    from tidemark.operators import joins
+
+    monkeypatch.setattr(joins, "SIDE_BYTES", 3)
+    rows = spark.createDataFrame([("x",)], "line string")
+    assert joins.append_side_text(rows, "line", spark.createDataFrame([("abc",)], "s string"), "s").first().enriched == "xabc"
+    with pytest.raises(ValueError, match="too large"):
+        joins.append_side_text(rows, "line", spark.createDataFrame([("abcd",)], "s string"), "s")

@@ -19,6 +19,8 @@ from tidemark.plans.scan import Agg, order_input, prefix_scan
 
 # Largest reference table (rows) that is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+# Largest side text that is sent to every task and appended to every row.
+SIDE_BYTES = 8 << 20
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
@@ -150,8 +152,11 @@ def append_side_text(df: DataFrame, text: str, side: DataFrame, side_text: str,
     """Append the side text to ``text`` on every row.
 
     ``side`` is a small side file read whole; further rows are appended in their
-    order as text.  It is broadcast once to every task.
+    order as text.  It is broadcast once to every task; one of more than ``SIDE_BYTES`` raises an error.
     """
+    size = side.agg(F.sum(F.octet_length(side_text))).first()[0] or 0
+    if size > SIDE_BYTES:
+        raise ValueError(f"a side text of {size} bytes is too large to append to every row; the limit is {SIDE_BYTES}")
     whole = F.array_join(F.sort_array(F.collect_list(side_text)), "")
     one = F.broadcast(side.agg(whole.alias("_tm_side")).withColumn("_tm_k", F.lit(0)))
     return (df.withColumn("_tm_k", F.lit(0)).join(one, on="_tm_k", how="left")
