@@ -5,8 +5,9 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators.user import apply_row_function, map_with_setup
+from tidemark.operators.user import apply_row_function, map_with_setup, running_reduce
 
 
 @pytest.fixture
@@ -57,3 +58,22 @@ def test_teardown_runs_also_when_the_task_fails(spark, rows):
     with pytest.raises(Exception, match="made to fail"):
         map_with_setup(rows.coalesce(1), setup, fail, teardown, "id long, task int").collect()
     assert all(n.startswith("closed-") for n in os.listdir(folder))
+
+
+def test_running_reduce_keeps_the_order_of_its_arguments(spark, buckets):
+    df = spark.createDataFrame([(i, None if i % 3 else "k", chr(97 + i)) for i in range(12)], "seq long, k string, c string")
+    got = running_reduce(df, ["k"], ["seq"], {"text": F.col("c"), "rows": F.lit(1)},
+                         lambda a, b: {"text": a["text"] + b["text"], "rows": a["rows"] + b["rows"]})
+    seen = {}
+    for r in got.orderBy("seq").collect():
+        seen[r.k] = seen.get(r.k, "") + r.c
+        assert (r.text, r.rows) == (seen[r.k], len(seen[r.k]))
+    assert "".join(sorted(seen[None] + seen["k"])) == "abcdefghijkl"
+
+
+def test_largest_rise_needs_no_neighbours(spark, buckets):
+    from tidemark.jobs.sensors import widest_rise
+
+    df = spark.createDataFrame(list(enumerate([50.0, 40.0, 45.0, 30.0, 38.0, 60.0])), "seq long, t double").withColumn("k", F.lit("s"))
+    got = running_reduce(df, ["k"], ["seq"], {"lowest": F.col("t"), "highest": F.col("t"), "largest_rise": F.lit(0.0)}, widest_rise)
+    assert [r.largest_rise for r in got.orderBy("seq").collect()] == [0, 0, 5, 5, 8, 30]

@@ -47,3 +47,14 @@ def test_row_counter_reports_after_the_job(spark):
     passed, obs = count_rows(spark.range(0, 37), "rows")
     passed.write.format("noop").mode("overwrite").save()
     assert obs.get["rows"] == 37
+
+
+def test_time_weighted_mean_over_parts_of_a_window(spark):
+    from tidemark.operators.windows import time_weighted_mean
+
+    rows = [(1, "a", 0, 10.0), (2, "a", 30, 99.0), (3, "a", 30, 20.0), (4, "a", 90, 40.0), (5, "a", 150, 7.0), (6, None, 99, 5.0)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long, v double")
+    for part in (1, 25, 100):
+        got = time_weighted_mean(df, ["k"], "ts", 100, ["seq"], "v", "mean", part_ms=part).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(
+            [("a", 0, 100, (10 * 30 + 20 * 60 + 40 * 10) / 100), ("a", 100, 50, 7.0), (None, 0, 1, 5.0)], key=str)

@@ -31,6 +31,11 @@ def ms_to_timestamp(col: Column | str) -> Column:
     return F.timestamp_millis(_c(col))
 
 
+def ms_to_date(col: Column | str) -> Column:
+    """The UTC day of an epoch-ms value, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), floor_div(_c(col), 86_400_000).cast("int"))
+
+
 def micros_to_ms(col: Column | str) -> Column:
     """A timestamp as whole epoch milliseconds, microseconds dropped toward the past."""
     return floor_div(F.unix_micros(_c(col)), 1000)

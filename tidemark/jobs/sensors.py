@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import align_ms, epoch_ms_text, micros_to_ms, ms_to_timestamp
+from tidemark.functions.time import align_ms, epoch_ms_text, micros_to_ms, ms_to_date, ms_to_timestamp
 from tidemark.operators.counts import count_window, sliding_count_window
 from tidemark.operators.running import running_extreme, running_max_by
-from tidemark.operators.windows import (session_aggregate, sliding_aggregate,
+from tidemark.operators.user import running_reduce
+from tidemark.operators.windows import (session_aggregate, sliding_aggregate, time_weighted_mean,
                                         tumbling_aggregate, window_listing)
 from tidemark.sources.tables import read_table
 
@@ -356,3 +357,59 @@ s AS (SELECT *, last_value(op IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER B
       FROM ev)
 SELECT seq, sensor_id, t AS ts_ms, temp AS temperature FROM s WHERE rk = 2 AND st
 """
+
+
+ERROR_CODE = -999.0
+
+
+def measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that hold a temperature: a finite number, and not the sensors' error code."""
+    t = F.col("temperature")
+    return readings(spark, data_dir).where(t.isNotNull() & ~F.isnan(t) & (F.abs(t) != float("inf")) & (t != ERROR_CODE))
+
+
+def daily_time_weighted_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Celsius temperature per sensor and UTC day, weighted by how long each reading held.
+
+    Sensors report irregularly; a plain mean would let a busy minute outweigh a quiet hour.
+    """
+    df = measured(spark, data_dir).select("sensor_id", "ts_ms", *ARRIVAL, celsius().alias("c"))
+    out = time_weighted_mean(df, ["sensor_id"], "ts_ms", 86_400_000, ARRIVAL, "c", "celsius")
+    return out.select("sensor_id", ms_to_date("window_start_ms").alias("day"), "covered_ms", "celsius")
+
+
+DAILY_TIME_WEIGHTED_CELSIUS_SQL = """
+WITH r AS (SELECT sensor_id, ts_ms, ts_ms - ts_ms % 86400000 AS d, arg_max(temperature, (received_at, seq)) AS t
+           FROM sensor_readings WHERE isfinite(temperature) AND temperature <> -999 GROUP BY ALL),
+h AS (SELECT *, coalesce(lead(ts_ms) OVER (PARTITION BY sensor_id, d ORDER BY ts_ms), d + 86400000) - ts_ms AS held FROM r)
+SELECT sensor_id, CAST(epoch_ms(d) AS DATE) AS day, CAST(sum(held) AS BIGINT) AS covered_ms,
+       sum((t - 32) * 5 / 9 * held) / sum(held) AS celsius
+FROM h GROUP BY sensor_id, d
+"""
+
+
+def widest_rise(earlier: dict, later: dict) -> dict:
+    """Lowest and highest temperature and largest rise over two runs of readings, from those of each."""
+    return {"lowest": min(earlier["lowest"], later["lowest"]), "highest": max(earlier["highest"], later["highest"]),
+            "largest_rise": max(earlier["largest_rise"], later["largest_rise"], later["highest"] - earlier["lowest"])}
+
+
+def largest_warming_so_far(spark: SparkSession, data_dir: str, fold=widest_rise) -> DataFrame:
+    """For each reading, the largest rise in temperature that its sensor has shown up to then, in event
+    time; a cooler that fails warms up.  ``fold`` combines two neighbouring runs of readings."""
+    df = measured(spark, data_dir).select("seq", "sensor_id", "ts_ms", "temperature")
+    start = {"lowest": F.col("temperature"), "highest": F.col("temperature"), "largest_rise": F.lit(0.0)}
+    return running_reduce(df, ["sensor_id"], ["ts_ms", "seq"], start, fold).select("seq", "sensor_id", "largest_rise")
+
+
+LARGEST_WARMING_SO_FAR_SQL = """
+WITH r AS (SELECT seq, sensor_id, ts_ms,
+                  temperature - min(temperature) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS rise
+           FROM sensor_readings WHERE isfinite(temperature) AND temperature <> -999)
+SELECT seq, sensor_id, max(rise) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS largest_rise FROM r
+"""
+
+
+from tidemark._ship import by_value
+
+by_value(__name__)

@@ -29,14 +29,16 @@ def rejected(parsed: DataFrame, line_no: str = "line_no", line: str = "line") ->
     return parsed.where(~F.col("valid")).select(line_no, line)
 
 
-def parse_login(df: DataFrame, line: str = "line") -> DataFrame:
+def parse_login(df: DataFrame, line: str = "line", trailing_commas: bool = False) -> DataFrame:
     """``user_id,ip,type,yyyy-MM-dd HH:mm:ss`` (UTC) into typed login events.
 
     Valid lines split on commas into exactly four fields and have a strictly
     parsed time.  Fields are not trimmed, so ``FAIL`` and `` fail`` stay as
-    written.  Adds ``user_id``, ``ip``, ``type``, ``event_time`` and ``valid``.
+    written.  ``trailing_commas`` drops empty fields at a line's end first.  Adds
+    ``user_id``, ``ip``, ``type``, ``event_time`` and ``valid``.
     """
-    out = df.withColumn("_tm_p", F.split(F.col(line), ",", -1))
+    fields = split_tokens(F.col(line), ",") if trailing_commas else F.split(F.col(line), ",", -1)
+    out = df.withColumn("_tm_p", fields)
     ok4 = F.coalesce(F.size("_tm_p") == 4, F.lit(False))
     out = out.select("*", F.when(ok4, F.col("_tm_p")[0]).alias("user_id"),
                      F.when(ok4, F.col("_tm_p")[1]).alias("ip"),

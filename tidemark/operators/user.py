@@ -11,10 +11,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.operators._order import ordered
+from tidemark.plans.scan import BUCKET, KEY
+
 
 def apply_row_function(df: DataFrame, fn: Callable, schema: str | StructType, kind: str = "map") -> DataFrame:
     """Apply ``fn`` to every row (a ``dict``) of ``df`` or of a stream.
@@ -66,6 +70,53 @@ def map_with_setup(df: DataFrame, setup: Callable[[int], object],
     return df.mapInPandas(run, schema)
 
 
+def _reduce_in_order(df: DataFrame, within: list[str], order: list[Column], fn: Callable[[dict, dict], dict]) -> DataFrame:
+    """Replace ``_tm_value`` by its reduction over the rows of the same group up to each row, starting
+    from the group's ``_tm_carry`` where there is one.  Adds the row's number in the group, ``_tm_at``."""
+    # a window leaves its rows grouped and in order, which the function relies on
+    placed = df.withColumn("_tm_at", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    out = to_arrow_schema(placed.schema)
+    at = out.get_field_index("_tm_value")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = None
+        for batch in batches:
+            made = []
+            for number, value, carry in zip(*(batch[c].to_pylist() for c in ("_tm_at", "_tm_value", "_tm_carry"))):
+                if number == 1:
+                    so_far = carry
+                so_far = value if so_far is None else fn(so_far, value)
+                made.append(so_far)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(made, batch.schema.field(at).type))
+
+    return placed.mapInArrow(run, placed.schema)
+
+
+def running_reduce(df: DataFrame, keys: list[str], order: list[str], start: dict[str, Column],
+                   fn: Callable[[dict, dict], dict]) -> DataFrame:
+    """Reduce each key's rows so far with the user's ``fn``, and add the result to every row.
+
+    ``start`` names the fields of the reduced value and gives those of a single row.
+    ``fn(earlier, later)`` combines the values (dicts) of two neighbouring runs of rows into that of both; it must
+    be associative, but the order of its arguments may matter.  So a hot key is cut into order buckets: each
+    is reduced on its own, and then once more from the reduction of the buckets before it.
+    """
+    inp = ordered(df, order)
+    value = F.struct(*[column.alias(name) for name, column in start.items()])
+    rows = inp.df.select("*", F.struct(*keys).alias(KEY), value.alias("_tm_value"))
+    nothing = F.lit(None).cast(rows.schema["_tm_value"].dataType).alias("_tm_carry")
+    group = [KEY, BUCKET]
+    if inp.buckets > 1:
+        ends = (_reduce_in_order(rows.select(*group, *dict.fromkeys(order), "_tm_value", nothing), group, inp.order, fn)
+                .groupBy(*group).agg(F.max_by("_tm_value", "_tm_at").alias("_tm_value")))
+        through = _reduce_in_order(ends.select("*", nothing), [KEY], [F.col(BUCKET)], fn)
+        before = F.lag("_tm_value").over(Window.partitionBy(KEY).orderBy(BUCKET))
+        rows = rows.join(through.select(*group, before.alias("_tm_carry")), group, "left")
+    else:
+        rows = rows.select("*", nothing)
+    return _reduce_in_order(rows, group, inp.order, fn).select(*df.columns, "_tm_value.*")
+
+
 from tidemark._ship import by_value
 
 by_value(__name__)
