@@ -2,12 +2,12 @@
 
 import pytest
 
-from tidemark.jobs import actions, alerts, chat, lateness, live, logins, outputs, records, sensors, trends
+from tidemark.jobs import actions, alerts, archive, chat, lateness, live, logins, outputs, records, sensors, trends, visits
 from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
 from tidemark.testing import compare
 
 JOBS, seen = [], set()
-for module in (sensors, lateness, actions, chat, logins, records, outputs, live, alerts, trends):
+for module in (sensors, lateness, actions, chat, logins, records, outputs, live, alerts, trends, archive, visits):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             name = attr[:-4].lower()
@@ -32,7 +32,8 @@ SCANNED = ["hottest_reading_so_far", "count_window_sum", "sliding_count_window_s
            "failed_login_alerts", "share_total_changelog", "gated_readings", "student_nested_reduce",
            "tuple_field_reduce", "keyword_rule_filter", "streaming_word_count", "user_session_activity",
            "sensor_silence_gaps", "daily_purchase_funnel", "share_ranking", "late_reading_side_output",
-           "freezing_alarms", "corrected_sensor_averages", "purchase_paths", "trending_words"]
+           "freezing_alarms", "corrected_sensor_averages", "purchase_paths", "trending_words",
+           "largest_warming_so_far"]
 
 
 @pytest.mark.parametrize("name,fn,sql", [j for j in JOBS if j[0] in SCANNED],

@@ -103,7 +103,7 @@ def login_lockouts(spark: SparkSession, data_dir: str, output: str | None = None
     than ``lateness`` behind the newest one are left out once the stream has moved on.
     """
     output = output or fresh_path(spark, "login_lockouts")
-    log = parse_login(stream_table(spark, data_dir, "login_log", max_files_per_trigger))
+    log = parse_login(stream_table(spark, data_dir, "login_log", max_files_per_trigger), trailing_commas=True)
     attempts = accepted(log, ["user_id", "line_no", "type", "event_time"]).withColumn("time", F.unix_millis("event_time"))
     reports = process_keys(attempts.withWatermark("event_time", lateness), ["user_id"], Lockouts(), REPORT)
     with named_states(spark):

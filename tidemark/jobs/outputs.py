@@ -22,6 +22,7 @@ from tidemark.sinks.files import (commit_run, current_folder, pair_back, publish
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.writers import JsonLinesWriter, write_partitions
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
+from tidemark.streaming.checkpoints import aggregates_in_checkpoint
 from tidemark.streaming.sinks import by_query, exactly_once_files, latest_per_key, upsert_stream
 
 
@@ -156,6 +157,34 @@ FROM sensor_readings GROUP BY sensor_id
 """
 
 
+def compare_totals(held: DataFrame, published: DataFrame) -> DataFrame:
+    """Each sensor's totals in ``held``, and whether ``published`` has the same; sums may differ by
+    one part in a billion.  Sensors of either side are kept."""
+    both = held.alias("h").join(published.alias("p"), F.col("h.sensor_id").eqNullSafe(F.col("p.sensor_id")), "full")
+    ours, theirs = F.col("h.temperature_sum"), F.col("p.temperature_sum")
+    near = F.abs(ours - theirs) <= F.greatest(F.abs(ours), F.abs(theirs)) * 1e-9
+    same = (F.col("h.rows").eqNullSafe(F.col("p.rows")) & F.col("h.readings").eqNullSafe(F.col("p.readings"))
+            & (ours.eqNullSafe(theirs) | F.coalesce(near, F.lit(False))))
+    return both.select(F.coalesce("h.sensor_id", "p.sensor_id").alias("sensor_id"), "h.rows", "h.readings", "h.temperature_sum",
+                       same.alias("agrees"))
+
+
+def sensor_totals_audit(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Bring the totals of ``resumable_sensor_totals`` up to date, and compare what it published with the
+    totals that the stopped job's checkpoint holds."""
+    table_path = table_path or fresh_path(spark, "sensor_totals")
+    checkpoint = checkpoint_of(table_path, data_dir)
+    published = resumable_sensor_totals(spark, data_dir, table_path, checkpoint)
+    held = aggregates_in_checkpoint(spark, checkpoint, "sensor_id string", "rows long, readings long, temperature_sum double")
+    return compare_totals(held, published)
+
+
+SENSOR_TOTALS_AUDIT_SQL = """
+SELECT sensor_id, count(*) AS rows, count(temperature) AS readings, sum(temperature) AS temperature_sum, true AS agrees
+FROM sensor_readings GROUP BY sensor_id
+"""
+
+
 def streaming_word_count(spark: SparkSession, data_dir: str, output: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Read chat messages as a stream and emit the running count after every

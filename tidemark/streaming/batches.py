@@ -8,6 +8,8 @@ have new names and are added.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sinks.commits import CommitLog, batch_tag, unique_folder
@@ -19,16 +21,26 @@ class CommittedBatches:
         self.output = output.rstrip("/")
         self.log = CommitLog(spark, f"{self.output}/_commits")
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        tag = batch_tag(rows, batch_id)
+    def publish(self, batch: DataFrame, batch_id: int, fill: Callable[[str, int], None]) -> bool:
+        """Let ``fill(folder, version)`` write any number of tables below a new folder, and
+        commit them together.  If it fails, readers see none of them."""
+        tag = batch_tag(batch, batch_id)
         if self.log.has_batch(tag):
             return False
         version = self.log.next_version()
         folder = unique_folder("batch", version, tag)
-        rows.write.mode("errorifexists").parquet(f"{self.output}/{folder}")
+        fill(f"{self.output}/{folder}", version)
         self.log.commit(version, folder)
         return True
 
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        return self.publish(rows, batch_id, lambda folder, _: rows.write.mode("errorifexists").parquet(folder))
+
+    def part(self, name: str, schema: str) -> DataFrame:
+        """The table ``name`` of all committed batches that hold several; empty if there are none."""
+        folders = [f"{self.output}/{folder}/{name}" for folder in self.log.committed().values()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def read(self, schema: str | None = None, after: int | None = None,
              without: str | None = None) -> DataFrame | None:
         """All committed batches, or those that followed version ``after``, except the one
