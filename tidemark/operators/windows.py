@@ -79,26 +79,27 @@ def session_aggregate(df: DataFrame, keys: list[str], time_col: str, gap: int,
 
 
 def time_weighted_mean(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int, order: list[str], value: str,
-                       name: str, part_ms: int = 600_000) -> DataFrame:
+                       name: str, part_ms: int = 3_600_000) -> DataFrame:
     """Mean of ``value`` in each key's tumbling window, weighted by how long each value held.
 
     A row holds until the window's next later row, the last one until the window ends.  Of rows at one time only
     the last by ``order`` holds.  Output: keys, ``window_start_ms``, ``covered_ms`` from the first row to the
     window's end, and ``name``.  A window is cut into parts of ``part_ms``, so a busy key is spread over tasks;
-    only one row per part is then needed to see how long each part's last row held.
+    only one row per part is then needed to see how long each part's last row held.  Remove rows without a
+    value first.
     """
     win = with_tumbling(df, ts_ms, size_ms)
     window = [*keys, "window_start_ms"]
     placed = win.withColumn("_tm_part", floor_div(F.col(ts_ms) - F.col("window_start_ms"), part_ms))
     in_part = Window.partitionBy(*window, "_tm_part").orderBy(ts_ms, *order)
     # rows that share their time with a later one hold for no time
-    held = F.coalesce(F.lead(ts_ms).over(in_part) - F.col(ts_ms), F.lit(0))
+    held = F.lead(ts_ms).over(in_part) - F.col(ts_ms)
     parts = placed.withColumn("_tm_held", held).groupBy(*window, "_tm_part").agg(
-        F.min(ts_ms).alias("_tm_first"), F.sum(F.col(value) * F.col("_tm_held")).alias("_tm_sum"),
-        F.max_by(F.struct(F.col(ts_ms).alias("at"), F.col(value).alias("value")), F.struct(ts_ms, *order)).alias("_tm_last"))
+        F.min(ts_ms).alias("_tm_first"), F.coalesce(F.sum(F.col(value) * F.col("_tm_held")), F.lit(0)).alias("_tm_sum"),
+        F.max(ts_ms).alias("_tm_last_at"), F.max(F.when(F.col("_tm_held").isNull(), F.col(value))).alias("_tm_last"))
     end = F.col("window_start_ms") + size_ms
     until = F.coalesce(F.lead("_tm_first").over(Window.partitionBy(*window).orderBy("_tm_part")), end)
-    whole = F.col("_tm_sum") + F.col("_tm_last.value") * (until - F.col("_tm_last.at"))
+    whole = F.col("_tm_sum") + F.col("_tm_last") * (until - F.col("_tm_last_at"))
     return (parts.withColumn("_tm_sum", whole).groupBy(*window)
             .agg((F.first("window_start_ms") + size_ms - F.min("_tm_first")).alias("covered_ms"), F.sum("_tm_sum").alias("_tm_sum"))
             .select(*window, "covered_ms", (F.col("_tm_sum") / F.col("covered_ms")).alias(name)))
