@@ -68,9 +68,12 @@ class ByteBpe:
         """The bytes that each id stands for."""
         return [self._engine.decode_single_token_bytes(i) for i in range(self.size)]
 
-    def count(self, text: str) -> int:
-        """How many ids a whole text has, holding those of one part at a time."""
-        return sum(len(self._part(p)) for p in parts(text))
+    def lengths(self, texts: list[str]) -> list[int]:
+        """How many ids each text has, encoded as one batch."""
+        try:
+            return [len(ids) for ids in self._engine.encode_batch(texts, num_threads=1, allowed_special="all", disallowed_special=())]
+        except ValueError:  # see _part
+            return [len(self._part(text)) for text in texts]
 
 
 def load(path: str) -> ByteBpe:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_bpe import load
+from tidemark.llm.byte_bpe import load, parts
 from tidemark.llm.common import read_table
 
 BATCH_BYTES = 4 << 20
@@ -28,22 +28,40 @@ def by_bytes(texts: pa.Array, most: int) -> Iterator[pa.Array]:
         start = end
 
 
+def balanced(texts: pa.Array, most: int) -> Iterator[tuple[list[int], list[str]]]:
+    """All ``texts`` in batches of at most ``most`` bytes, or a single longer piece: the pieces, cut where no
+    token can span the cut, and the row of each."""
+    rows, pieces, size = [], [], 0
+    for row, text in enumerate(texts):
+        for piece in parts(text.as_py()):
+            length = len(piece.encode())
+            if pieces and size + length > most:
+                yield rows, pieces
+                rows, pieces, size = [], [], 0
+            rows.append(row)
+            pieces.append(piece)
+            size += length
+    if pieces:
+        yield rows, pieces
+
+
 def count_tokens(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 1024, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit``
     tokens) for every row.
 
-    Texts are encoded in batches of about equal size in bytes, long ones in pieces
-    cut where no token can span the cut, and only the lengths leave the task.
+    The encoder gets batches of about equal size in bytes, with long texts in pieces, and
+    only the lengths leave the task.
     A null text counts as empty, with no tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load(tokenizer)
         for batch in batches:
-            counts = [encoding.count(text) for texts in by_bytes(batch.column(2), batch_bytes)
-                      for text in texts.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
+            counts = np.zeros(batch.num_rows, np.int64)
+            for row, pieces in balanced(batch.column(2), batch_bytes):
+                np.add.at(counts, row, encoding.lengths(pieces))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts)],
                                              ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
