@@ -43,7 +43,7 @@ def test_byte_ids_equal_the_library(byte_library, tokenizers_dir, monkeypatch):
 
     check()
     blanks = " " * 1_500_000 + "x"  # more than the fast engine can match
-    assert encoder.count(blanks) == len(ids_of(byte_library, blanks))
+    assert encoder.lengths(["a b", blanks]) == [len(ids_of(byte_library, t)) for t in ("a b", blanks)]
 
 
 def test_word_ids_and_decoding_equal_the_library(word_library, tokenizers_dir):
