@@ -1,4 +1,4 @@
-"""The login archive, user visits and the audit of totals: late rows, stops and failed batches."""
+"""Jobs with written outputs: late rows, stops, failed batches, and outputs that are read on their own."""
 
 import os
 import tempfile
@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.jobs import archive, outputs, visits
+from tidemark.jobs import archive, lateness, outputs, records, visits
 from tidemark.sources.tables import SCHEMAS
 from tidemark.testing import compare
 
@@ -109,3 +109,25 @@ def test_empty_streams_give_empty_tables(spark):
         pq.write_table(spark.createDataFrame([], SCHEMAS[table]).toArrow(), f"{live}/{table}.parquet")
     for job in (archive.daily_login_archive, visits.user_visits, outputs.sensor_totals_audit):
         assert job(spark, live).collect() == []
+
+
+def test_late_and_on_time_readings_have_outputs_of_their_own(spark, data_root):
+    source, out = f"{data_root}/sf0.001", f"{folder()}/redirect"
+    lateness.late_reading_redirect(spark, source, out)
+    judged = lateness.judged_readings(spark, source).persist()
+    for late in (True, False):
+        got = lateness.redirected_readings(spark, out, late)
+        expected = judged.where(F.col("is_late") == late).drop("is_late")
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) != []
+    judged.unpersist()
+
+
+def test_selected_shares_are_appended_as_lines_arrive(spark, data_root):
+    source, live, out = f"{data_root}/sf0.001", folder(), f"{folder()}/selected"
+    sizes = []
+    for part in range(2):
+        land(source, live, "share_lines", part, 2)
+        got = records.share_select_where(spark, live, output=out)
+        sizes.append(got.count())
+    assert 0 < sizes[0] < sizes[1]
+    assert compare(got, records.SHARE_SELECT_WHERE_SQL, source) is None

@@ -8,7 +8,7 @@ from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
 
 NATIVE = [sensors.sensor_celsius_average, sensors.hottest_reading_so_far, sensors.count_window_sum,
           sensors.sliding_count_window_sum, sensors.gated_readings, sensors.session_sum,
-          lateness.late_reading_redirect, lateness.late_window_updates, lateness.punctuated_watermark,
+          lateness.judged_readings, lateness.late_window_updates, lateness.punctuated_watermark,
           actions.click_browse_interval_join, actions.browse_then_click, actions.browse_repeats,
           chat.keyword_rule_filter, chat.term_marking, chat.tag_split_lateral, logins.failed_login_alerts,
           records.share_total_changelog, records.student_nested_reduce, records.person_csv_query]
@@ -26,9 +26,9 @@ def test_native_jobs_have_no_python_nodes(spark, data_root, job):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-@pytest.mark.parametrize("job", [lateness.late_reading_redirect, lateness.punctuated_watermark,
+@pytest.mark.parametrize("job", [lateness.judged_readings, lateness.punctuated_watermark,
                                  sensors.hottest_reading_so_far],
-                         ids=["late_reading_redirect", "punctuated_watermark", "hottest_reading_so_far"])
+                         ids=["judged_readings", "punctuated_watermark", "hottest_reading_so_far"])
 def test_bucketed_scans_partition_windows_by_bucket(spark, data_root, job):
     spark.conf.set(ROWS_PER_BUCKET_CONF, "500")
     try:

@@ -14,6 +14,8 @@ from tidemark.functions.time import ms_to_timestamp
 from tidemark.operators.lateness import (EXPIRED, lateness_class,
                                          split_late, window_firings, with_watermark_before)
 from tidemark.operators.lateness import punctuated_watermark as marker_watermark
+from tidemark.session import fresh_path
+from tidemark.sinks.files import read_split, write_split
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["received_at", "seq"]
@@ -25,14 +27,29 @@ def _readings(spark, data_dir):
     return read_table(spark, data_dir, "sensor_readings")
 
 
-def late_reading_redirect(spark: SparkSession, data_dir: str) -> DataFrame:
+REDIRECTED = "seq long, sensor_id string, ts_ms long, temperature double"
+
+
+def judged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with ``is_late``: its event time is below the ascending
-    watermark (largest earlier event time minus 1 ms).  Main output
-    ``where(~is_late)``, side output ``where(is_late)``, both whole rows."""
+    watermark (largest earlier event time minus 1 ms)."""
     out = split_late(_readings(spark, data_dir), ARRIVAL, "ts_ms")
     return out.select("seq", "sensor_id", "ts_ms", "temperature", "is_late")
 
 
+def late_reading_redirect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write on-time readings to a main output and late ones, whole, to a side output; returns both with
+    ``is_late``.  ``redirected_readings`` reads either."""
+    output = output or fresh_path(spark, "late_redirect")
+    write_split(judged_readings(spark, data_dir), "is_late", output)
+    return read_split(spark, output, REDIRECTED, "is_late")
+
+
+def redirected_readings(spark: SparkSession, output: str, late: bool) -> DataFrame:
+    """The late or the on-time readings below ``output``."""
+    return read_split(spark, output, REDIRECTED, "is_late", late)
+
+
 # Reference formulation: the watermark before a reading as a global window.
 _MAX_BEFORE = """max(ts_ms) OVER (ORDER BY received_at, seq
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.jobs.outputs import checkpoint_of
 from tidemark.operators.parse import (accepted, parse_person_csv, parse_shares,
                                       parse_students, rejected)
 from tidemark.operators.running import retract_changelog, running_fold, running_sum
-from tidemark.sources.tables import read_table
+from tidemark.session import fresh_path
+from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.sinks import exactly_once_files
 
 # Share id selected by the SQL query of ``share_select_where``.
 SELECTED_SHARE = "shr000000"
@@ -54,12 +57,15 @@ FROM v
 
 
 def share_select_where(spark: SparkSession, data_dir: str, share_id: str = SELECTED_SHARE,
-                       view: str = "shares") -> DataFrame:
-    """Register parsed shares as a named table and select one id's rows with
-    SQL; the same statement runs unchanged on a streaming view (append mode)."""
-    accepted(shares(spark, data_dir), ["line_no", "id", "total", "per"]).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT line_no, id, total FROM {view} WHERE id = :share_id",
-                     args={"share_id": share_id})
+                       view: str = "live_share_lines", output: str | None = None) -> DataFrame:
+    """Register the live share records as a named table and append one id's rows to ``output`` as they
+    arrive, selected with SQL; returns what was appended so far."""
+    output = output or fresh_path(spark, "selected_shares")
+    live = parse_shares(stream_table(spark, data_dir, "share_lines"))
+    accepted(live, ["line_no", "id", "total", "per"]).createOrReplaceTempView(view)
+    selected = spark.sql(f"SELECT line_no, id, total FROM {view} WHERE id = :share_id", args={"share_id": share_id})
+    exactly_once_files(selected, output, checkpoint_of(output, data_dir), available_now=True).awaitTermination()
+    return spark.read.schema("line_no long, id string, total long").parquet(output)
 
 
 SHARE_SELECT_WHERE_SQL = _SHARES + "SELECT line_no, id, total FROM v WHERE id = 'shr000000'"

@@ -52,6 +52,19 @@ def write_csv(df: DataFrame, output: str) -> str:
     return publish(df, output, lambda w, p: w.options(**opts).csv(p))
 
 
+def write_split(df: DataFrame, flag: str, output: str) -> str:
+    """Write the rows of ``df`` to two outputs in one pass, by the boolean column ``flag``, and commit both
+    together.  ``read_split`` reads them."""
+    return publish(df, output, lambda w, p: w.partitionBy(flag).parquet(p))
+
+
+def read_split(spark: SparkSession, output: str, schema: str, flag: str, value: bool | None = None) -> DataFrame:
+    """The rows that ``write_split`` wrote where ``flag`` is ``value``, or those of both outputs.  Only the files asked
+    for are read."""
+    rows = spark.read.schema(f"{schema}, {flag} boolean").parquet(current_folder(spark, output))
+    return rows if value is None else rows.where(F.col(flag) == value).drop(flag)
+
+
 def write_routed(df: DataFrame, flag: str, main_output: str, side_output: str) -> tuple[str, str]:
     """Write every row to the main output and the rows with ``flag`` true to a
     side output, from one computation of ``df`` (persisted between the two
