@@ -8,6 +8,7 @@ from tidemark.jobs import outputs
 from tidemark.jobs.chat import word_occurrence_counts
 from tidemark.jobs.live import share_ranking
 from tidemark.jobs.sensors import sensor_celsius_average
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.tables import read_table
 from tidemark.testing import normalized_rows, spark_rows
 
@@ -85,6 +86,13 @@ def test_windows_open_at_the_end_of_input_are_reported(spark, data_root, place):
     assert live.count() == whole.count()
 
 
+def test_a_table_of_windows_is_written_once_for_one_batch_of_input(spark, data_root, place):
+    before = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    outputs.streaming_window_average(spark, f"{data_root}/sf0.001", f"{place}/avg")
+    assert len(KeyedTable(spark, f"{place}/avg", ["query", "sensor_id", "window_start"]).versions()) == 1
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == before
+
+
 def test_a_rerun_of_the_partition_writer_replaces_its_output(spark, data_root, place):
     path = f"{data_root}/sf0.001"
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")

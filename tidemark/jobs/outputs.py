@@ -23,7 +23,8 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.writers import JsonLinesWriter, write_partitions
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
 from tidemark.streaming.checkpoints import aggregates_in_checkpoint
-from tidemark.streaming.sinks import by_query, exactly_once_files, latest_per_key, upsert_stream
+from tidemark.streaming.sinks import (STATE_ON_DISK, by_query, exactly_once_files, latest_per_key, session_settings,
+                                      upsert_stream)
 
 
 def checkpoint_of(output: str, data_dir: str) -> str:
@@ -242,7 +243,8 @@ def streaming_window_average(spark: SparkSession, data_dir: str, output: str | N
            .select("sensor_id", F.col("w.start").alias("window_start"),
                    F.col("w.end").alias("window_end"), "readings", "celsius_sum"))
     table = KeyedTable(spark, output, ["query", "sensor_id", "window_start"], keep_versions=2)
-    q = upsert_stream(agg, table, checkpoint, prepare=by_query, output_mode="update", available_now=True)
+    with session_settings(spark, STATE_ON_DISK):
+        q = upsert_stream(agg, table, checkpoint, prepare=by_query, output_mode="update", available_now=True, one_per_key=True)
     q.awaitTermination()
     return (table.read().groupBy("sensor_id", "window_start", "window_end")
             .agg(F.sum("readings").alias("readings"), (F.sum("celsius_sum") / F.sum("readings")).alias("avg_celsius")))

@@ -64,9 +64,12 @@ class KeyedTable:
         return (rows.groupBy(*self.keys).agg(best.alias("_tm_row"))
                 .select(*self.keys, "_tm_row.*").select(*cols))
 
-    def upsert(self, updates: DataFrame, version: int | None = None, tag: str = "") -> bool:
+    def upsert(self, updates: DataFrame, version: int | None = None, tag: str = "", one_per_key: bool = False) -> bool:
         """Merge ``updates`` into the table as ``version``, by default the next one.
 
+        With ``one_per_key`` the caller states that ``updates`` hold each key once, so
+        that the first ones are written as they are, without a shuffle.
+
         Returns False (and writes nothing) when ``version``, or the micro-batch named
         ``tag``, is already committed, which makes a replayed batch harmless.
         """
@@ -77,13 +80,16 @@ class KeyedTable:
         if version is None:
             version = log.next_version()
         earlier = [v for v in commits if v < version]
-        rank_cols = [F.col(c) for c in self.order] if self.order else []
-        merged = updates.withColumn("_tm_src", F.lit(1))
-        if earlier:
-            base = self.spark.read.parquet(f"{self.path}/{commits[max(earlier)]}")
-            merged = base.select(*updates.columns).withColumn("_tm_src", F.lit(0)).unionByName(merged)
-        rank = [*rank_cols, F.col("_tm_src")] if self.order else [F.col("_tm_src"), *rank_cols]
-        snapshot = self._winner(merged, rank)
+        if one_per_key and not earlier:
+            snapshot = updates
+        else:
+            rank_cols = [F.col(c) for c in self.order] if self.order else []
+            merged = updates.withColumn("_tm_src", F.lit(1))
+            if earlier:
+                base = self.spark.read.parquet(f"{self.path}/{commits[max(earlier)]}")
+                merged = base.select(*updates.columns).withColumn("_tm_src", F.lit(0)).unionByName(merged)
+            rank = [*rank_cols, F.col("_tm_src")] if self.order else [F.col("_tm_src"), *rank_cols]
+            snapshot = self._winner(merged, rank)
         folder = unique_folder("snapshot", version, tag)
         snapshot.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         log.commit(version, folder)
