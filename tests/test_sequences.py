@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequences import Stage, find_sequences
+from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
 
 
 def kind(letters):
@@ -83,3 +84,19 @@ def test_a_pattern_needs_something_to_match(spark):
         find_sequences(df, ["user"], ["t"], [Stage("a", kind("a"), optional=True)], ["t"])
     with pytest.raises(ValueError):
         find_sequences(df, ["user"], ["t"], [Stage("a", kind("a"), times=(0, 2))], ["t"])
+
+
+def test_only_keys_of_several_buckets_are_cut(spark):
+    rows = [(user, t) for user in range(20) for t in range(3)]
+    stages = [Stage("a", F.col("t") == 0), Stage("b", F.col("t") == 2, strict=False)]
+
+    def search(rows):
+        found = find_sequences(spark.createDataFrame(rows, "user long, t long"), ["user"], ["t"], stages, ["t"])
+        return found.count(), "Join" in found._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "5")
+    try:
+        assert search(rows) == (20, False)
+        assert search(rows + [(0, t) for t in range(3, 30)]) == (20, True)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

@@ -73,7 +73,7 @@ def find_sequences(df: DataFrame, keys: list[str], order: list[str], stages: lis
     own = [f"_tm_is{i}" for i in range(len(stages))]
     rows = df.select(*dict.fromkeys([*keys, *order, *fields]),
                      *[F.coalesce(s.condition, F.lit(False)).alias(c) for s, c in zip(stages, own)])
-    inp: OrderedInput = ordered(rows, order)
+    inp: OrderedInput = ordered(rows, order, keys)
     here = F.struct(*fields)
     kind = rows.select(here).schema[0].dataType.simpleString()
     nothing = F.struct(*[F.lit(None).cast(f"struct<count:int,first:{kind},last:{kind}>").alias(f"s{i}") for i in range(len(stages))])

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_tm_bucket"
 KEY = "_tm_key"
+WHOLE = -1  # the bucket of keys that are not cut
 # Rows per bucket; inputs of at most this many rows take a single bucket.
 ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -64,6 +65,23 @@ class Agg:
     value: Column
 
 
+def rows_per_bucket(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "0") or 0) or DEFAULT_ROWS_PER_BUCKET
+
+
+def spread(df: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+    """Deal ``df`` by ``keys`` to so many tasks that each gets at most about one bucket of rows.
+
+    Aggregates and windows by ``keys`` then need no more memory a task as the input grows,
+    whatever the number of shuffle partitions.  ``rows`` is the size of ``df``, counted if
+    not given.  An input of at most one bucket stays as it is.
+    """
+    parts = math.ceil((df.count() if rows is None else rows) / rows_per_bucket(df))
+    if parts <= 1:
+        return df
+    return df.repartition(max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None) -> list[float]:
     """Where to cut ``df`` by ``key`` into buckets of about ``rows_per`` rows.
 
@@ -71,7 +89,7 @@ def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None) -> li
     sample of the key into that many parts, and each part's smallest value is a
     bound.  Bounds only decide which task handles a row, never a result.
     """
-    per = rows_per or int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "0") or 0) or DEFAULT_ROWS_PER_BUCKET
+    per = rows_per or rows_per_bucket(df)
     keys = df.select(key.alias("k"))
     rows = keys.count()
     wanted = math.ceil(rows / per)
@@ -87,19 +105,30 @@ def _numeric(col: Column, is_timestamp: bool) -> Column:
 
 
 def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: bool = False,
-                rows_per: int | None = None) -> OrderedInput:
+                rows_per: int | None = None, keys: list[str] | None = None) -> OrderedInput:
     """Attach order buckets to ``df``.
 
     ``order`` lists columns that give the processing order; buckets are ranges
-    of the first one, so rows equal in it always share a bucket.
+    of the first one, so rows equal in it always share a bucket.  With ``keys``, for scans
+    by these keys only, keys of at most one bucket of rows stay whole, in bucket ``WHOLE``.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     desc = [c.desc() for c in cols]
     asc = [c.asc() for c in cols]
     key = _numeric(cols[0], lead_is_timestamp).cast("double")
-    splits = bucket_bounds(df, key, rows_per)
-    if not splits:
-        return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
+    if keys:
+        per = rows_per or rows_per_bucket(df)
+        sizes = df.groupBy(F.struct(*keys).alias(KEY)).agg(F.count(F.lit(1)).alias("_tm_rows"))
+        rows, most = sizes.agg(F.sum("_tm_rows"), F.max("_tm_rows")).first()
+        if (most or 0) <= per:
+            return OrderedInput(spread(df, keys, rows or 0).withColumn(BUCKET, F.lit(WHOLE)), asc, 1, desc, cols[0])
+        large = F.broadcast(sizes.where(F.col("_tm_rows") > per).select(KEY, F.lit(True).alias("_tm_large")))
+        df = df.withColumn(KEY, F.struct(*keys)).join(large, KEY, "left").drop(KEY)
+        splits = bucket_bounds(df.where("_tm_large"), key, rows_per)
+    else:
+        splits = bucket_bounds(df, key, rows_per)
+        if not splits:
+            return OrderedInput(df.withColumn(BUCKET, F.lit(0)), asc, 1, desc, cols[0])
     from pyspark.ml.feature import Bucketizer
 
     tmp = "_tm_bucket_key"
@@ -107,6 +136,9 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
                             outputCol=BUCKET, handleInvalid="keep")
     out = (bucketizer.transform(df.withColumn(tmp, F.coalesce(key, F.lit(-math.inf))))
            .withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp))
+    if keys:
+        out = out.withColumn(BUCKET, F.when(F.col("_tm_large"), F.col(BUCKET)).otherwise(WHOLE)).drop("_tm_large")
+        return OrderedInput(out, asc, len(splits) + 2, desc, cols[0])
     return OrderedInput(out, asc, len(splits) + 1, desc, cols[0])
 
 
