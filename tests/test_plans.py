@@ -3,8 +3,9 @@ put a whole table into a single-partition window once the input spans buckets.""
 
 import pytest
 
-from tidemark.jobs import actions, chat, lateness, logins, records, sensors
+from tidemark.jobs import actions, alerts, chat, lateness, logins, records, sensors
 from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
+from tidemark.testing import normalized_rows, spark_rows
 
 NATIVE = [sensors.sensor_celsius_average, sensors.hottest_reading_so_far, sensors.count_window_sum,
           sensors.sliding_count_window_sum, sensors.gated_readings, sensors.session_sum,
@@ -56,3 +57,15 @@ def test_hourly_summary_combines_before_its_first_shuffle(spark, data_root):
     plan = _plan(sensors.hourly_sensor_summary(spark, f"{data_root}/sf0.001"))
     first = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "HashAggregate(keys=[sensor_id" in first and "REPARTITION" not in plan
+
+
+@pytest.mark.parametrize("job", [alerts.corrected_sensor_averages], ids=["corrected_sensor_averages"])
+def test_tasks_do_not_grow_with_the_input(spark, data_root, job):
+    whole = normalized_rows(spark_rows(job(spark, f"{data_root}/sf0.001")))
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "20")
+    try:
+        dealt = job(spark, f"{data_root}/sf0.001")
+        assert dealt.rdd.getNumPartitions() >= len(whole) / 20 > 8
+        assert normalized_rows(spark_rows(dealt)) == whole
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

@@ -16,7 +16,7 @@ from tidemark.jobs.outputs import checkpoint_of
 from tidemark.jobs.sensors import celsius
 from tidemark.operators._order import ordered
 from tidemark.operators.lateness import max_before
-from tidemark.plans.scan import Agg, prefix_scan
+from tidemark.plans.scan import Agg, prefix_scan, spread
 from tidemark.session import fresh_path
 from tidemark.sinks.commits import batch_tag
 from tidemark.sinks.keyed_table import KeyedTable
@@ -108,8 +108,8 @@ def _passed(newest_ms: int | None) -> Column:
     return F.coalesce(F.col("start_ms") + (HOUR_MS - 1) <= F.lit(newest_ms).cast("long") - (DELAY_MS + 1), F.lit(False))
 
 
-def _hourly_averages(sums: DataFrame) -> DataFrame:
-    hours = sums.groupBy("sensor_id", "start_ms").agg(*[F.sum(c).alias(c) for c in ("on_time", "on_time_sum", "late", "late_sum")])
+def _hourly_averages(sums: DataFrame, rows: int) -> DataFrame:
+    hours = spread(sums, ["sensor_id", "start_ms"], rows).groupBy("sensor_id", "start_ms").agg(*[F.sum(c).alias(c) for c in ("on_time", "on_time_sum", "late", "late_sum")])
     together = F.coalesce("on_time_sum", F.lit(0.0)) + F.coalesce("late_sum", F.lit(0.0))
     return hours.where("on_time + late > 0").select(
         "sensor_id", ms_to_timestamp("start_ms").alias("window_start"), F.col("on_time").alias("on_time_readings"),
@@ -141,7 +141,7 @@ def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str |
         try:
             late_rows.write(rows.where("late AND temperature IS NOT NULL").select(*batch.columns), batch_id)
             on_time, late = F.when(~F.col("late"), celsius()), F.when(F.col("late"), celsius())
-            sums.write(rows.groupBy("sensor_id", "start_ms").agg(
+            sums.write(spread(rows, ["sensor_id", "start_ms"]).groupBy("sensor_id", "start_ms").agg(
                 F.count(on_time).alias("on_time"), F.sum(on_time).alias("on_time_sum"), F.count(late).alias("late"),
                 F.sum(late).alias("late_sum"), F.max("ts_ms").alias("newest_ms")), batch_id)
             parts = sums.read()
@@ -149,7 +149,8 @@ def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str |
             # a table without any version gets all closed hours
             before = None if published.latest_version() is None else newest
             changed = closed.where(~_passed(before)).select("start_ms").union(rows.where("late").select("start_ms")).distinct()
-            published.upsert(_hourly_averages(closed.join(changed, "start_ms", "left_semi")), tag=tag)
+            changed_hours = closed.join(F.broadcast(changed), "start_ms", "left_semi")
+            published.upsert(_hourly_averages(changed_hours, parts.count()), tag=tag, one_per_key=True)
         finally:
             rows.unpersist()
 
@@ -157,7 +158,7 @@ def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str |
     parts = sums.read()
     if closed_only:
         parts = parts.where(_passed(parts.agg(F.max("newest_ms")).first()[0]))
-    return _hourly_averages(parts)
+    return _hourly_averages(parts, parts.count())
 
 
 CORRECTED_SENSOR_AVERAGES_SQL = """

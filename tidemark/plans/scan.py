@@ -183,7 +183,8 @@ def prefix_scan(inp: OrderedInput, keys: list[str], aggs: list[Agg], *,
     # and joins them too, while window, totals and join share one partitioning
     key = [F.struct(*keys).alias(KEY)] if keys else []
     kcol = [KEY] if keys else []
-    keyed = df.select("*", *key)
+    # without keys, each bucket has a task of its own, whatever the number of shuffle partitions
+    keyed = df.select("*", *key) if keys else df.repartitionById(inp.buckets, F.col(BUCKET))
     local_w = (Window.partitionBy(*kcol, BUCKET).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local = keyed.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(f"_l_{a.name}")
