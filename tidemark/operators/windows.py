@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import align_ms, floor_div, ms_to_timestamp
 from tidemark.operators._order import ordered, reuse
-from tidemark.plans.scan import BUCKET, Agg, prefix_scan
+from tidemark.plans.scan import BUCKET, Agg, prefix_scan, spread
 
 
 def with_tumbling(df: DataFrame, ts_ms: str, size_ms: int,
@@ -36,7 +36,8 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
                       aggs: list[Column]) -> DataFrame:
     """Group by key and sliding window of ``size_ms`` starting every ``slide_ms``.
 
-    Each row is copied to the ``ceil(size / slide)`` windows that hold it.
+    Each row is copied to the ``ceil(size / slide)`` windows that hold it.  Copies of a large
+    input are dealt to tasks of a bounded size before they are grouped.
     """
     per_row = -(-size_ms // slide_ms)
     last_start = align_ms(F.col(ts_ms), slide_ms)
@@ -45,6 +46,7 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
     starts = F.array(*[last_start - F.lit(i * slide_ms) for i in range(per_row)])
     exploded = df.withColumn("_tm_ws", F.explode(starts)).where(
         F.col(ts_ms) < F.col("_tm_ws") + size_ms)
+    exploded = spread(exploded, [*keys, "_tm_ws"], df.count() * per_row)
     out = exploded.groupBy(*keys, "_tm_ws").agg(*aggs)
     return out.select(*keys, ms_to_timestamp(F.col("_tm_ws")).alias("window_start"),
                       ms_to_timestamp(F.col("_tm_ws") + size_ms).alias("window_end"),
