@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.user import apply_row_function, map_with_setup, running_reduce
+from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
 
 
 @pytest.fixture
@@ -77,3 +78,14 @@ def test_largest_rise_needs_no_neighbours(spark, buckets):
     df = spark.createDataFrame(list(enumerate([50.0, 40.0, 45.0, 30.0, 38.0, 60.0])), "seq long, t double").withColumn("k", F.lit("s"))
     got = running_reduce(df, ["k"], ["seq"], {"lowest": F.col("t"), "highest": F.col("t"), "largest_rise": F.lit(0.0)}, widest_rise)
     assert [r.largest_rise for r in got.orderBy("seq").collect()] == [0, 0, 5, 5, 8, 30]
+
+
+def test_keys_of_one_bucket_are_reduced_once(spark):
+    df = spark.createDataFrame([(k, t) for k in range(6) for t in range(4)], "k long, t long")
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "4")
+    try:
+        got = running_reduce(df, ["k"], ["t"], {"total": F.col("t")}, lambda a, b: {"total": a["total"] + b["total"]})
+        assert got._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+        assert sorted((r.t, r.total) for r in got.collect()) == sorted([(0, 0), (1, 1), (2, 3), (3, 6)] * 6)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

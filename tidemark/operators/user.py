@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.operators._order import ordered
-from tidemark.plans.scan import BUCKET, KEY
+from tidemark.plans.scan import BUCKET, KEY, WHOLE, spread
 
 
 def apply_row_function(df: DataFrame, fn: Callable, schema: str | StructType, kind: str = "map") -> DataFrame:
@@ -77,17 +77,22 @@ def _reduce_in_order(df: DataFrame, within: list[str], order: list[Column], fn:
     placed = df.withColumn("_tm_at", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     out = to_arrow_schema(placed.schema)
     at = out.get_field_index("_tm_value")
+    kind = out.field(at).type
+    names = [f.name for f in kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far = None
         for batch in batches:
-            made = []
-            for number, value, carry in zip(*(batch[c].to_pylist() for c in ("_tm_at", "_tm_value", "_tm_carry"))):
+            made, carries = [], batch["_tm_carry"]
+            # field by field, which is several times faster than structs as a whole
+            values = (dict(zip(names, v)) for v in zip(*(f.to_pylist() for f in batch["_tm_value"].flatten())))
+            for i, (number, value) in enumerate(zip(batch["_tm_at"].to_pylist(), values)):
                 if number == 1:
-                    so_far = carry
+                    so_far = carries[i].as_py()
                 so_far = value if so_far is None else fn(so_far, value)
                 made.append(so_far)
-            yield batch.set_column(at, batch.schema.field(at), pa.array(made, batch.schema.field(at).type))
+            reduced = [pa.array([m[f.name] for m in made], f.type) for f in kind]
+            yield batch.set_column(at, batch.schema.field(at), pa.StructArray.from_arrays(reduced, fields=list(kind)))
 
     return placed.mapInArrow(run, placed.schema)
 
@@ -101,13 +106,14 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], start: dict
     be associative, but the order of its arguments may matter.  So a hot key is cut into order buckets: each
     is reduced on its own, and then once more from the reduction of the buckets before it.
     """
-    inp = ordered(df, order)
+    inp = ordered(df, order, keys)
     value = F.struct(*[column.alias(name) for name, column in start.items()])
     rows = inp.df.select("*", F.struct(*keys).alias(KEY), value.alias("_tm_value"))
     nothing = F.lit(None).cast(rows.schema["_tm_value"].dataType).alias("_tm_carry")
-    group = [KEY, BUCKET]
+    group = [KEY, BUCKET] if inp.buckets > 1 else keys
     if inp.buckets > 1:
-        ends = (_reduce_in_order(rows.select(*group, *dict.fromkeys(order), "_tm_value", nothing), group, inp.order, fn)
+        rows = spread(rows, group)
+        ends = (_reduce_in_order(rows.where(F.col(BUCKET) != WHOLE).select(*group, *dict.fromkeys(order), "_tm_value", nothing), group, inp.order, fn)
                 .groupBy(*group).agg(F.max_by("_tm_value", "_tm_at").alias("_tm_value")))
         through = _reduce_in_order(ends.select("*", nothing), [KEY], [F.col(BUCKET)], fn)
         before = F.lag("_tm_value").over(Window.partitionBy(KEY).orderBy(BUCKET))
