@@ -59,8 +59,8 @@ def test_hourly_summary_combines_before_its_first_shuffle(spark, data_root):
     assert "HashAggregate(keys=[sensor_id" in first and "REPARTITION" not in plan
 
 
-@pytest.mark.parametrize("job", [sensors.sliding_window_counts, alerts.corrected_sensor_averages],
-                         ids=["sliding_window_counts", "corrected_sensor_averages"])
+@pytest.mark.parametrize("job", [sensors.sliding_window_counts, sensors.hourly_sensor_summary, alerts.corrected_sensor_averages],
+                         ids=["sliding_window_counts", "hourly_sensor_summary", "corrected_sensor_averages"])
 def test_tasks_do_not_grow_with_the_input(spark, data_root, job):
     whole = normalized_rows(spark_rows(job(spark, f"{data_root}/sf0.001")))
     spark.conf.set(ROWS_PER_BUCKET_CONF, "20")

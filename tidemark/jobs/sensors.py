@@ -16,6 +16,7 @@ from tidemark.operators.running import running_extreme, running_max_by
 from tidemark.operators.user import running_reduce
 from tidemark.operators.windows import (session_aggregate, sliding_aggregate, time_weighted_mean,
                                         tumbling_aggregate, window_listing)
+from tidemark.plans.scan import spread
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["received_at", "seq"]
@@ -51,13 +52,15 @@ def hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count, min, max and mean Celsius per sensor; re-deliveries (equal
     sensor, event time and temperature) count once."""
     df = readings(spark, data_dir).where(F.col("temperature").isNotNull())
-    # both aggregates combine on the map side, so a hot sensor-hour arrives merged
-    hourly = df.select("sensor_id", "ts_ms", "temperature", align_ms(F.col("ts_ms"), 3_600_000).alias("_h"))
-    distinct = hourly.distinct()
-    out = distinct.groupBy("sensor_id", "_h").agg(F.count(F.lit(1)).alias("measurements"),
-                                                 F.min(celsius()).alias("min_celsius"),
-                                                 F.max(celsius()).alias("max_celsius"),
-                                                 F.avg(celsius()).alias("avg_celsius"))
+    # a busy sensor-hour is cut into minutes, which are merged where they are before the hours meet
+    minutes = df.select("sensor_id", "ts_ms", "temperature", align_ms(F.col("ts_ms"), 60_000).alias("_m"))
+    distinct = spread(minutes, ["sensor_id", "_m"]).distinct()
+    parts = distinct.groupBy("sensor_id", "_m").agg(F.count(F.lit(1)).alias("n"), F.min(celsius()).alias("low"),
+                                                    F.max(celsius()).alias("high"), F.sum(celsius()).alias("total"))
+    hours = parts.select("*", align_ms(F.col("_m"), 3_600_000).alias("_h")).drop("_m")
+    out = spread(hours, ["sensor_id", "_h"], df.count()).groupBy("sensor_id", "_h").agg(
+        F.sum("n").alias("measurements"), F.min("low").alias("min_celsius"), F.max("high").alias("max_celsius"),
+        (F.sum("total") / F.sum("n")).alias("avg_celsius"))
     return out.select("sensor_id", ms_to_timestamp("_h").alias("hour_start"), "measurements",
                       "min_celsius", "max_celsius", "avg_celsius")
 
