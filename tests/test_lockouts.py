@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tidemark.jobs import lockouts
 from tidemark.jobs.logins import login_event_parse
@@ -74,6 +75,67 @@ def test_late_attempts_and_restarts_change_nothing(spark):
     assert all(r["count"] == 1 for r in reports if r.status == "ended") and {r[0] for r in expected[:-3]} <= ended
 
 
+def test_a_user_costs_one_read_and_one_write_of_state():
+    calls = []
+
+    class State:
+        value = None
+
+        def get(self):
+            calls.append("get")
+            return self.value
+
+        def update(self, value):
+            calls.append("update")
+            self.value = value
+
+        def clear(self):
+            calls.append("clear")
+            self.value = None
+
+    class Handle:
+        def getValueState(self, name, schema):
+            return State()
+
+        def registerTimer(self, at):
+            calls.append("timer")
+
+    processor = lockouts.Lockouts()
+    processor.init(Handle())
+    begun = list(processor._judge("u", [(s * 1000, s, "fail") for s in (0, 10, 20, 30)], 0))
+    assert [(r.line_no, r.refused, r.status) for r in begun] == [(20, 1, "locked")]
+    assert sorted(calls) == ["get", "timer", "update"]
+    ended = list(processor._judge("u", [], 920_000))
+    assert [(r.line_no, r.refused, r.status, r.version) for r in ended] == [(20, 1, "ended", 2)]
+    assert calls[3:] == ["get", "update"]
+
+
+def test_a_checkpoint_with_three_states_a_user_is_resumed(spark, monkeypatch):
+    class Earlier(StatefulProcessor):
+        """Keeps attempts as an earlier release did, without judging them."""
+
+        def __init__(self, resumed):
+            pass
+
+        def init(self, handle):
+            self.final = handle.getValueState("final", "failures array<long>, lock array<long>, version long")
+            self.waiting = handle.getListState("waiting", "time long, line long, kind string")
+            self.reported = handle.getMapState("reported", "line long", "lock array<long>")
+
+        def handleInputRows(self, key, rows, timerValues):
+            self.final.update(([], None, 0))
+            self.waiting.put([(r.time, r.line_no, r.type) for r in rows])
+            return iter([])
+
+    folder, out = (tempfile.mkdtemp(prefix="tidemark-lockouts-") for _ in range(2))
+    land(folder, 0, [(0, "u", "fail", 0), (1, "u", "fail", 10)])
+    with monkeypatch.context() as patch:
+        patch.setattr(lockouts, "Lockouts", Earlier)
+        assert rows(lockouts.login_lockouts(spark, folder, f"{out}/reports")) == []
+    land(folder, 1, [(2, "u", "fail", 20), (3, "u", "success", 30), (4, "v", "fail", 30)])
+    assert rows(lockouts.login_lockouts(spark, folder, f"{out}/reports")) == [(2, "u", 20, 1, 1)]
+
+
 def test_whole_log(spark, data_root):
     events = login_event_parse(spark, f"{data_root}/sf0.001").select(
         "user_id", F.unix_seconds("event_time") - int(START.timestamp()), "line_no", "type").collect()

login_lockouts: keep what is known of a user in one state value

Symptom: Python workers took most of the CPU time, and most of it went into calls from Python to Spark's state store.
Evidence: A profile over 399,859 attempts of about 40,000 users counted 349,570 state messages: three states were read and two written for each user, and every kept attempt was serialized on its own.
Fix: The failures, last lock, reported locks and kept attempts of a user are one state value, read once and written once. The states of a checkpoint written before are moved into it when the stream is resumed.
Effect: at 1 GB of input CPU 1441 -> 1235 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5957 -> 4390 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1725 -> 1187 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -12,6 +12,7 @@ from tidemark.functions.time import ms_to_timestamp
 from tidemark.jobs.outputs import checkpoint_of
 from tidemark.operators.parse import accepted, parse_login
 from tidemark.session import fresh_path
+from tidemark.sinks import fs
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.processors import named_states, process_keys
 from tidemark.streaming.sinks import exactly_once_files
@@ -23,6 +24,9 @@ LOCKED_MS = 15 * 60_000
 Lock = tuple[int, int, int, int]  # line that began it, its time, refused attempts, those that would have succeeded
 REPORT = "user_id string, line_no long, locked_ms long, refused long, refused_successes long, status string, version long"
 Report = Row(*(field.split()[0] for field in REPORT.split(", ")))
+# failures in a row and last lock of a user's final attempts, last version, reported locks, and the attempts after the final ones
+KNOWN = ("failures array<long>, lock array<long>, version long, reported array<array<long>>, "
+         "times array<long>, lines array<long>, kinds array<string>")
 
 
 def follow(failures: list[int], lock: Lock | None, attempts: Iterable[tuple[int, int, str]]) -> tuple[list[int], list[Lock]]:
@@ -41,26 +45,48 @@ def follow(failures: list[int], lock: Lock | None, attempts: Iterable[tuple[int,
     return failures[1 - FAILURES:], locks
 
 
+def _columns(attempts: list[tuple]) -> list[list]:
+    return [[a[i] for a in attempts] for i in range(3)]
+
+
 class Lockouts(StatefulProcessor):
     """Reports a user's locks as they begin, change through late attempts, and end.
 
     Attempts that the watermark has passed are final: they are folded into the failures in a row and
     the last lock.  Later ones are kept, since an attempt may still arrive between them, and are
     judged again when one does.  Each lock has a timer at its end.
+
+    Every access to a state is a call from Python to Spark, which costs more than judging most users.
+    So all that is known of a user is one value.  ``resumed`` tells that the checkpoint may be of a
+    release that kept three states for a user; these are moved.
     """
 
+    def __init__(self, resumed: bool = False):
+        self.resumed = resumed
+
     def init(self, handle) -> None:
         self.handle = handle
-        self.final = handle.getValueState("final", "failures array<long>, lock array<long>, version long")
-        self.waiting = handle.getListState("waiting", "time long, line long, kind string")
-        self.reported = handle.getMapState("reported", "line long", "lock array<long>")
+        self.known = handle.getValueState("known", KNOWN)
+        if self.resumed:
+            self.final = handle.getValueState("final", "failures array<long>, lock array<long>, version long")
+            self.waiting = handle.getListState("waiting", "time long, line long, kind string")
+            self.reported = handle.getMapState("reported", "line long", "lock array<long>")
+
+    def _recall(self) -> tuple:
+        known = self.known.get()
+        if known is None and self.resumed and (final := self.final.get()):
+            waiting = list(self.waiting.get())
+            known = (*final, [v[0] for _, v in self.reported.iterator()], *_columns(waiting))
+            for state in (self.final, self.waiting, self.reported):
+                state.clear()
+        return known or ([], None, 0, [], [], [], [])
 
     def _judge(self, user: str, new: list[tuple], watermark: int) -> Iterator[Row]:
-        failures, lock, version = self.final.get() if self.final.exists() else ([], None, 0)
+        failures, lock, version, reported, *kept = self._recall()
         lock = tuple(lock) if lock else None
-        waiting = sorted([*(tuple(r) for r in self.waiting.get()), *new])
+        waiting = sorted([*zip(*kept), *new])
         found = {k[0]: k for k in follow(failures, lock, waiting)[1]}
-        reported = {k[0]: tuple(v[0]) for k, v in self.reported.iterator()}
+        reported = {k[0]: tuple(k) for k in reported}
         for line in sorted(reported.keys() | found.keys()):
             now = found.get(line)
             over = now is not None and now[1] + LOCKED_MS <= watermark
@@ -70,20 +96,20 @@ class Lockouts(StatefulProcessor):
             status = "withdrawn" if now is None else "ended" if over else "locked"
             yield Report(user, *(now or reported[line]), status, version)
             if now is None or over:
-                self.reported.removeKey((line,))
+                reported.pop(line, None)
             else:
                 if line not in reported:
                     self.handle.registerTimer(now[1] + LOCKED_MS)
-                self.reported.updateValue((line,), (list(now),))
+                reported[line] = now
         past = [a for a in waiting if a[0] < watermark]
         failures, locks = follow(failures, lock, past)
         # a lock that has ended and been reported is over for good
         lock = locks[-1] if locks and locks[-1][1] + LOCKED_MS > watermark else None
-        self.final.update((failures, list(lock) if lock else None, version))
-        if len(past) < len(waiting):
-            self.waiting.put(waiting[len(past):])
+        waiting = waiting[len(past):]
+        if version or failures or waiting:
+            self.known.update((failures, list(lock) if lock else None, version, [list(k) for k in reported.values()], *_columns(waiting)))
         else:
-            self.waiting.clear()
+            self.known.clear()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         yield from self._judge(key[0], [(r.time, r.line_no, r.type) for r in rows], timerValues.getCurrentWatermarkInMs())
@@ -105,9 +131,11 @@ def login_lockouts(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or fresh_path(spark, "login_lockouts")
     log = parse_login(stream_table(spark, data_dir, "login_log", max_files_per_trigger), trailing_commas=True)
     attempts = accepted(log, ["user_id", "line_no", "type", "event_time"]).withColumn("time", F.unix_millis("event_time"))
-    reports = process_keys(attempts.withWatermark("event_time", lateness), ["user_id"], Lockouts(), REPORT)
+    checkpoint = checkpoint_of(output, data_dir)
+    processor = Lockouts(resumed=fs.exists(spark, f"{checkpoint}/metadata"))
+    reports = process_keys(attempts.withWatermark("event_time", lateness), ["user_id"], processor, REPORT)
     with named_states(spark):
-        query = exactly_once_files(reports, output, checkpoint_of(output, data_dir), available_now=True)
+        query = exactly_once_files(reports, output, checkpoint, available_now=True)
     query.awaitTermination()
     last = spark.read.schema(REPORT).parquet(output).groupBy("user_id", "line_no").agg(
         F.max_by(F.struct("locked_ms", "refused", "refused_successes", "status"), "version").alias("r"))
