@@ -56,6 +56,17 @@ def test_late_readings_correct_the_published_average(spark, landed):
     assert [r.on_time_readings for r in closed.collect()] == [3]
     published = KeyedTable(spark, f"{out}/published", ["sensor_id", "window_start"])
     assert published.read().collect() == closed.collect()
+    # closed hours are taken from there, not averaged again
+    assert set(closed.inputFiles()) == set(published.read().inputFiles())
+
+
+def test_odd_readings_count_whether_their_hour_is_closed_or_open(spark, landed):
+    readings = [(None, 0, 32.0), ("a", None, 50.0), ("a", 1, None), (None, 2, 50.0), ("b", HOUR + 5_000, 41.0), ("b", HOUR + 5_000, 41.0),
+                (None, HOUR, 32.0), ("a", None, None)]
+    got = corrected_sensor_averages(spark, landed(readings), max_files_per_trigger=1)
+    assert {(r.sensor_id, r.window_start and r.window_start.timestamp(), r.on_time_readings, r.late_readings, round(r.corrected_celsius, 6))
+            for r in got.collect()} == {(None, 0, 2, 0, 5.0), ("a", None, 1, 0, 10.0), ("b", 3600, 2, 0, 5.0), (None, 3600, 1, 0, 0.0)}
+    assert got.count() == 4
 
 
 def test_an_average_is_published_when_its_hour_closes_and_again_when_corrected(spark, landed, monkeypatch):

@@ -2,9 +2,10 @@
 put a whole table into a single-partition window once the input spans buckets."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import actions, alerts, chat, lateness, logins, records, sensors
-from tidemark.plans.scan import ROWS_PER_BUCKET_CONF
+from tidemark.plans.scan import ROWS_PER_BUCKET_CONF, Agg, order_input, prefix_scan
 from tidemark.testing import normalized_rows, spark_rows
 
 NATIVE = [sensors.sensor_celsius_average, sensors.hottest_reading_so_far, sensors.count_window_sum,
@@ -70,3 +71,12 @@ def test_tasks_do_not_grow_with_the_input(spark, data_root, job):
         assert normalized_rows(spark_rows(dealt)) == whole
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+def test_only_totals_of_buckets_are_dealt_beside_the_rows_of_a_global_scan(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(12)], "seq long, v long")
+    inp = order_input(df, ["seq"], rows_per=3)
+    assert inp.buckets > 1
+    got = prefix_scan(inp, [], [Agg("most", "max", F.col("v"))])
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    assert [r.most for r in got.orderBy("seq").collect()] == [0, 1, 2, 3, 4, 5, 6, 6, 6, 6, 6, 6]

@@ -6,7 +6,7 @@ results do not depend on where batches are cut, and no key's rows meet in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import align_ms, ms_to_timestamp
@@ -108,6 +108,10 @@ def _passed(newest_ms: int | None) -> Column:
     return F.coalesce(F.col("start_ms") + (HOUR_MS - 1) <= F.lit(newest_ms).cast("long") - (DELAY_MS + 1), F.lit(False))
 
 
+def _newest_and_size(sums: DataFrame) -> tuple[int | None, int]:
+    return tuple(sums.agg(F.max("newest_ms"), F.count(F.lit(1))).first())
+
+
 def _hourly_averages(sums: DataFrame, rows: int) -> DataFrame:
     hours = spread(sums, ["sensor_id", "start_ms"], rows).groupBy("sensor_id", "start_ms").agg(*[F.sum(c).alias(c) for c in ("on_time", "on_time_sum", "late", "late_sum")])
     together = F.coalesce("on_time_sum", F.lit(0.0)) + F.coalesce("late_sum", F.lit(0.0))
@@ -134,31 +138,36 @@ def corrected_sensor_averages(spark: SparkSession, data_dir: str, output: str |
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
         earlier = sums.read(without=tag)  # a batch that is repeated may have its sums there already
-        newest = None if earlier is None else earlier.agg(F.max("newest_ms")).first()[0]
+        newest, hours = (None, 0) if earlier is None else _newest_and_size(earlier)
         rows = max_before(batch, ARRIVAL, "ts_ms", "before").withColumn("start_ms", align_ms(F.col("ts_ms"), HOUR_MS))
         watermark = F.greatest("before", F.lit(newest).cast("long")) - (DELAY_MS + 1)
         rows = rows.withColumn("late", F.coalesce(watermark >= F.col("start_ms") + (HOUR_MS - 1), F.lit(False))).persist()
         try:
             late_rows.write(rows.where("late AND temperature IS NOT NULL").select(*batch.columns), batch_id)
             on_time, late = F.when(~F.col("late"), celsius()), F.when(F.col("late"), celsius())
-            sums.write(spread(rows, ["sensor_id", "start_ms"]).groupBy("sensor_id", "start_ms").agg(
+            arrived, size = rows.agg(F.max("ts_ms"), F.count(F.lit(1))).first()
+            written = Observation()
+            new = sums.write(spread(rows, ["sensor_id", "start_ms"], size).groupBy("sensor_id", "start_ms").agg(
                 F.count(on_time).alias("on_time"), F.sum(on_time).alias("on_time_sum"), F.count(late).alias("late"),
-                F.sum(late).alias("late_sum"), F.max("ts_ms").alias("newest_ms")), batch_id)
+                F.sum(late).alias("late_sum"), F.max("ts_ms").alias("newest_ms"))
+                .observe(written, F.count(F.lit(1)).alias("hours")), batch_id)
             parts = sums.read()
-            closed = parts.where(_passed(parts.agg(F.max("newest_ms")).first()[0]))
-            # a table without any version gets all closed hours
-            before = None if published.latest_version() is None else newest
-            changed = closed.where(~_passed(before)).select("start_ms").union(rows.where("late").select("start_ms")).distinct()
-            changed_hours = closed.join(F.broadcast(changed), "start_ms", "left_semi")
-            published.upsert(_hourly_averages(changed_hours, parts.count()), tag=tag, one_per_key=True)
+            hours = hours + written.get["hours"] if new else parts.count()
+            changed = parts.where(_passed(max((ms for ms in (newest, arrived) if ms is not None), default=None)))
+            if newest is not None and published.latest_version() is not None:  # else the table gets all closed hours
+                starts = changed.where(~_passed(newest)).select("start_ms").union(rows.where("late").select("start_ms")).distinct()
+                changed = changed.join(F.broadcast(starts), "start_ms", "left_semi")
+            published.upsert(_hourly_averages(changed, hours), tag=tag, one_per_key=True)
         finally:
             rows.unpersist()
 
     _each_batch(stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger), process, checkpoint_of(output, data_dir))
     parts = sums.read()
-    if closed_only:
-        parts = parts.where(_passed(parts.agg(F.max("newest_ms")).first()[0]))
-    return _hourly_averages(parts, parts.count())
+    newest, hours = _newest_and_size(parts)
+    closed = published.read()
+    if closed is None:  # the sums are older than the table, and nothing has arrived since
+        closed = _hourly_averages(parts.where(_passed(newest)), hours)
+    return closed if closed_only else closed.unionByName(_hourly_averages(parts.where(~_passed(newest)), hours))
 
 
 CORRECTED_SENSOR_AVERAGES_SQL = """

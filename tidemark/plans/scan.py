@@ -95,9 +95,13 @@ def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None) -> li
     wanted = math.ceil(rows / per)
     if wanted <= 1:
         return []
-    parts = (keys.sample(min(1.0, wanted * SAMPLE_PER_BUCKET / rows), seed=1).where("k IS NOT NULL")
-             .repartitionByRange(wanted, "k").groupBy(F.spark_partition_id()).agg(F.min("k")))
-    return sorted({r[1] for r in parts.collect()})[1:]
+    # range partitioning reads its input twice; the sample is small, so it is kept meanwhile
+    sample = keys.sample(min(1.0, wanted * SAMPLE_PER_BUCKET / rows), seed=1).where("k IS NOT NULL").persist()
+    try:
+        parts = sample.repartitionByRange(wanted, "k").groupBy(F.spark_partition_id()).agg(F.min("k"))
+        return sorted({r[1] for r in parts.collect()})[1:]
+    finally:
+        sample.unpersist()
 
 
 def _numeric(col: Column, is_timestamp: bool) -> Column:
@@ -189,8 +193,9 @@ def prefix_scan(inp: OrderedInput, keys: list[str], aggs: list[Agg], *,
                .rowsBetween(Window.unboundedPreceding, end))
     local = keyed.select("*", *[_LOCAL[a.kind](a.value).over(local_w).alias(f"_l_{a.name}")
                                 for a in aggs])
-    totals = keyed.groupBy(*kcol, BUCKET).agg(*[_LOCAL[a.kind](a.value).alias(f"_t_{a.name}")
-                                                for a in aggs])
+    # without keys, each task sums up its rows before they are dealt, so only a few rows travel
+    totals = (keyed if keys else df).groupBy(*kcol, BUCKET).agg(
+        *[_LOCAL[a.kind](a.value).alias(f"_t_{a.name}") for a in aggs])
     bucket_order = F.col(BUCKET).desc() if descending else F.col(BUCKET).asc()
     carry_w = (Window.partitionBy(*kcol).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
