@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs import actions, alerts, chat, lateness, logins, records, sensors
-from tidemark.plans.scan import ROWS_PER_BUCKET_CONF, Agg, order_input, prefix_scan
+from tidemark.plans.scan import BUCKET, ROWS_PER_BUCKET_CONF, WHOLE, Agg, order_input, prefix_scan
 from tidemark.testing import normalized_rows, spark_rows
 
 NATIVE = [sensors.sensor_celsius_average, sensors.hottest_reading_so_far, sensors.count_window_sum,
@@ -80,3 +80,12 @@ def test_only_totals_of_buckets_are_dealt_beside_the_rows_of_a_global_scan(spark
     got = prefix_scan(inp, [], [Agg("most", "max", F.col("v"))])
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
     assert [r.most for r in got.orderBy("seq").collect()] == [0, 1, 2, 3, 4, 5, 6, 6, 6, 6, 6, 6]
+
+
+def test_keys_are_counted_once_to_find_the_large_ones(spark):
+    df = spark.createDataFrame([(None if i % 4 else "small", i) for i in range(12)], "k string, seq long")
+    inp = order_input(df, ["seq"], rows_per=3, keys=["k"])
+    assert "Aggregate" not in inp.df._jdf.queryExecution().optimizedPlan().toString()
+    rows = inp.df.collect()
+    assert inp.rows == len(rows) == 12
+    assert all((r[BUCKET] == WHOLE) == (r.k == "small") for r in rows) and len({r[BUCKET] for r in rows}) > 2

largest_warming_so_far: count each sensor's readings once

Symptom: As soon as one sensor has more readings than a task should hold, the job read its input nine times.
Evidence: The count of readings per sensor, which decides who is cut into buckets, was planned again in each of three later steps, and rows were counted twice more, for the bucket bounds and for the number of tasks.
Fix: One pass returns the total, the sensors to cut and their number of readings; there are at most as many such sensors as buckets. Later steps use these. purchase_paths gains from it too; it was compared but not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 1240 s, shuffle 2.43 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.73 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7278 -> 6579 s, shuffle 15.03 -> 14.17 GB, spill 1.56 -> 1.56 GB, read 19.18 -> 10.40 GB, longest task 53 -> 63 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1534 -> 1437 s, shuffle 2.56 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.71 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -112,7 +112,7 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], start: dict
     nothing = F.lit(None).cast(rows.schema["_tm_value"].dataType).alias("_tm_carry")
     group = [KEY, BUCKET] if inp.buckets > 1 else keys
     if inp.buckets > 1:
-        rows = spread(rows, group)
+        rows = spread(rows, group, inp.rows)
         ends = (_reduce_in_order(rows.where(F.col(BUCKET) != WHOLE).select(*group, *dict.fromkeys(order), "_tm_value", nothing), group, inp.order, fn)
                 .groupBy(*group).agg(F.max_by("_tm_value", "_tm_at").alias("_tm_value")))
         through = _reduce_in_order(ends.select("*", nothing), [KEY], [F.col(BUCKET)], fn)

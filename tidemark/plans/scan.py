@@ -49,12 +49,13 @@ BROADCAST_BUCKETS = 200_000
 
 @dataclass
 class OrderedInput:
-    """A DataFrame with its order bucket column and the number of buckets."""
+    """A DataFrame with its order bucket column and the number of buckets, and of rows if they were counted."""
     df: DataFrame
     order: list[Column]
     buckets: int
     descending_order: list[Column] = field(default_factory=list)
     lead: Column | None = None
+    rows: int | None = None
 
 
 @dataclass
@@ -82,16 +83,16 @@ def spread(df: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame
     return df.repartition(max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
-def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None) -> list[float]:
+def bucket_bounds(df: DataFrame, key: Column, rows_per: int | None = None, rows: int | None = None) -> list[float]:
     """Where to cut ``df`` by ``key`` into buckets of about ``rows_per`` rows.
 
-    The rows are counted.  If they need more than one bucket, Spark range-partitions a
+    The rows are counted if their number ``rows`` is not given.  If they need more than one bucket, Spark range-partitions a
     sample of the key into that many parts, and each part's smallest value is a
     bound.  Bounds only decide which task handles a row, never a result.
     """
     per = rows_per or rows_per_bucket(df)
     keys = df.select(key.alias("k"))
-    rows = keys.count()
+    rows = keys.count() if rows is None else rows
     wanted = math.ceil(rows / per)
     if wanted <= 1:
         return []
@@ -123,12 +124,16 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
     if keys:
         per = rows_per or rows_per_bucket(df)
         sizes = df.groupBy(F.struct(*keys).alias(KEY)).agg(F.count(F.lit(1)).alias("_tm_rows"))
-        rows, most = sizes.agg(F.sum("_tm_rows"), F.max("_tm_rows")).first()
-        if (most or 0) <= per:
+        # large keys are as few as buckets; kept here, they are not counted again wherever ``df`` is read
+        is_large = F.col("_tm_rows") > per
+        rows, large_rows, large = sizes.agg(F.sum("_tm_rows"), F.sum(F.when(is_large, F.col("_tm_rows"))),
+                                            F.collect_list(F.when(is_large, F.col(KEY)))).first()
+        if not large:
             return OrderedInput(spread(df, keys, rows or 0).withColumn(BUCKET, F.lit(WHOLE)), asc, 1, desc, cols[0])
-        large = F.broadcast(sizes.where(F.col("_tm_rows") > per).select(KEY, F.lit(True).alias("_tm_large")))
+        schema = sizes.select(KEY, F.lit(True).alias("_tm_large")).schema
+        large = F.broadcast(df.sparkSession.createDataFrame([(k, True) for k in large], schema))
         df = df.withColumn(KEY, F.struct(*keys)).join(large, KEY, "left").drop(KEY)
-        splits = bucket_bounds(df.where("_tm_large"), key, rows_per)
+        splits = bucket_bounds(df.where("_tm_large"), key, rows_per, large_rows)
     else:
         splits = bucket_bounds(df, key, rows_per)
         if not splits:
@@ -142,7 +147,7 @@ def order_input(df: DataFrame, order: list[str | Column], lead_is_timestamp: boo
            .withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp))
     if keys:
         out = out.withColumn(BUCKET, F.when(F.col("_tm_large"), F.col(BUCKET)).otherwise(WHOLE)).drop("_tm_large")
-        return OrderedInput(out, asc, len(splits) + 2, desc, cols[0])
+        return OrderedInput(out, asc, len(splits) + 2, desc, cols[0], rows)
     return OrderedInput(out, asc, len(splits) + 1, desc, cols[0])
 
 
